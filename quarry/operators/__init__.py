@@ -1,0 +1,2 @@
+"""``DataFrame -> DataFrame`` operators: joins, aggregates, sets, numbering,
+statistics, page extraction and the link fold."""

@@ -27,7 +27,7 @@ NON_CONTINENT_GROUPS = ("World", "Upper middle income", "High Income", "Lower mi
 
 COUNT_TEXT_COLUMNS = ("total_deaths", "new_deaths", "icu_patients", "hosp_patients")
 
-BY_LOCATION_DATE = [F.col("location").asc(), F.col("date").asc()]
+BY_LOCATION_DATE = ("location", "date")
 
 
 def _deaths(spark: SparkSession, base: str) -> DataFrame:

@@ -1,0 +1 @@
+"""File-triggered incremental jobs (Structured Streaming with checkpoints)."""
