@@ -19,6 +19,14 @@ from pyspark.sql import types as T
 
 from quarry.session import checkpoint_root
 
+# Inputs up to this many rows are numbered with a plain window: a whole
+# group, or the whole input, then fits comfortably in one task.
+SMALL_INPUT_ROWS = 1_000_000
+
+
+def _is_small(df: DataFrame, limit: int) -> bool:
+    return df.limit(limit + 1).count() <= limit
+
 
 def _sorted_checkpoint(df: DataFrame, sort_cols: list, partitions: int | None) -> DataFrame:
     spark = df.sparkSession
@@ -34,10 +42,14 @@ def with_row_index(df: DataFrame, order_by: list, name: str = "index",
                    partitions: int | None = None) -> DataFrame:
     """Add a contiguous 0-based row number in ``order_by`` order.
 
-    No shuffle beyond the range partitioning: each partition's first index is
+    Inputs of at most ``SMALL_INPUT_ROWS`` rows use a plain window.  Larger
+    ones need no shuffle beyond the range partitioning: each partition's first index is
     the count of rows in earlier partitions, taken from a summary of one row
     per partition, which is small enough to broadcast by construction.
     """
+    if _is_small(df, SMALL_INPUT_ROWS):
+        w = Window.orderBy(*order_by)
+        return df.withColumn(name, (F.row_number().over(w) - 1).cast("bigint"))
     ranged = _sorted_checkpoint(df, list(order_by), partitions)
     tagged = (ranged.withColumn("__pid", F.spark_partition_id())
               .withColumn("__pos", F.monotonically_increasing_id()))
@@ -106,13 +118,17 @@ def number_within_groups(df: DataFrame, keys: list[str], order_by: list[str],
 
     Same result as ``row_number() OVER (PARTITION BY keys ORDER BY order_by)``
     (NULL keys form one group; ties in ``order_by`` get an arbitrary but fixed
-    order), but a group larger than a task is spread over several tasks.
+    order), but on inputs above ``SMALL_INPUT_ROWS`` rows a group larger
+    than a task is spread over several tasks.
     Pass only the columns you need: they go through one vectorised pandas
     pass per partition.
     """
     if not keys:
         indexed = with_row_index(df, order_by, name, partitions)
         return indexed.withColumn(name, F.col(name) + F.lit(start))
+    if _is_small(df, SMALL_INPUT_ROWS):
+        w = Window.partitionBy(*keys).orderBy(*order_by)
+        return df.withColumn(name, (F.row_number().over(w) - 1 + start).cast("bigint"))
     ranged = _sorted_checkpoint(df, [*keys, *order_by], partitions)
     names = list(ranged.columns)
     schema = T.StructType(list(ranged.schema.fields) + [
@@ -122,14 +138,16 @@ def number_within_groups(df: DataFrame, keys: list[str], order_by: list[str],
         T.StructField("__seq", T.LongType()),
     ])
     local = ranged.mapInPandas(_local_numbers(keys), schema).persist(StorageLevel.MEMORY_AND_DISK)
-    # Per partition: the key of its first run, and the key and length of its
-    # last run.  Rows of a key begun in earlier partitions are exactly the
-    # last runs of those partitions, so they give the offset.
-    firsts = local.where(F.col("__first_run") & (F.col("__local") == 0)).select(
-        "__pid", *[F.col(k).alias(f"__f{i}") for i, k in enumerate(keys)])
+    # One summary row per partition, from one pass: the key of its first
+    # run, and the key and length of its last run.  Rows of a key begun in
+    # earlier partitions are exactly the last runs of those partitions.
+    first = F.min_by(F.struct(*[F.col(k).alias(f"__f{i}") for i, k in enumerate(keys)]), F.col("__seq"))
     last = F.max_by(F.struct(*[F.col(k).alias(f"__t{i}") for i, k in enumerate(keys)],
                              (F.col("__local") + 1).alias("__tn")), F.col("__seq"))
-    tails = local.groupBy(F.col("__pid").alias("__tpid")).agg(last.alias("__t")).select("__tpid", "__t.*")
+    summary = (local.groupBy("__pid").agg(first.alias("__first"), last.alias("__last"))
+               .select("__pid", "__first.*", "__last.*")).checkpoint(eager=True)
+    firsts = summary.select("__pid", *[f"__f{i}" for i in range(len(keys))])
+    tails = summary.select(F.col("__pid").alias("__tpid"), *[f"__t{i}" for i in range(len(keys))], "__tn")
     cond = F.col("__tpid") < F.col("__pid")
     for i, _ in enumerate(keys):
         cond = cond & F.col(f"__f{i}").eqNullSafe(F.col(f"__t{i}"))

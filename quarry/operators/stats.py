@@ -8,8 +8,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from quarry.operators.joins import broadcast_if_small
+from quarry.operators.joins import BROADCAST_MAX_ROWS
 from quarry.operators.numbering import number_within_groups
+from quarry.session import checkpoint_root
 
 NUMERIC_TYPES = (T.ByteType, T.ShortType, T.IntegerType, T.LongType, T.FloatType,
                  T.DoubleType, T.DecimalType)
@@ -40,36 +41,56 @@ def numeric_columns(df: DataFrame) -> list[str]:
     return [f.name for f in df.schema.fields if isinstance(f.dataType, NUMERIC_TYPES)]
 
 
+def _q(name: str) -> str:
+    return "`" + name.replace("`", "``") + "`"
+
+
+def _text(value: str) -> str:
+    return "'" + value.replace("\\", "\\\\").replace("'", "\\'") + "'"
+
+
 def correlation_matrix(df: DataFrame, columns: list[str] | None = None) -> DataFrame:
     """Pearson r for every ordered pair of ``columns`` as rows ``(col_a, col_b, r)``.
 
-    Pairs use the rows where both values are present.  One aggregate over the
-    table computes the upper triangle (partial sums on every task, one final
-    row); the lower triangle mirrors it.  A constant column, or fewer than two
-    rows, gives NULL rather than a division error.  The diagonal is exactly 1
-    where the column varies.
+    Each pair uses the rows where both values are present (NaN counts as
+    missing).  Two passes of plain sums: the first finds each column's
+    midrange, the second sums the values shifted by it (count, sums,
+    squares and cross products per pair), which keeps the variance exact
+    for a constant column and avoids cancellation for large values.  Both
+    are ordinary aggregates, combined on every task before one final row.
+    A constant column, or fewer than two rows, gives NULL; the diagonal is
+    exactly 1 where the column varies.  The lower triangle mirrors the upper.
+
+    The k*(k+1)/2 pair expressions are handed to Spark as SQL text in one
+    call each, which keeps planning fast for wide tables.
     """
     cols = columns or numeric_columns(df)
-    aggs = []
-    pairs = []
+    clean = df.selectExpr(*[f"CASE WHEN NOT isnan(CAST({_q(c)} AS DOUBLE)) THEN CAST({_q(c)} AS DOUBLE) END "
+                            f"AS {_q(c)}" for c in cols])
+    ranges = clean.selectExpr(*[f"(min({_q(c)}) + max({_q(c)})) / 2 AS {_q(c)}" for c in cols]).collect()[0]
+    shifted = clean.selectExpr(*[f"{_q(c)} - CAST({ranges[c] if ranges[c] is not None else 0.0!r} AS DOUBLE) "
+                                 f"AS {_q(c)}" for c in cols])
+    aggs, pairs = [], []
     for i, a in enumerate(cols):
-        for j in range(i, len(cols)):
-            b = cols[j]
-            x, y = F.col(a).cast("double"), F.col(b).cast("double")
-            if i == j:
-                sxx = F.regr_sxx(x, x)
-                r = F.when(sxx > 0, F.lit(1.0))
-            else:
-                r = F.try_divide(F.regr_sxy(y, x), F.sqrt(F.regr_sxx(y, x) * F.regr_syy(y, x)))
-            aggs.append(r.alias(f"r{len(aggs)}"))
+        for b in cols[i:]:
+            k = len(pairs)
+            x, y = _q(a), _q(b)
+            aggs += [f"count({x} * {y}) AS n{k}", f"sum({x} + {y} * 0) AS sx{k}",
+                     f"sum({y} + {x} * 0) AS sy{k}", f"sum({x} * {x} + {y} * 0) AS sxx{k}",
+                     f"sum({y} * {y} + {x} * 0) AS syy{k}", f"sum({x} * {y}) AS sxy{k}"]
             pairs.append((a, b))
-    wide = df.agg(*aggs)
+    sums = shifted.selectExpr(*aggs)
     entries = []
     for k, (a, b) in enumerate(pairs):
-        entries.append(F.struct(F.lit(a).alias("col_a"), F.lit(b).alias("col_b"), F.col(f"r{k}").alias("r")))
+        vx = f"(sxx{k} - sx{k} * sx{k} / n{k})"
+        vy = f"(syy{k} - sy{k} * sy{k} / n{k})"
+        cxy = f"(sxy{k} - sx{k} * sy{k} / n{k})"
+        value = "1.0D" if a == b else f"least(greatest({cxy} / sqrt({vx} * {vy}), -1.0D), 1.0D)"
+        r = f"CASE WHEN n{k} >= 2 AND {vx} > 0 AND {vy} > 0 THEN {value} END"
+        entries.append(f"named_struct('col_a', {_text(a)}, 'col_b', {_text(b)}, 'r', {r})")
         if a != b:
-            entries.append(F.struct(F.lit(b).alias("col_a"), F.lit(a).alias("col_b"), F.col(f"r{k}").alias("r")))
-    return wide.select(F.explode(F.array(*entries)).alias("e")).select("e.*")
+            entries.append(f"named_struct('col_a', {_text(b)}, 'col_b', {_text(a)}, 'r', {r})")
+    return sums.selectExpr(f"inline(array({', '.join(entries)}))")
 
 
 def strong_pairs(pairs: DataFrame, lo: float = 0.5, hi: float = 1.0) -> DataFrame:
@@ -94,16 +115,32 @@ def category_codes(df: DataFrame, columns: list[str]) -> DataFrame:
     return coded.select("column_name", "value", F.col("code").cast("int").alias("code"))
 
 
-def encode_categories(df: DataFrame, codes: DataFrame, columns: list[str]) -> DataFrame:
-    """Replace each text column by its code (-1 for NULL), keeping column order."""
+def checkpointed(df: DataFrame) -> DataFrame:
+    """``df`` written to the session's checkpoint folder, lineage cut."""
+    checkpoint_root(df.sparkSession)
+    return df.checkpoint(eager=True)
+
+
+def encode_categories(df: DataFrame, codes: DataFrame, columns: list[str],
+                      max_broadcast_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
+    """Replace each text column by its code (-1 for NULL), keeping column order.
+
+    The dictionary sizes are counted in one small aggregate (one row per
+    column); a column's dictionary is broadcast only when it is within the
+    bound, otherwise its join is a shuffle.
+    """
+    sizes = {r["column_name"]: r["n"] for r in
+             codes.groupBy("column_name").agg(F.count(F.lit(1)).alias("n")).collect()}
     out = df
+    coded = {}
     for c in columns:
         dim = codes.where(F.col("column_name") == c).select(
             F.col("value").alias(f"__v_{c}"), F.col("code").alias(f"__c_{c}"))
-        dim = broadcast_if_small(dim)
+        if sizes.get(c, 0) <= max_broadcast_rows:
+            dim = F.broadcast(dim)
         out = out.join(dim, out[c].cast("string") == dim[f"__v_{c}"], "left")
-        out = out.withColumn(c, F.coalesce(F.col(f"__c_{c}"), F.lit(-1))).drop(f"__v_{c}", f"__c_{c}")
-    return out.select(*df.columns)
+        coded[c] = F.coalesce(F.col(f"__c_{c}"), F.lit(-1)).alias(c)
+    return out.select(*[coded.get(c, F.col(c)) for c in df.columns])
 
 
 def unstack_matrix(matrix: DataFrame, row_col: str = "col_a") -> DataFrame:

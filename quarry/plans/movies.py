@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from quarry.functions import release_year, truncate_to_long
 from quarry.operators.relational import drop_incomplete
 from quarry.operators.stats import (
-    category_codes, correlation_matrix, encode_categories, profile_columns, strong_pairs,
+    category_codes, checkpointed, correlation_matrix, encode_categories, profile_columns, strong_pairs,
 )
 from quarry.sources.tables import scan_table
 
@@ -62,7 +62,11 @@ def movie_category_codes(spark: SparkSession, base: str) -> DataFrame:
 
 
 def encoded_correlations(prepared: DataFrame) -> DataFrame:
-    codes = category_codes(prepared, TEXT_COLUMNS)
+    """Correlations of all prepared columns after encoding the text columns.
+
+    The dictionary is checkpointed once: it is read by every column's join.
+    """
+    codes = checkpointed(category_codes(prepared, TEXT_COLUMNS))
     encoded = encode_categories(prepared, codes, TEXT_COLUMNS)
     return correlation_matrix(encoded, PREPARED_COLUMNS)
 
