@@ -12,6 +12,9 @@ from quarry.operators.joins import BROADCAST_MAX_ROWS
 from quarry.operators.numbering import number_within_groups
 from quarry.session import checkpoint_root
 
+# Rows looked at to pick the shift of each column in correlation sums.
+SHIFT_SAMPLE_ROWS = 1000
+
 NUMERIC_TYPES = (T.ByteType, T.ShortType, T.IntegerType, T.LongType, T.FloatType,
                  T.DoubleType, T.DecimalType)
 
@@ -53,11 +56,12 @@ def correlation_matrix(df: DataFrame, columns: list[str] | None = None) -> DataF
     """Pearson r for every ordered pair of ``columns`` as rows ``(col_a, col_b, r)``.
 
     Each pair uses the rows where both values are present (NaN counts as
-    missing).  Two passes of plain sums: the first finds each column's
-    midrange, the second sums the values shifted by it (count, sums,
-    squares and cross products per pair), which keeps the variance exact
-    for a constant column and avoids cancellation for large values.  Both
-    are ordinary aggregates, combined on every task before one final row.
+    missing).  Values are shifted by one of their own values (taken from a
+    small sample of rows, 0 if none is present there) and one pass of plain
+    sums follows: count, sums, squares and cross products per pair.  The
+    shift keeps the variance exact for a constant column and avoids
+    cancellation for large values.  The sums are an ordinary aggregate,
+    combined on every task before one final row.
     A constant column, or fewer than two rows, gives NULL; the diagonal is
     exactly 1 where the column varies.  The lower triangle mirrors the upper.
 
@@ -67,7 +71,9 @@ def correlation_matrix(df: DataFrame, columns: list[str] | None = None) -> DataF
     cols = columns or numeric_columns(df)
     clean = df.selectExpr(*[f"CASE WHEN NOT isnan(CAST({_q(c)} AS DOUBLE)) THEN CAST({_q(c)} AS DOUBLE) END "
                             f"AS {_q(c)}" for c in cols])
-    ranges = clean.selectExpr(*[f"(min({_q(c)}) + max({_q(c)})) / 2 AS {_q(c)}" for c in cols]).collect()[0]
+    sample = clean.limit(SHIFT_SAMPLE_ROWS).selectExpr(
+        *[f"first({_q(c)}, true) AS {_q(c)}" for c in cols]).collect()[0]
+    ranges = {c: sample[c] for c in cols}
     shifted = clean.selectExpr(*[f"{_q(c)} - CAST({ranges[c] if ranges[c] is not None else 0.0!r} AS DOUBLE) "
                                  f"AS {_q(c)}" for c in cols])
     aggs, pairs = [], []

@@ -155,52 +155,71 @@ def housing_sales_by_city_year(spark: SparkSession, base: str) -> DataFrame:
 
 # ---- incremental merge ----------------------------------------------------
 
-def merge_sales_batch(raw_target: DataFrame, clean_target: DataFrame, batch: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Merge one batch of raw sales into the raw and cleaned tables by UniqueID.
+def with_clean_columns(raw: DataFrame) -> DataFrame:
+    """Raw sale columns plus every cleaned column, for the merge target.
 
-    New ids are inserted and known ids replaced.  Because a new sale can fill
-    the address of an earlier sale of its parcel, every row of a parcel the
+    The raw PropertyAddress stays (a later sale may fill it differently);
+    the split columns come from the filled address.  Recoding the vacancy
+    flag is idempotent, so a stored row can be cleaned again.
+    """
+    filled = (fill_from_group(raw.withColumn("__filled", F.col("PropertyAddress")), "ParcelID", "__filled"))
+    street, city = split_first("__filled", ",")
+    return (filled.withColumns({
+        "SaleDateConverted": as_date("SaleDate"),
+        "PropertySplitAddress": street,
+        "PropertySplitCity": city,
+        "OwnerSplitAddress": part_from_right("OwnerAddress", 3),
+        "CitySplitAddress": part_from_right("OwnerAddress", 2),
+        "StateSplitAddress": part_from_right("OwnerAddress", 1),
+        "SoldAsVacant": recode("SoldAsVacant", VACANCY_CODES),
+    }).drop("__filled"))
+
+
+def merge_sales_batch(target: DataFrame, batch: DataFrame) -> DataFrame:
+    """Merge one batch of raw sales into the target by UniqueID.
+
+    ``target`` holds raw and cleaned columns (``with_clean_columns``).  New
+    ids are inserted and known ids replaced.  Because a new sale can fill the
+    address of an earlier sale of its parcel, every row of a parcel the
     batch touches (before or after the change) is cleaned again; rows of
     other parcels are carried over unchanged.  Merging the same batch twice
-    gives the same tables.
+    gives the same table.
     """
+    raw_cols = batch.columns
     batch = batch.dropDuplicates(["UniqueID"])
     ids = batch.select("UniqueID")
-    raw_new = raw_target.join(ids, "UniqueID", "left_anti").unionByName(batch)
+    old_raw = target.select(*raw_cols)
     parcels = (batch.select("ParcelID")
-               .unionByName(raw_target.join(ids, "UniqueID", "left_semi").select("ParcelID"))
+               .unionByName(old_raw.join(ids, "UniqueID", "left_semi").select("ParcelID"))
                .distinct())
-    touched = raw_new.join(parcels, "ParcelID", "left_semi").select(*raw_target.columns)
-    recleaned = clean_sales(touched)
-    clean_new = (clean_target.join(parcels, "ParcelID", "left_anti")
-                 .join(ids, "UniqueID", "left_anti")
-                 .unionByName(recleaned))
-    return raw_new, clean_new
+    touched = (old_raw.join(ids, "UniqueID", "left_anti").unionByName(batch)
+               .join(parcels, "ParcelID", "left_semi"))
+    kept = target.join(parcels, "ParcelID", "left_anti").join(ids, "UniqueID", "left_anti")
+    return kept.unionByName(with_clean_columns(touched).select(*target.columns))
 
 
 def sale_year_batches(sales: DataFrame) -> list[DataFrame]:
+    """The sales split by year of SaleDate, oldest first (ranges reach the Parquet reader)."""
     years = sorted(r[0] for r in sales.select(F.year("SaleDate")).distinct().collect() if r[0] is not None)
-    return [sales.where(F.year("SaleDate") == y) for y in years]
+    return [sales.where((F.col("SaleDate") >= F.make_timestamp_ntz(F.lit(y), F.lit(1), F.lit(1), F.lit(0), F.lit(0), F.lit(0)))
+                        & (F.col("SaleDate") < F.make_timestamp_ntz(F.lit(y + 1), F.lit(1), F.lit(1), F.lit(0), F.lit(0), F.lit(0))))
+            for y in years]
 
 
 def housing_sales_upsert(spark: SparkSession, base: str) -> DataFrame:
     """Merge yearly batches of sales into the cleaned table, then merge the last again.
 
-    Each merge writes new versions of the raw and cleaned tables (Parquet
-    has no in-place update), which also cuts the plan's lineage; the final
-    cleaned version equals a full clean of all sales.
+    Each merge writes a new version of the target (Parquet has no in-place
+    update), which also cuts the plan's lineage; the final version, read as
+    the cleaned columns, equals a full clean of all sales.
     """
     sales = _sales(spark, base)
     root = table_path(spark, "housing_sales_upsert", base)
-    raw = spark.createDataFrame([], sales.schema)
-    clean = spark.createDataFrame([], clean_sales(sales).schema)
+    target = spark.createDataFrame([], with_clean_columns(sales).schema)
     batches = sale_year_batches(sales)
     if batches:
         batches.append(batches[-1])
     for i, batch in enumerate(batches):
-        raw_new, clean_new = merge_sales_batch(raw, clean, batch)
-        raw_new.write.mode("overwrite").parquet(f"{root}/raw/v{i}")
-        clean_new.write.mode("overwrite").parquet(f"{root}/clean/v{i}")
-        raw = spark.read.parquet(f"{root}/raw/v{i}")
-        clean = spark.read.parquet(f"{root}/clean/v{i}")
-    return clean
+        merge_sales_batch(target, batch).write.mode("overwrite").parquet(f"{root}/v{i}")
+        target = spark.read.parquet(f"{root}/v{i}")
+    return target.select(*CLEAN_COLUMNS)

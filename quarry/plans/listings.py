@@ -30,6 +30,7 @@ from quarry.operators.pages import (
     extract_spec_items, listing_pages, search_pages, site_of,
 )
 from quarry.operators.relational import distinct_in_order
+from quarry.operators.stats import checkpointed
 from quarry.session import table_path
 from quarry.sources.catalog import create_table, insert_select
 from quarry.sources.files import write_rejects, write_snapshot
@@ -200,7 +201,9 @@ def render_list(c):
 def harvest(pages: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Records and rejects of the whole harvest of every run date in ``pages``."""
     links = expand_links(result_links(pages), pages)
-    kept = suppressed_links(links, ["page_no", "pos", "sub_pos", "page_id"])
+    # The kept links feed both the records and the rejects; a checkpoint
+    # keeps the parse and the fold to one run.
+    kept = checkpointed(suppressed_links(links, ["page_no", "pos", "sub_pos", "page_id"]))
     fields = listing_fields(pages)
     first = fields.groupBy("run_date", "url").agg(F.min("page_id").alias("page_id"))
     records = with_missing_values(fields.join(first.select("page_id"), "page_id", "left_semi"))
@@ -295,8 +298,11 @@ def clean_listings(spark: SparkSession, base: str) -> DataFrame:
     output is partitioned by run date, and a rerun replaces only the dates
     it writes.
     """
-    rows, check = complete_days(_raw(spark, base))
-    check.write.mode("overwrite").parquet(table_path(spark, "listing_snapshot_check", base))
+    raw = _raw(spark, base)
+    check_path = table_path(spark, "listing_snapshot_check", base)
+    snapshot_check(raw).write.mode("overwrite").parquet(check_path)
+    check = spark.read.parquet(check_path)
+    rows = raw.join(broadcast_if_small(check.where("complete").select("run_date")), "run_date", "left_semi")
     for r in check.where(~F.col("complete")).select("run_date", "missing_shards").toLocalIterator():
         log.warning("run date %s refused: shard(s) %s missing", r["run_date"], r["missing_shards"])
     path = table_path(spark, "listings_clean", base)
