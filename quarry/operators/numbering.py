@@ -157,3 +157,21 @@ def number_within_groups(df: DataFrame, keys: list[str], order_by: list[str],
     number = (F.col("__local") + F.lit(start)
               + F.when(F.col("__first_run"), F.coalesce(F.col("__offset"), F.lit(0))).otherwise(F.lit(0)))
     return out.select(*names, number.cast("bigint").alias(name))
+
+
+def mark_duplicates(df: DataFrame, keys: list[str], order_by: list[str], name: str = "row_num") -> DataFrame:
+    """Number rows within each group of equal ``keys`` from 1; above 1 marks a repeat."""
+    return number_within_groups(df, keys, order_by, name=name, start=1)
+
+
+def zip_by_position(frames: list[DataFrame], order_by: list[list[str]]) -> DataFrame:
+    """Put frames side by side by row position, padding shorter ones with NULL.
+
+    Each frame is numbered in its own ``order_by`` order, then all are joined
+    on that number with full outer joins, so no frame's rows are lost.
+    """
+    out = None
+    for i, (df, order) in enumerate(zip(frames, order_by)):
+        numbered = with_row_index(df, order, name="__row")
+        out = numbered if out is None else out.join(numbered, "__row", "full")
+    return out.orderBy("__row").drop("__row")

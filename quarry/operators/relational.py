@@ -121,3 +121,66 @@ def with_global_avg(df: DataFrame, column: str, name: str) -> DataFrame:
 
 def count_rows(df: DataFrame) -> Column:
     return F.count(F.lit(1))
+
+
+# ---- column changes and small relational helpers ---------------------------
+
+_COMPARE = {"=": "__eq__", "!=": "__ne__", "<>": "__ne__", "<": "__lt__", "<=": "__le__",
+            ">": "__gt__", ">=": "__ge__"}
+
+
+def filter_compare(df: DataFrame, column: str, op: str, value) -> DataFrame:
+    """``column op value`` with the literal cast to the column's type; NULL fails.
+
+    Text such as ``'2019'`` compared with an integer column is read as 2019,
+    so the comparison stays typed and can reach the Parquet reader.
+    """
+    dtype = df.schema[column].dataType
+    return df.where(getattr(F.col(column), _COMPARE[op])(F.lit(value).cast(dtype)))
+
+
+def add_column(df: DataFrame, name: str, dtype: str, expr: Column | None = None) -> DataFrame:
+    """Add a typed column, filled with ``expr`` (NULL when omitted)."""
+    value = expr if expr is not None else F.lit(None)
+    return df.withColumn(name, value.cast(dtype))
+
+
+def update_column(df: DataFrame, name: str, expr: Column, where: Column | None = None) -> DataFrame:
+    """Overwrite ``name`` with ``expr`` on all rows, or only where ``where`` holds.
+
+    The result keeps the column's type.
+    """
+    dtype = df.schema[name].dataType
+    value = expr if where is None else F.when(where, expr).otherwise(F.col(name))
+    return df.withColumn(name, value.cast(dtype))
+
+
+def derived_table(df: DataFrame, alias: str, columns: list[str]) -> DataFrame:
+    """An aliased subquery in ``FROM``: columns selected through ``alias``."""
+    return df.alias(alias).select(*[F.col(f"{alias}.{c}") for c in columns])
+
+
+def group_sum(df: DataFrame, keys: list[str], value, name: str) -> DataFrame:
+    """Grouped ``SUM``; integer sums widen to 64 bits."""
+    return df.groupBy(*keys).agg(F.sum(to_col(value)).alias(name))
+
+
+def group_max(df: DataFrame, keys: list[str], value, name: str) -> DataFrame:
+    """Grouped ``MAX`` of a value (cast text to numbers first, or '9' beats '10')."""
+    return df.groupBy(*keys).agg(F.max(to_col(value)).alias(name))
+
+
+def group_range(df: DataFrame, keys: list[str], value, lo: str = "min_", hi: str = "max_") -> DataFrame:
+    """Smallest and largest value per group."""
+    v = to_col(value)
+    return df.groupBy(*keys).agg(F.min(v).alias(lo), F.max(v).alias(hi))
+
+
+def group_avg(df: DataFrame, keys: list[str], value, name: str) -> DataFrame:
+    """Grouped mean of the non-NULL values (a double)."""
+    return df.groupBy(*keys).agg(F.avg(to_col(value)).alias(name))
+
+
+def fill_sentinels(df: DataFrame, sentinels: dict[str, str]) -> DataFrame:
+    """Replace NULL in each named text column by its note (e.g. ``'NA - price'``)."""
+    return df.fillna(sentinels)

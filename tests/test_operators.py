@@ -140,3 +140,56 @@ def test_chunk_to_records_pads_last_chunk(spark):
     df = spark.createDataFrame([(1, [str(i) for i in range(7)]), (2, [])], "p int, items array<string>")
     rows = chunk_to_records(df, "items", ["a", "b", "c", "d", "e"]).orderBy("p", "chunk").collect()
     assert [tuple(r) for r in rows] == [(1, 0, "0", "1", "2", "3", "4"), (1, 1, "5", "6", None, None, None)]
+
+
+def test_filter_compare_casts_text_literal(spark):
+    from quarry.operators.relational import filter_compare
+    df = spark.createDataFrame([(2018,), (2019,), (None,)], "y int")
+    assert [r.y for r in filter_compare(df, "y", "=", "2019").collect()] == [2019]
+    assert [r.y for r in filter_compare(df, "y", "<", "2019").collect()] == [2018]
+
+
+def test_add_and_update_column(spark):
+    from quarry.operators.relational import add_column, update_column
+    df = spark.createDataFrame([(1, "Y"), (2, "N")], "id int, v string")
+    out = add_column(df, "d", "date")
+    assert out.schema["d"].dataType.simpleString() == "date"
+    out = update_column(df, "v", F.lit("Yes"), F.col("v") == "Y")
+    assert [r.v for r in out.orderBy("id").collect()] == ["Yes", "N"]
+
+
+def test_zip_by_position_pads(spark):
+    a = spark.createDataFrame([(1,), (2,), (3,)], "x int")
+    b = spark.createDataFrame([("p",), ("q",)], "y string")
+    rows = [tuple(r) for r in numbering.zip_by_position([a, b], [["x"], ["y"]]).collect()]
+    assert rows == [(1, "p"), (2, "q"), (3, None)]
+
+
+def test_page_urls_and_resolution(spark):
+    import datetime as dt
+    from quarry.operators.pages import page_urls, resolve_pages
+    urls = page_urls(spark, "https://site.test/p%d/", 99, 4).collect()
+    assert [(r.shard, r.page_no, r.url) for r in urls][0] == (0, 99, "https://site.test/p99/")
+    assert [r.shard for r in urls] == [0, 0, 1, 1]
+    day = dt.date(2023, 3, 1)
+    # made-up stored pages for the test
+    pages = spark.createDataFrame([(5, day, "https://site.test/a/", 200, "<p>x"), (3, day, "https://site.test/a/", 200, "<p>y"),
+                                   (7, day, "https://site.test/b/", 500, None)],
+                                  "page_id bigint, run_date date, url string, status int, html string")
+    links = spark.createDataFrame([(day, "/a/"), (day, "/b/")], "run_date date, href string")
+    got = {r.href: (r.page_id, r.html, r.error) for r in resolve_pages(links, pages, "https://site.test").collect()}
+    assert got == {"/a/": (3, "<p>y", None), "/b/": (None, None, "not open")}
+
+
+def test_catalog_tables_round_trip(spark, tmp_path):
+    from pyspark.sql import types as T
+    from quarry.sources.catalog import create_table, create_temp_table, insert_select, insert_values
+    schema = T.StructType([T.StructField("EmployeeID", T.IntegerType()), T.StructField("Jobtitle", T.StringType()),
+                           T.StructField("Salary", T.IntegerType())])
+    create_temp_table(spark, "staff_t", schema)
+    insert_values(spark, "staff_t", [("001", "Analyst", "10000"), ("002", "Specialist", "20000")])
+    create_table(spark, "staff_p", "EmployeeID int, Jobtitle varchar(100), Salary int", str(tmp_path / "p"))
+    insert_values(spark, "staff_p", [("003", "Analyst", "50000")])
+    out = insert_select(spark, "staff_t", spark.table("staff_p"))
+    assert sorted(tuple(r) for r in out.collect()) == [(1, "Analyst", 10000), (2, "Specialist", 20000),
+                                                      (3, "Analyst", 50000)]
