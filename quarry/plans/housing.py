@@ -223,3 +223,17 @@ def housing_sales_upsert(spark: SparkSession, base: str) -> DataFrame:
         merge_sales_batch(target, batch).write.mode("overwrite").parquet(f"{root}/v{i}")
         target = spark.read.parquet(f"{root}/v{i}")
     return target.select(*CLEAN_COLUMNS)
+
+
+def parcel_fill_summary(spark: SparkSession, base: str) -> DataFrame:
+    """Per parcel: sales, sales missing an address, distinct addresses, and the fill value.
+
+    The linear form of checking every pair of a parcel's sales: one
+    aggregate, combined on each task before the shuffle, so a parcel with
+    very many sales costs no more than its row count.
+    """
+    return (_sales(spark, base).groupBy("ParcelID").agg(
+        F.count(F.lit(1)).alias("sales"),
+        F.count_if(F.col("PropertyAddress").isNull()).alias("missing_address"),
+        F.countDistinct("PropertyAddress").alias("distinct_addresses"),
+        F.min("PropertyAddress").alias("fill_address")))

@@ -77,3 +77,9 @@ SELECT trim(PropertySplitCity, ' ') AS city, CAST(year(SaleDateConverted) AS INT
        count(*) AS sales, avg(SalePrice) AS avg_sale_price, sum(SalePrice) AS total_sale_price
 FROM ({CLEAN_HOUSING_SALES_SQL}) GROUP BY 1, 2
 """
+
+PARCEL_FILL_SUMMARY_SQL = """
+SELECT ParcelID, count(*) AS sales, count(*) FILTER (WHERE PropertyAddress IS NULL) AS missing_address,
+       count(DISTINCT PropertyAddress) AS distinct_addresses, min(PropertyAddress) AS fill_address
+FROM housing_sales GROUP BY ParcelID
+"""

@@ -333,3 +333,25 @@ def publish_listings_table(spark: SparkSession, base: str, table: str = "real_es
                               spark.conf.get("spark.quarry.jdbc.url", None))
     log.info("publish %s: %s", table, status)
     return spark.table(table)
+
+
+def price_value(c):
+    """Number of a cleaned Brazilian price text ('1.322.000,00' is 1322000.0); NULL if unreadable."""
+    return F.replace(F.replace(c, F.lit("."), F.lit("")), F.lit(","), F.lit(".")).try_cast("double")
+
+
+def listing_price_by_city(spark: SparkSession, base: str) -> DataFrame:
+    """Cleaned listings per run date and city with the lowest, mean and highest price.
+
+    Built on the clean-up of complete run dates; the city is the last
+    comma-separated part of the cleaned address, and prices that do not
+    read as numbers (the '0' note for a missing price reads as 0) count in
+    ``listings`` but not in the price columns.
+    """
+    rows, _ = complete_days(_raw(spark, base))
+    cleaned = clean_rows(rows)
+    city = F.substring_index(F.col("address"), ", ", -1)
+    price = price_value(F.col("price"))
+    return (cleaned.groupBy("run_date", city.alias("city"))
+            .agg(F.count(F.lit(1)).alias("listings"), F.min(price).alias("min_price"),
+                 F.avg(price).alias("avg_price"), F.max(price).alias("max_price")))
