@@ -14,6 +14,8 @@ import hashlib
 from pyspark.sql import SparkSession
 
 OUTPUT_CONF = "spark.quarry.output.dir"
+# Version of the streaming jobs' state layout; a change starts fresh state.
+STREAM_LAYOUT = "1"
 
 
 def _strip(path: str) -> str:
@@ -29,25 +31,30 @@ def output_root(spark: SparkSession) -> str:
 
 
 def checkpoint_root(spark: SparkSession) -> str:
-    """Shared checkpoint folder of the session.
+    """Shared checkpoint folder of the session, stable across applications.
 
-    Reads ``spark.checkpoint.dir`` (or the context's checkpoint directory).
-    Only when neither is set does it fall back to a folder beside the
-    published tables, and registers it so ``DataFrame.checkpoint`` works.
+    Reads ``spark.checkpoint.dir``; without it, the context's checkpoint
+    directory.  Only when neither is set does it fall back to a folder
+    beside the published tables.  It also makes sure the context has a
+    checkpoint directory, so ``DataFrame.checkpoint`` works.
     """
     sc = spark.sparkContext
-    current = sc.getCheckpointDir()
-    if current:
-        return _strip(current)
     configured = spark.conf.get("spark.checkpoint.dir", None)
-    root = _strip(configured) if configured else output_root(spark) + "/_checkpoints"
-    sc.setCheckpointDir(root)
-    return _strip(sc.getCheckpointDir() or root)
+    current = sc.getCheckpointDir()
+    if not current:
+        sc.setCheckpointDir(configured or output_root(spark) + "/_checkpoints")
+        current = sc.getCheckpointDir()
+    return _strip(configured) if configured else _strip(current)
 
 
-def stream_checkpoint(spark: SparkSession, job: str, *inputs: str) -> str:
-    """Checkpoint folder of one streaming job over one set of inputs."""
-    digest = hashlib.sha1("\n".join(inputs).encode()).hexdigest()[:16]
+def stream_folder(spark: SparkSession, job: str, *inputs: str) -> str:
+    """Folder of one streaming job over one set of inputs, in the checkpoint area.
+
+    It holds the stream's checkpoint (``/state``) and the table the stream
+    maintains (``/table``), so the two always travel together: a restart
+    that finds the state also finds the output it describes.
+    """
+    digest = hashlib.sha1("\n".join([STREAM_LAYOUT, *inputs]).encode()).hexdigest()[:16]
     return f"{checkpoint_root(spark)}/streams/{job}-{digest}"
 
 

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quarry.functions import sql_equals, stay_revenue
-from quarry.session import stream_checkpoint, table_path
+from quarry.session import stream_folder
 from quarry.sources.tables import stream_table
 from quarry.streaming.common import overwrite_with, run_available
 
@@ -32,10 +32,11 @@ def hotel_revenue_stream(spark: SparkSession, base: str) -> DataFrame:
     whole table; the checkpoint makes restarts exact.
     """
     source = f"{base.rstrip('/')}/{YEARLY_EXPORTS}"
-    out = table_path(spark, "hotel_revenue_stream", source)
+    folder = stream_folder(spark, "hotel_revenue", source)
+    out = f"{folder}/table"
     stream = stream_table(spark, base, "hotels_2018", max_files=1, pattern=YEARLY_EXPORTS)
     writer = (revenue_state(stream).writeStream.outputMode("complete")
               .foreachBatch(overwrite_with(out))
-              .option("checkpointLocation", stream_checkpoint(spark, "hotel_revenue", source)))
+              .option("checkpointLocation", f"{folder}/state"))
     run_available(writer)
     return spark.read.parquet(out)

@@ -17,7 +17,7 @@ from quarry.functions import (
     strip_whitespace,
 )
 from quarry.plans.listings import TEXT_FIELDS
-from quarry.session import stream_checkpoint, table_path
+from quarry.session import stream_folder
 from quarry.sources.tables import stream_location, stream_table
 from quarry.streaming.common import run_available
 
@@ -48,10 +48,11 @@ def clean_stream(rows: DataFrame, delay: str = STATE_DELAY) -> DataFrame:
 def clean_listings_stream(spark: SparkSession, base: str) -> DataFrame:
     """Clean landed listing shards as a stream into a table partitioned by run date."""
     source = stream_location(base, "raw_listings")
-    out = table_path(spark, "listings_clean_stream", source)
+    folder = stream_folder(spark, "clean_listings", source)
+    out = f"{folder}/table"
     writer = (clean_stream(stream_table(spark, base, "raw_listings"))
               .writeStream.format("parquet").outputMode("append").partitionBy("run_date")
               .option("path", out)
-              .option("checkpointLocation", stream_checkpoint(spark, "clean_listings", source)))
+              .option("checkpointLocation", f"{folder}/state"))
     run_available(writer)
     return spark.read.parquet(out).select("run_date", *TEXT_FIELDS)

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from quarry.functions import parse_integer
-from quarry.session import stream_checkpoint, table_path
+from quarry.session import stream_folder
 from quarry.sources.tables import stream_location, stream_table
 from quarry.streaming.common import overwrite_with, run_available
 
@@ -37,10 +37,11 @@ def vaccination_running_totals_stream(spark: SparkSession, base: str) -> DataFra
     the checkpoint, neither losing nor double-counting rows.
     """
     source = stream_location(base, "covid_vaccinations")
-    out = table_path(spark, "vaccination_running_totals", source)
+    folder = stream_folder(spark, "vaccination_running_totals", source)
+    out = f"{folder}/table"
     writer = (daily_vaccinations(stream_table(spark, base, "covid_vaccinations"))
               .writeStream.outputMode("complete")
               .foreachBatch(overwrite_with(out, with_running_total))
-              .option("checkpointLocation", stream_checkpoint(spark, "vaccination_running_totals", source)))
+              .option("checkpointLocation", f"{folder}/state"))
     run_available(writer)
     return spark.read.parquet(out).select("location", "date", "day_vaccinations", "running_total")

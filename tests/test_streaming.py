@@ -27,13 +27,13 @@ def test_hotel_revenue_stream_restart(spark):
 
 
 def test_vaccination_totals_stream(spark):
-    base = data_dir("odd")
+    base = copy_tables(["covid_vaccinations"], "odd")
     compare(vaccinations.vaccination_running_totals_stream(spark, base), base,
             vaccinations_sql.VACCINATION_RUNNING_TOTALS_STREAM_SQL)
 
 
 def test_clean_listings_stream_equals_batch_for_on_time_shards(spark):
-    base = data_dir("sf0.01")
+    base = copy_tables(["raw_listings"])
     streamed = listings_stream.clean_listings_stream(spark, base)
     raw = scan_table(spark, base, "raw_listings")
     batch = listings.clean_rows(listings_stream.on_time(raw))
