@@ -7,8 +7,6 @@ independent, so the work spreads over all tasks; nothing is collected.
 
 from __future__ import annotations
 
-import re
-
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -186,8 +184,6 @@ def chunk_to_records(df: DataFrame, array_col: str, names: list[str], chunk: str
     return df.select(*keep, F.explode(rows).alias("__r")).select(*keep, "__r.*")
 
 
-_DIGIT = re.compile(r"\d")
-
 
 def page_urls(spark, template: str, first: int, count: int, shard_size: int = 100) -> DataFrame:
     """Search-page URLs ``first .. first+count-1`` with their shard.

@@ -119,9 +119,6 @@ def with_global_avg(df: DataFrame, column: str, name: str) -> DataFrame:
     return df.withColumn(name, df.agg(F.avg(column)).scalar())
 
 
-def count_rows(df: DataFrame) -> Column:
-    return F.count(F.lit(1))
-
 
 # ---- column changes and small relational helpers ---------------------------
 

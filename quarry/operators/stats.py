@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-from functools import reduce
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -154,6 +152,3 @@ def unstack_matrix(matrix: DataFrame, row_col: str = "col_a") -> DataFrame:
     value_cols = [c for c in matrix.columns if c != row_col]
     return matrix.unpivot(row_col, value_cols, "col_b", "r")
 
-
-def union_frames(frames: list[DataFrame]) -> DataFrame:
-    return reduce(DataFrame.unionByName, frames)

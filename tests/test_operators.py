@@ -193,3 +193,24 @@ def test_catalog_tables_round_trip(spark, tmp_path):
     out = insert_select(spark, "staff_t", spark.table("staff_p"))
     assert sorted(tuple(r) for r in out.collect()) == [(1, "Analyst", 10000), (2, "Specialist", 20000),
                                                       (3, "Analyst", 50000)]
+
+
+def test_unstack_and_strong_pairs(spark):
+    from quarry.operators.stats import strong_pairs, unstack_matrix
+    wide = spark.createDataFrame([("a", 1.0, 0.6), ("b", 0.6, 1.0)], "col_a string, a double, b double")
+    pairs = unstack_matrix(wide)
+    assert sorted(tuple(r) for r in pairs.collect()) == [("a", "a", 1.0), ("a", "b", 0.6), ("b", "a", 0.6),
+                                                         ("b", "b", 1.0)]
+    assert [(r.col_a, r.col_b) for r in strong_pairs(pairs).collect()] == [("a", "b"), ("b", "a")]
+
+
+def test_filters_and_sets(spark):
+    from quarry.operators.relational import distinct_values, drop_incomplete, filter_range, filter_suffix, union_all
+    df = spark.createDataFrame([("New Sweden", 0.5), ("Swedenvale", 1.0), ("sweden", float("nan")), (None, 0.7)],
+                               "loc string, r double")
+    assert [r.loc for r in filter_suffix(df, "loc", "Sweden").collect()] == ["New Sweden", "sweden"]
+    assert sorted(r.r for r in filter_range(df, "r", 0.5, 1.0).collect()) == [0.5, 0.7]
+    assert [r.loc for r in drop_incomplete(df).collect()] == ["New Sweden", "Swedenvale"]
+    both = union_all(df.select("loc"), df.select("r"))
+    assert both.count() == 8 and both.columns == ["loc", "r"]
+    assert distinct_values(union_all(df, df), ["loc"]).count() == 4

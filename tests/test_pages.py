@@ -5,8 +5,6 @@ All pages, links and addresses below are made up for the test.
 
 import datetime as dt
 
-from pyspark.sql import functions as F
-
 from quarry.operators import html as H
 from quarry.plans import listings as L
 
@@ -143,4 +141,3 @@ def test_suppression_per_shard(spark):
         "run_date date, page_no int, pos int, page_id bigint, href string, site string")
     kept = L.suppressed_links(links, ["page_no", "pos", "page_id"]).orderBy("shard", "seq").collect()
     assert [(r.shard, r.seq, r.href) for r in kept] == [(0, 0, "/1a/"), (1, 0, "/1b/")]
-    assert F is not None

@@ -4,7 +4,6 @@ import datetime as dt
 import os
 
 import pytest
-from pyspark.sql import functions as F
 
 from quarry.sources.files import read_csv, read_snapshot, write_csv, write_rejects, write_snapshot
 
@@ -50,4 +49,3 @@ def test_rejects_written_only_when_present(spark, tmp_path):
     assert write_rejects(some, str(tmp_path / "some")) is True
     back = read_csv(spark, str(tmp_path / "some"), text_only=True)
     assert back.columns == ["sites not open"] and back.first()[0] == "https://site.test/a/"
-    assert F is not None
