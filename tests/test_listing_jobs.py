@@ -123,3 +123,44 @@ def test_card_specs_are_pages_cut_in_fives(spark, tables):
             expected.add((r.page_id, c // 5, *chunk))
     got = {tuple(r) for r in L.listing_card_specs(spark, base).collect()}
     assert got == expected
+
+
+def _strip_tags(s: str) -> str:
+    return html.unescape(re.sub(r"<[^>]*>", "", s))
+
+
+def _last_child(page: str, opener: str, child: str):
+    opens = list(re.finditer(opener, page))
+    if not opens:
+        return None
+    m = re.search(rf"<{child}\b[^>]*>(.*?)</{child}>", page[opens[-1].end():], re.S)
+    return _strip_tags(m.group(1)) if m else None
+
+
+FIELD_OPENERS = {
+    "address": (r'<li\b[^>]*class="[^"]*\baddress\b[^"]*"[^>]*>', "span"),
+    "property_type": (r'<li\b[^>]*class="[^"]*\bproperty-type\b[^"]*"[^>]*>', "span"),
+    "bedroom": (r'<[a-z]+\b[^>]*title="Bedrooms"[^>]*>', "strong"),
+    "bathroom": (r'<[a-z]+\b[^>]*title="Bathrooms"[^>]*>', "strong"),
+    "area": (r'<[a-z]+\b[^>]*title="House Size"[^>]*>', "strong"),
+    "price": (r'<p\b[^>]*class="listing-price specified"[^>]*>', "strong"),
+}
+
+
+def test_listing_fields_match_pattern_scan(spark, tables):
+    _, pages = tables
+    bodies = {r.page_id: re.sub(r"<script\b.*?</script>", "", r.html, flags=re.S)
+              for r in pages.where("html IS NOT NULL").collect()}
+    records = L.listing_fields(pages).collect()
+    assert records
+    for r in records:
+        page = bodies[r.page_id]
+        for field, (opener, child) in FIELD_OPENERS.items():
+            assert getattr(r, field) == _last_child(page, opener, child), (r.page_id, field)
+        maps = list(re.finditer(r'<div\b[^>]*class="[^"]*\blisting-map\b[^"]*"[^>]*>', page))
+        if not maps:
+            assert r.coordinates is None
+        else:
+            ns = re.search(r"<noscript>.*?</noscript>", page[maps[-1].end():], re.S)
+            text = ns.group(0).replace("&amp;", "&").replace("&", "&amp;") if ns else ""
+            assert r.coordinates == re.findall(r"\D\d{2}.\d{6}", text)[:2], r.page_id
