@@ -13,21 +13,21 @@ from tests.helpers import data_dir
 
 SCALES = ["sf0.01", "odd"]
 SEARCH = re.compile(r"/international/br/p([0-9]+)/")
-TOKEN = re.compile(r"<(/?)(ul|a)\b([^>]*)>", re.I)
+TOKEN = re.compile(r"<(/?)(ul|li|a)\b([^>]*)>", re.I)
 CLASS = re.compile(r"""class\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]+))""", re.I)
 HREF = re.compile(r"""href\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]+))""", re.I)
 
 
-def scan_result_links(page: str) -> list[str]:
-    """Anchors inside the first result list, found by counting list tags."""
+def scan_result_links(page: str, box: str = "ul", token: str = "tier-one-listing-table") -> list[str]:
+    """Anchors inside the first ``box`` element with class ``token``, found by counting its tags."""
     body = re.sub(r"<script\b.*?</script>", "", page, flags=re.S | re.I)
     depth, out, started = 0, [], False
     for m in TOKEN.finditer(body):
         closing, tag, attrs = m.group(1), m.group(2).lower(), m.group(3)
-        if tag == "ul":
+        if tag == box:
             if not started and not closing:
                 cls = CLASS.search(attrs)
-                if cls and "tier-one-listing-table" in next(g for g in cls.groups() if g is not None).split():
+                if cls and token in next(g for g in cls.groups() if g is not None).split():
                     started, depth = True, 1
                 continue
             if started:
@@ -164,3 +164,23 @@ def test_listing_fields_match_pattern_scan(spark, tables):
             ns = re.search(r"<noscript>.*?</noscript>", page[maps[-1].end():], re.S)
             text = ns.group(0).replace("&amp;", "&").replace("&", "&amp;") if ns else ""
             assert r.coordinates == re.findall(r"\D\d{2}.\d{6}", text)[:2], r.page_id
+
+
+def test_project_expansion_matches_tag_scan(spark, tables):
+    base, pages = tables
+    opened = {}
+    for r in pages.where("status = 200 AND html IS NOT NULL").orderBy("page_id").collect():
+        opened.setdefault((r.run_date, r.url), r.html)
+    site = {r.run_date: re.match(r"^[a-z]+://[^/]+", r.url).group(0)
+            for r in pages.collect() if SEARCH.search(r.url)}
+    expected = set()
+    for r in _links(spark, base):
+        if "href" not in r["href"]:
+            expected.add((r["run_date"], r["page_no"], r["pos"], 0, r["href"]))
+            continue
+        page = opened.get((r["run_date"], site[r["run_date"]] + r["href"]))
+        if page is not None:
+            for i, h in enumerate(scan_result_links(page, "li", "listing")):
+                expected.add((r["run_date"], r["page_no"], r["pos"], i, h))
+    got = {tuple(x) for x in L.expand_project_links(spark, base).collect()}
+    assert got == expected
