@@ -150,7 +150,7 @@ def expand_project_links(spark: SparkSession, base: str) -> DataFrame:
 
 def listing_fields(pages: DataFrame) -> DataFrame:
     """Raw field texts and coordinates of every opened listing page."""
-    raw = extract_fields(listing_pages(pages).select("page_id", "run_date", "url", "html"))
+    raw = extract_fields(listing_pages(pages).select("page_id", "run_date", "url", "fetched_at", "html"))
     return raw.withColumn("coordinates", extract_coordinates("map_markup")).drop("map_markup")
 
 
@@ -198,8 +198,17 @@ def render_list(c):
     return F.when(c.isNotNull(), F.concat(F.lit("["), F.array_join(quoted, ", "), F.lit("]")))
 
 
+LANDED_COLUMNS = ["run_date", "shard", "landed_at", "row_no", *RECORD_FIELDS]
+
+
 def harvest(pages: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Records and rejects of the whole harvest of every run date in ``pages``."""
+    """Records and rejects of the whole harvest of every run date in ``pages``.
+
+    Records have the layout of landed shard files: run date, shard (1 for
+    search pages 1-100, 2 for 101-200, ...), the fetch time of the listing
+    page as ``landed_at``, the line number ``row_no`` within the shard, and
+    the seven text fields with the coordinates in list notation.
+    """
     links = expand_links(result_links(pages), pages)
     # The kept links feed both the records and the rejects; a checkpoint
     # keeps the parse and the fold to one run.
@@ -210,21 +219,25 @@ def harvest(pages: DataFrame) -> tuple[DataFrame, DataFrame]:
     wanted = kept.withColumn("url", F.concat("site", "href"))
     landed = (wanted.join(records.drop("page_id"), ["run_date", "url"])
               .withColumn("coordinates", F.coalesce(render_list(F.col("coordinates")),
-                                                    F.lit(MISSING_VALUES_SINGLE["coordinates"]))))
-    return landed.select("run_date", "shard", "seq", "url", *RECORD_FIELDS), fetch_rejects(kept, pages)
+                                                    F.lit(MISSING_VALUES_SINGLE["coordinates"])))
+              .withColumn("shard", (F.col("shard") + 1).cast("int"))
+              .withColumn("landed_at", F.col("fetched_at"))
+              .withColumn("row_no", F.col("seq").cast("bigint")))
+    return landed.select(*LANDED_COLUMNS), fetch_rejects(kept, pages)
 
 
 def harvest_listings(spark: SparkSession, base: str) -> DataFrame:
     """Run the whole harvest and land it as a snapshot partitioned by run date and shard.
 
-    A rerun replaces only the (run_date, shard) partitions it produces.
-    Rejected links go to a CSV side list when there are any.
+    The snapshot has the layout the daily clean-up reads.  A rerun replaces
+    only the (run_date, shard) partitions it produces.  Rejected links go to
+    a CSV side list when there are any.
     """
     records, rejects = harvest(_pages(spark, base))
     path = table_path(spark, "listing_snapshot", base)
     write_snapshot(records, path, ["run_date", "shard"])
     write_rejects(rejects, table_path(spark, "listing_snapshot_rejects", base), column="url")
-    return spark.read.parquet(path).select("run_date", "shard", "seq", "url", *RECORD_FIELDS)
+    return spark.read.parquet(path).select(*LANDED_COLUMNS)
 
 
 # ---- search cards ---------------------------------------------------------

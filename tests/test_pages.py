@@ -56,7 +56,10 @@ def pages(spark):
         (5, DAY, f"{SITE}/international/br/unit-310/", 503, None),
         (6, DAY, f"{SITE}/international/br/casa-101/", 200, NO_MAP),
     ]
-    return spark.createDataFrame(rows, "page_id bigint, run_date date, url string, status int, html string")
+    fetched = dt.datetime(2023, 3, 1, 8, 0)
+    return spark.createDataFrame([(*r[:4], fetched, r[4]) for r in rows],
+                                 "page_id bigint, run_date date, url string, status int, "
+                                 "fetched_at timestamp_ntz, html string")
 
 
 def test_parser_closes_tags_and_keeps_script_text():
@@ -105,10 +108,14 @@ def test_card_fields_and_specs(spark):
 
 def test_harvest_and_rejects(spark):
     records, rejects = L.harvest(pages(spark))
-    got = {r.url: r for r in records.collect()}
+    assert records.columns == L.LANDED_COLUMNS
+    got = {r.row_no: r for r in records.collect()}
     # casa-101 is stored twice; the lower page id wins
-    assert got[f"{SITE}/international/br/casa-101/"].address == "Rua B, 12, Natal"
-    assert got[f"{SITE}/international/br/unit-201/"].coordinates == "NA - latitude/longitude"
+    assert got[0].address == "Rua B, 12, Natal" and got[0].shard == 1
+    assert got[0].coordinates == "['-23.550520', '-46.633308']"
+    assert any(r.coordinates == "NA - latitude/longitude" for r in got.values())
+    # the landed records feed the daily clean-up unchanged
+    assert L.clean_rows(records).count() == records.count()
     # the ?p=2 variant signs as 101, the plain link as 10, so both are kept; neither variant nor unit-310 opened
     assert sorted(r.url for r in rejects.collect()) == [f"{SITE}/international/br/casa-101/?p=2",
                                                         f"{SITE}/international/br/unit-310/"]
