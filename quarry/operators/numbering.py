@@ -12,7 +12,6 @@ from __future__ import annotations
 
 import numpy as np
 import pandas as pd
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -137,7 +136,9 @@ def number_within_groups(df: DataFrame, keys: list[str], order_by: list[str],
         T.StructField("__first_run", T.BooleanType()),
         T.StructField("__seq", T.LongType()),
     ])
-    local = ranged.mapInPandas(_local_numbers(keys), schema).persist(StorageLevel.MEMORY_AND_DISK)
+    # Read three times below; a reliable checkpoint runs the pandas pass once
+    # and survives the loss of an executor.
+    local = ranged.mapInPandas(_local_numbers(keys), schema).checkpoint(eager=True)
     # One summary row per partition, from one pass: the key of its first
     # run, and the key and length of its last run.  Rows of a key begun in
     # earlier partitions are exactly the last runs of those partitions.
