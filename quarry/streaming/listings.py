@@ -26,7 +26,11 @@ STATE_DELAY = "3 days"
 
 
 def on_time(rows: DataFrame, days: int = ON_TIME_DAYS) -> DataFrame:
-    """Rows whose shard landed before ``run_date + days``."""
+    """Rows whose shard landed before ``run_date + days``.
+
+    A shard file lands at one time, so testing each row's ``landed_at``
+    keeps or drops whole shards.
+    """
     deadline = F.date_add(F.col("run_date"), days).cast("timestamp_ntz")
     return rows.where(F.col("landed_at") < deadline)
 
