@@ -184,3 +184,47 @@ def test_project_expansion_matches_tag_scan(spark, tables):
                 expected.add((r["run_date"], r["page_no"], r["pos"], i, h))
     got = {tuple(x) for x in L.expand_project_links(spark, base).collect()}
     assert got == expected
+
+
+CARD_SELECTORS = {
+    "price": ("p", lambda cls: cls == "listing-price specified", "strong"),
+    "bedrooms": ("li", lambda cls: "Bedrooms" in cls.split(), "strong"),
+    "badge": ("div", lambda cls: "badges" in cls.split(), "span"),
+    "neighbourhood": ("div", lambda cls: "info" in cls.split(), "h5"),
+    "city": ("div", lambda cls: "info" in cls.split(), "h4"),
+}
+
+
+def scan_children(page: str, tag: str, test, child: str) -> list[str]:
+    """Text of the first ``child`` inside each ``tag`` element passing ``test`` on its class."""
+    body = re.sub(r"<script\b.*?</script>", "", page, flags=re.S | re.I)
+    tokens = list(re.finditer(rf"<(/?){tag}\b([^>]*)>", body, re.I))
+    out = []
+    for i, m in enumerate(tokens):
+        if m.group(1):
+            continue
+        cls = CLASS.search(m.group(2))
+        if not cls or not test(next(g for g in cls.groups() if g is not None)):
+            continue
+        depth, end = 1, len(body)
+        for n in tokens[i + 1:]:
+            depth += -1 if n.group(1) else 1
+            if depth == 0:
+                end = n.start()
+                break
+        found = re.search(rf"<{child}\b[^>]*>(.*?)</{child}>", body[m.end():end], re.S)
+        if found:
+            out.append(html.unescape(re.sub(r"<[^>]*>", "", found.group(1))))
+    return out
+
+
+def test_card_fields_match_element_scan(spark, tables):
+    base, pages = tables
+    expected = set()
+    for r in pages.where("status = 200 AND html IS NOT NULL").collect():
+        if SEARCH.search(r.url):
+            for field, (tag, test, child) in CARD_SELECTORS.items():
+                for pos, value in enumerate(scan_children(r.html, tag, test, child)):
+                    expected.add((r.page_id, field, pos, value))
+    got = {tuple(x) for x in L.search_card_fields(spark, base).collect()}
+    assert got == expected
