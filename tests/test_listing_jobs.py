@@ -228,3 +228,12 @@ def test_card_fields_match_element_scan(spark, tables):
                     expected.add((r.page_id, field, pos, value))
     got = {tuple(x) for x in L.search_card_fields(spark, base).collect()}
     assert got == expected
+
+
+def test_spec_items_match_element_scan(spark, tables):
+    from quarry.operators.pages import extract_spec_items, search_pages
+    _, pages = tables
+    got = {r.page_id: list(r["items"]) for r in extract_spec_items(search_pages(pages)).collect()}
+    for r in pages.where("status = 200 AND html IS NOT NULL").collect():
+        if SEARCH.search(r.url):
+            assert got[r.page_id] == scan_children(r.html, "div", lambda c: "spec-item" in c.split(), "span")
