@@ -43,3 +43,33 @@ def test_clean_listings_stream_equals_batch_for_on_time_shards(spark):
     late = raw.where(~F.col("landed_at").isin([r[0] for r in listings_stream.on_time(raw)
                                                .select("landed_at").distinct().collect()]))
     assert late.count() > 0
+
+
+def _land_in_parts(spark, name: str, scale: str = "odd"):
+    """A table stored as a folder of part files, with its rows split in two landings."""
+    rows = spark.read.parquet(f"{data_dir(scale)}/{name}.parquet")
+    folder = tempfile.mkdtemp(prefix="stream-parts-")
+    target = f"{folder}/{name}.parquet"
+    first, second = rows.randomSplit([0.5, 0.5], seed=3)
+    import os
+    os.makedirs(target)
+    _write(first, f"{target}/part-0.parquet")
+    # the second landing repeats part of the first, so repeats cross batches
+    later = second.unionByName(first.limit(50))
+    return folder, target, later
+
+
+def _write(df, path: str) -> None:
+    """One Parquet file with microsecond timestamps, as landed tables hold them."""
+    import pyarrow as pa
+    import pyarrow.parquet as pq
+    pq.write_table(pa.Table.from_pandas(df.toPandas(), preserve_index=False), path,
+                   coerce_timestamps="us", allow_truncated_timestamps=True)
+
+
+def test_vaccination_totals_stream_picks_up_new_files(spark):
+    folder, target, later = _land_in_parts(spark, "covid_vaccinations")
+    vaccinations.vaccination_running_totals_stream(spark, folder)
+    _write(later, f"{target}/part-1.parquet")
+    compare(vaccinations.vaccination_running_totals_stream(spark, folder), folder,
+            vaccinations_sql.VACCINATION_RUNNING_TOTALS_STREAM_SQL)
