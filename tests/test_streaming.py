@@ -73,3 +73,22 @@ def test_vaccination_totals_stream_picks_up_new_files(spark):
     _write(later, f"{target}/part-1.parquet")
     compare(vaccinations.vaccination_running_totals_stream(spark, folder), folder,
             vaccinations_sql.VACCINATION_RUNNING_TOTALS_STREAM_SQL)
+
+
+def test_clean_listings_stream_dedupes_across_landings(spark):
+    import datetime as dt
+    import os
+
+    from quarry.streaming import listings_sql
+    rows = spark.read.parquet(f"{data_dir('sf0.01')}/raw_listings.parquet")
+    folder = tempfile.mkdtemp(prefix="stream-shards-")
+    target = f"{folder}/raw_listings.parquet"
+    os.makedirs(target)
+    cut = dt.date(2023, 3, 7)
+    # shard 1 of the cut-off date lands with the first batch, shard 2 with the second
+    first = rows.where((F.col("run_date") < cut) | ((F.col("run_date") == cut) & (F.col("shard") == 1)))
+    second = rows.subtract(first).unionByName(first.where(F.col("run_date") == cut).limit(20))
+    _write(first, f"{target}/part-0.parquet")
+    listings_stream.clean_listings_stream(spark, folder)
+    _write(second, f"{target}/part-1.parquet")
+    compare(listings_stream.clean_listings_stream(spark, folder), folder, listings_sql.CLEAN_LISTINGS_STREAM_SQL)
