@@ -368,3 +368,26 @@ def listing_price_by_city(spark: SparkSession, base: str) -> DataFrame:
     return (cleaned.groupBy("run_date", city.alias("city"))
             .agg(F.count(F.lit(1)).alias("listings"), F.min(price).alias("min_price"),
                  F.avg(price).alias("avg_price"), F.max(price).alias("max_price")))
+
+
+# Accuracy of the median sketch: the result's rank is within n / accuracy of
+# the true middle, and it is exact for groups smaller than this.
+MEDIAN_ACCURACY = 10_000
+
+
+def listing_price_median_by_city(spark: SparkSession, base: str) -> DataFrame:
+    """Median cleaned price per run date and city, from a bounded-memory sketch.
+
+    Same rows as ``listing_price_by_city``.  ``percentile_approx`` keeps a
+    fixed-size summary per group, merged across tasks, so a city holding a
+    large share of the listings never gathers its prices in one task.  The
+    median is a price that occurs in the group (the lower middle for an even
+    count).
+    """
+    rows, _ = complete_days(_raw(spark, base))
+    cleaned = clean_rows(rows)
+    city = F.substring_index(F.col("address"), ", ", -1)
+    price = price_value(F.col("price"))
+    return (cleaned.groupBy("run_date", city.alias("city"))
+            .agg(F.count(price).alias("priced_listings"),
+                 F.percentile_approx(price, 0.5, MEDIAN_ACCURACY).alias("median_price")))

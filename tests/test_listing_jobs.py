@@ -237,3 +237,24 @@ def test_spec_items_match_element_scan(spark, tables):
     for r in pages.where("status = 200 AND html IS NOT NULL").collect():
         if SEARCH.search(r.url):
             assert got[r.page_id] == scan_children(r.html, "div", lambda c: "spec-item" in c.split(), "span")
+
+
+@pytest.mark.parametrize("scale", SCALES)
+def test_median_price_matches_sorted_lists(spark, scale):
+    base = data_dir(scale)
+    rows, _ = L.complete_days(scan_table(spark, base, "raw_listings"))
+    prices = defaultdict(list)
+    for r in L.clean_rows(rows).collect():
+        city = r.address.split(", ")[-1] if r.address is not None else None
+        try:
+            value = float(r.price.replace(".", "").replace(",", ".")) if r.price is not None else None
+        except ValueError:
+            value = None
+        prices[(r.run_date, city)].append(value)
+    expected = {}
+    for key, values in prices.items():
+        known = sorted(v for v in values if v is not None)
+        expected[key] = (len(known), known[(len(known) - 1) // 2] if known else None)
+    got = {(r.run_date, r.city): (r.priced_listings, r.median_price)
+           for r in L.listing_price_median_by_city(spark, base).collect()}
+    assert got == expected
