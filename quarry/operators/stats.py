@@ -12,6 +12,8 @@ from quarry.session import checkpoint_root
 
 # Rows looked at to pick the shift of each column in correlation sums.
 SHIFT_SAMPLE_ROWS = 1000
+# Relative size below which a pair's variance counts as zero (rounding noise).
+VARIANCE_FLOOR = 1e-12
 
 NUMERIC_TYPES = (T.ByteType, T.ShortType, T.IntegerType, T.LongType, T.FloatType,
                  T.DoubleType, T.DecimalType)
@@ -90,7 +92,10 @@ def correlation_matrix(df: DataFrame, columns: list[str] | None = None) -> DataF
         vy = f"(syy{k} - sy{k} * sy{k} / n{k})"
         cxy = f"(sxy{k} - sx{k} * sy{k} / n{k})"
         value = "1.0D" if a == b else f"least(greatest({cxy} / sqrt({vx} * {vy}), -1.0D), 1.0D)"
-        r = f"CASE WHEN n{k} >= 2 AND {vx} > 0 AND {vy} > 0 THEN {value} END"
+        # a variance at rounding level of its sum of squares means the column is
+        # constant on the pair's rows
+        r = (f"CASE WHEN n{k} >= 2 AND {vx} > {VARIANCE_FLOOR!r} * sxx{k} AND {vy} > {VARIANCE_FLOOR!r} * syy{k} "
+             f"THEN {value} END")
         entries.append(f"named_struct('col_a', {_text(a)}, 'col_b', {_text(b)}, 'r', {r})")
         if a != b:
             entries.append(f"named_struct('col_a', {_text(b)}, 'col_b', {_text(a)}, 'r', {r})")
