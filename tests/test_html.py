@@ -54,3 +54,24 @@ def test_missing_page_and_missing_container():
     assert H.links_in(None, {"tag": "ul"}, "/x") == []
     assert H.links_in(H.parse("<div><a href='/x/1'>"), {"tag": "ul"}, "/x") == []
     assert H.last_child_text(H.parse("<li class='address'>no span</li>"), {"tag": "li", "cls": "address"}, "span") is None
+
+
+PIECES = ["<", ">", "</", "/>", "<!", "<!--", "-->", "<![CDATA[", "]]>", "<?", "&", "&amp;", "&#", "&#x", ";", "'",
+          '"', "=", "<li", "<ul", "<p", "<a href=", "<script>", "</script>", "<div class=", "x", " ", "\n", "é",
+          "\x00", "<!DOCTYPE", "</p>", "<b"]
+
+
+def test_any_tag_soup_parses():
+    from hypothesis import given, settings
+    from hypothesis import strategies as st
+
+    @settings(max_examples=500, deadline=None)
+    @given(st.lists(st.sampled_from(PIECES), max_size=60))
+    def run(parts):
+        doc = H.parse("".join(parts))
+        H.links_in(doc, {"tag": "ul"}, "/")
+        for n in doc.iter():
+            n.markup()
+            n.text()
+
+    run()
