@@ -214,3 +214,26 @@ def test_filters_and_sets(spark):
     both = union_all(df.select("loc"), df.select("r"))
     assert both.count() == 8 and both.columns == ["loc", "r"]
     assert distinct_values(union_all(df, df), ["loc"]).count() == 4
+
+
+def test_small_relational_helpers(spark):
+    from quarry.functions import date_stamp
+    from quarry.operators.relational import (
+        derived_table, fill_sentinels, group_avg, group_max, group_range, group_sum,
+    )
+    df = spark.createDataFrame([("a", 1, "9"), ("a", 3, "10"), ("b", None, None)], "k string, v int, t string")
+    assert derived_table(df, "x", ["k", "v"]).columns == ["k", "v"]
+    assert {r.k: r.s for r in group_sum(df, ["k"], "v", "s").collect()} == {"a": 4, "b": None}
+    assert {r.k: r.m for r in group_max(df, ["k"], F.col("t").cast("int"), "m").collect()} == {"a": 10, "b": None}
+    assert {r.k: (r.min_, r.max_) for r in group_range(df, ["k"], "v").collect()} == {"a": (1, 3), "b": (None, None)}
+    assert {r.k: r.m for r in group_avg(df, ["k"], "v", "m").collect()} == {"a": 2.0, "b": None}
+    assert [r.t for r in fill_sentinels(df, {"t": "NA - price"}).orderBy("k", "v").collect()][-1] == "NA - price"
+    import datetime as dt
+    stamp = spark.createDataFrame([(dt.date(2023, 3, 6),)], "d date").select(date_stamp("d")).first()[0]
+    assert stamp == "03.06.2023"
+
+
+def test_mark_duplicates(spark):
+    df = spark.createDataFrame([(3, "p", None), (1, "p", None), (2, "q", "x"), (4, "p", None)], "id int, a string, b string")
+    got = {r.id: r.row_num for r in numbering.mark_duplicates(df, ["a", "b"], ["id"]).collect()}
+    assert got == {1: 1, 3: 2, 4: 3, 2: 1}
