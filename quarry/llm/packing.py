@@ -21,7 +21,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from quarry.llm.words import words_of
+from quarry.llm.words import encoded
 from quarry.session import checkpoint_root
 from quarry.sources.tables import scan_table
 
@@ -117,21 +117,39 @@ class WordTokenizer:
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark runs a worker for each core
         self.tokenizer = Tokenizer.from_str(vocabulary)
         self.known: dict[bytes, bytes] = {}
+        (self.mark,) = self._encode(b"\0")  # stands between words that are encoded together
+
+    def _encode(self, words: bytes) -> np.ndarray:
+        found = self.tokenizer.encode_batch_fast([words.decode("utf-8", "replace")], add_special_tokens=False)
+        return np.array(found[0].ids, "<u4")
 
     def learn(self, texts: list[list[bytes]]) -> None:
         if len(self.known) > CACHED_WORDS:
             self.known.clear()
-        new = list({w for words in texts for w in words if w not in self.known})
-        for start in range(0, len(new), 10_000):
-            part = new[start:start + 10_000]
-            found = self.tokenizer.encode_batch_fast([w.decode("utf-8", "replace") for w in part], add_special_tokens=False)
-            self.known.update((w, np.array(e.ids, "<u4").tobytes()) for w, e in zip(part, found))
+        new = set().union(*texts) - self.known.keys()
+        # A full stop or comma after a letter is a token of its own.
+        ended = {w: w[:-1] for w in new if w[-1:] in (b".", b",") and w[-2:-1].isalpha() and b"<|" not in w}
+        new = new.difference(ended).union(ended.values(), (b".", b",")) - self.known.keys()
+        plain = [w for w in new if b"\0" not in w and b"<|" not in w]
+        for start in range(0, len(plain), 20_000):
+            part = plain[start:start + 20_000]
+            ids = self._encode(b" \0 ".join(part) + b" \0")
+            raw, ends = ids.tobytes(), (4 * np.flatnonzero(ids == self.mark)).tolist()
+            self.known.update((w, raw[a:b]) for w, a, b in zip(part, [0, *(e + 4 for e in ends)], ends, strict=False))
+        self.known.update((w, self._encode(w).tobytes()) for w in new.difference(plain))
+        self.known.update((w, self.known[stem] + self.known[w[-1:]]) for w, stem in ended.items())
 
     def ids(self, words: list[bytes]) -> bytes:
         """Ids as little-endian unsigned 32-bit integers."""
         return b"".join(map(self.known.__getitem__, words))
 
 
+def _words(text: str | None) -> list[bytes]:
+    """Words in lower case, as the vocabulary has them, unless the text may hold the name of a special token."""
+    data = encoded(text)
+    return (data if b"<|" in data else data.lower()).split()
+
+
 def _pieces(batches: Iterator[pd.DataFrame], vocabulary: str, capacity: int) -> Iterator[pd.DataFrame]:
     tokenizer, part = WordTokenizer(vocabulary), TaskContext.get().partitionId()
     seen = np.zeros(capacity + 1, np.int64)
@@ -139,7 +157,7 @@ def _pieces(batches: Iterator[pd.DataFrame], vocabulary: str, capacity: int) ->
     for batch in batches:
         for at in range(0, len(batch), 500):
             rows = []
-            texts = [words_of(text) for text in batch["text"].iloc[at:at + 500]]
+            texts = [_words(text) for text in batch["text"].iloc[at:at + 500]]
             tokenizer.learn(texts)
             for doc_id, words in zip(batch["doc_id"].iloc[at:at + 500], texts):
                 ids = tokenizer.ids(words) + end
