@@ -101,8 +101,9 @@ def similar(sets: list[np.ndarray], percent: int) -> np.ndarray:
     common = np.zeros((len(sets), len(sets)), np.float64)
     step = max(1, MATRIX_CELLS // len(sets))
     for start in range(0, int(shared.sum()), step):
-        a, b = np.searchsorted(column, (start, start + step))
-        cells = np.zeros((len(sets), step), np.float32)  # sums stay exact: a chunk has under 2**24 columns
+        end = min(start + step, int(shared.sum()))
+        a, b = np.searchsorted(column, (start, end))
+        cells = np.zeros((len(sets), end - start), np.float32)  # sums stay exact: a chunk has under 2**24 columns
         cells[owner[a:b], column[a:b] - start] = 1
         common += cells @ cells.T
     return 100 * common >= percent * (sizes[:, None] + sizes[None, :] - common)
