@@ -11,7 +11,7 @@ threshold, so the documents of a smaller mix are part of every larger one.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from quarry.llm.words import WORD_PATTERN
@@ -23,9 +23,14 @@ SHARE = 1.5          # size of the mix, as a share of the corpus
 MOST_COPIES = 2.0    # a source gives at most so many times its size
 HASH_BITS, STEP_BITS = 60, 12
 
-SIZE = F.coalesce(F.regexp_count("text", F.lit(WORD_PATTERN)), F.lit(0)).cast("long")
-# 60 bits of a hash over the document, equal for repeated rows.
-PLACE = F.shiftrightunsigned(F.xxhash64("doc_id", "text"), 64 - HASH_BITS)
+
+def _size() -> Column:
+    return F.coalesce(F.regexp_count("text", F.lit(WORD_PATTERN)), F.lit(0)).cast("long")
+
+
+def _place() -> Column:
+    """60 bits of a hash over the document, equal for repeated rows."""
+    return F.shiftrightunsigned(F.xxhash64("doc_id", "text"), 64 - HASH_BITS)
 
 
 def source_targets(sizes: dict[str | None, int], weights: tuple[float, ...] = WEIGHTS, share: float = SHARE,
@@ -91,7 +96,7 @@ def mix_plan(documents: DataFrame, **mix) -> tuple[DataFrame, DataFrame]:
     are what the weights are given for.
     """
     checkpoint_root(documents.sparkSession)
-    sized = documents.select("doc_id", "source", SIZE.alias("size"), PLACE.alias("place")).checkpoint()
+    sized = documents.select("doc_id", "source", _size().alias("size"), _place().alias("place")).checkpoint()
     sizes = {r.source: r.size for r in sized.groupBy("source").agg(F.sum("size").alias("size")).collect()}
     targets = source_targets(sizes, **mix)
     copies = {s: int(targets[s] // sizes[s]) if sizes[s] else 0 for s in sizes}
@@ -102,9 +107,6 @@ def mix_plan(documents: DataFrame, **mix) -> tuple[DataFrame, DataFrame]:
     return sized, plan
 
 
-TIMES = F.col("copies") + (F.col("place") < F.col("threshold")).cast("int")
-
-
 def mix_sizes(documents: DataFrame, **mix) -> DataFrame:
     """What a mix takes of each row of ``documents``.
 
@@ -115,15 +117,16 @@ def mix_sizes(documents: DataFrame, **mix) -> DataFrame:
     taken or left together; documents without source form a source.
     """
     sized, plan = mix_plan(documents, **mix)
+    times = F.col("copies") + (F.col("place") < F.col("threshold")).cast("int")
     return (sized.join(plan, F.col("source").eqNullSafe(F.col("name")))
-            .select("doc_id", "size", "source_size", "target", (F.col("size") * TIMES).alias("taken")))
+            .select("doc_id", "size", "source_size", "target", (F.col("size") * times).alias("taken")))
 
 
 def mix_documents(documents: DataFrame, **mix) -> DataFrame:
     """The mix itself: rows of ``documents``, each as often as the mix takes it."""
     _, plan = mix_plan(documents, **mix)
     plan = plan.select(F.struct("*").alias("_plan"))
-    times = F.col("_plan.copies") + (PLACE < F.col("_plan.threshold")).cast("int")
+    times = F.col("_plan.copies") + (_place() < F.col("_plan.threshold")).cast("int")
     return (documents.join(plan, F.col("source").eqNullSafe(F.col("_plan.name")))
             .withColumn("_copy", F.explode(F.array_repeat(F.lit(0), times))).select(documents.columns))
 
