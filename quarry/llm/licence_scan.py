@@ -3,9 +3,8 @@
 A text is brought to one form whatever its layout: lower case, words alone,
 copyright lines dropped, spellings that licence guidelines treat as equal
 made one.  Its digest is then joined with those of known licence texts and
-notices.  A whole document, each of its paragraphs and each of its lines is
-a text of its own, so notices inside prose and licences below other text
-are found too.
+notices.  Any run of whole lines in a document is a text of its own, so
+notices inside prose and licences below other text are found too.
 """
 
 from __future__ import annotations
@@ -24,7 +23,6 @@ from quarry.sources.tables import scan_table
 # A line that names the holder of rights; "all rights reserved" alone is a notice, not such a line.
 COPYRIGHT_LINE = re.compile(r"^\W*(?:(?:copyright|\(c\)|©)\s*)+(?:\(c\)|©|[0-9]{4}|by\b|<|\[).*$", re.M | re.I)
 WORD = re.compile(r"[^\W_]+")
-PARAGRAPHS = re.compile(r"\n[ \t\r]*\n")
 # Spellings that count as equal.
 SPELLINGS = {
     "licence": "license", "licences": "licenses", "licenced": "licensed", "sublicence": "sublicense",
@@ -53,21 +51,26 @@ def digest(words: list[str]) -> str:
 Texts = dict[str, list[str]]
 
 
-def _parts(text: str) -> Iterator[tuple[str, str]]:
-    """The text itself, then its paragraphs and lines where it has several."""
-    yield "document", text
-    for scope, parts in (("paragraph", PARAGRAPHS.split(text)), ("line", text.split("\n"))):
-        if len(parts) > 1:
-            yield from ((scope, part) for part in parts)
+def passages(text: str, sizes: set[int]) -> Iterator[tuple[str, list[str]]]:
+    """Runs of whole lines with as many words as a known text, and whether they are the whole document."""
+    lines, most = [words for words in map(canonical, text.split("\n")) if words], max(sizes)
+    for first in range(len(lines)):
+        total = 0
+        for last in range(first, len(lines)):
+            total += len(lines[last])
+            if total > most:
+                break
+            if total in sizes:
+                whole = first == 0 and last == len(lines) - 1
+                yield "document" if whole else "passage", [w for line in lines[first:last + 1] for w in line]
 
 
 def scan_licences(documents: DataFrame, licences: Texts = LICENCES, notices: Texts = NOTICES) -> DataFrame:
     """Known licence texts and notices in ``documents``.
 
     Returns ``doc_id``, ``licence``, ``form`` (licence or notice), ``scope``
-    (the widest of document, paragraph and line whose whole text is the
-    known one) and ``n_found`` (how often within that scope), one row for
-    each document and licence found.  Documents without any, missing and
+    (document if it holds nothing else, else passage) and ``n_found`` (how
+    often it was found), one row for each document and licence found.  Documents without any, missing and
     empty texts give no row.  Repeated rows add up; other columns are
     ignored.  ``licences`` and ``notices`` hold the known texts by name.
     """
@@ -82,17 +85,13 @@ def scan_licences(documents: DataFrame, licences: Texts = LICENCES, notices: Tex
         for batch in batches:
             rows = []
             for doc_id, text in zip(batch["doc_id"], batch["text"]):
-                for scope, part in _parts(text) if isinstance(text, str) else ():
-                    words = canonical(part)
-                    if len(words) in sizes:
-                        rows.append((doc_id, scope, digest(words)))
+                if isinstance(text, str):
+                    rows += [(doc_id, scope, digest(words)) for scope, words in passages(text, sizes)]
             yield pd.DataFrame(rows, columns=["doc_id", "scope", "digest"])
 
-    order = F.array_position(F.array(*map(F.lit, ("document", "paragraph", "line"))), F.col("scope"))
-    found = (documents.select("doc_id", "text").mapInPandas(parts, "doc_id long, scope string, digest string")
-             .join(known, "digest").groupBy("doc_id", "licence", "form", "scope").agg(F.count("*").alias("n_found")))
-    return (found.groupBy("doc_id", "licence", "form").agg(F.min_by(F.struct("scope", "n_found"), order).alias("f"))
-            .select("doc_id", "licence", "form", "f.scope", "f.n_found"))
+    return (documents.select("doc_id", "text").mapInPandas(parts, "doc_id long, scope string, digest string")
+            .join(known, "digest").groupBy("doc_id", "licence", "form")
+            .agg(F.min("scope").alias("scope"), F.count("*").alias("n_found")))
 
 
 def document_licences(spark: SparkSession, sf_dir: str) -> DataFrame:
