@@ -10,11 +10,6 @@ from quarry.operators.joins import BROADCAST_MAX_ROWS
 from quarry.operators.numbering import number_within_groups
 from quarry.session import checkpoint_root
 
-# Rows looked at to pick the shift of each column in correlation sums.
-SHIFT_SAMPLE_ROWS = 1000
-# Relative size below which a pair's variance counts as zero (rounding noise).
-VARIANCE_FLOOR = 1e-12
-
 NUMERIC_TYPES = (T.ByteType, T.ShortType, T.IntegerType, T.LongType, T.FloatType,
                  T.DoubleType, T.DecimalType)
 
@@ -56,49 +51,39 @@ def correlation_matrix(df: DataFrame, columns: list[str] | None = None) -> DataF
     """Pearson r for every ordered pair of ``columns`` as rows ``(col_a, col_b, r)``.
 
     Each pair uses the rows where both values are present (NaN counts as
-    missing).  Values are shifted by one of their own values (taken from a
-    small sample of rows, 0 if none is present there) and one pass of plain
-    sums follows: count, sums, squares and cross products per pair.  The
-    shift keeps the variance exact for a constant column and avoids
-    cancellation for large values.  The sums are an ordinary aggregate,
-    combined on every task before one final row.
+    missing).  A column without missing values has one variance for all its
+    pairs; others get theirs on the rows of each pair.  Variances and
+    covariances are running moments, exact for constant columns and stable
+    for large values, combined on every task before one final row.
     A constant column, or fewer than two rows, gives NULL; the diagonal is
     exactly 1 where the column varies.  The lower triangle mirrors the upper.
 
-    The k*(k+1)/2 pair expressions are handed to Spark as SQL text in one
-    call each, which keeps planning fast for wide tables.
+    The pair expressions are handed to Spark as SQL text in one call each,
+    which keeps planning fast for wide tables.
     """
     cols = columns or numeric_columns(df)
     clean = df.selectExpr(*[f"CASE WHEN NOT isnan(CAST({_q(c)} AS DOUBLE)) THEN CAST({_q(c)} AS DOUBLE) END "
-                            f"AS {_q(c)}" for c in cols])
-    sample = clean.limit(SHIFT_SAMPLE_ROWS).selectExpr(
-        *[f"first({_q(c)}, true) AS {_q(c)}" for c in cols]).collect()[0]
-    ranges = {c: sample[c] for c in cols}
-    shifted = clean.selectExpr(*[f"{_q(c)} - CAST({ranges[c] if ranges[c] is not None else 0.0!r} AS DOUBLE) "
-                                 f"AS {_q(c)}" for c in cols])
-    aggs, pairs = [], []
-    for i, a in enumerate(cols):
-        for b in cols[i:]:
-            k = len(pairs)
-            x, y = _q(a), _q(b)
-            aggs += [f"count({x} * {y}) AS n{k}", f"sum({x} + {y} * 0) AS sx{k}",
-                     f"sum({y} + {x} * 0) AS sy{k}", f"sum({x} * {x} + {y} * 0) AS sxx{k}",
-                     f"sum({y} * {y} + {x} * 0) AS syy{k}", f"sum({x} * {y}) AS sxy{k}"]
-            pairs.append((a, b))
-    sums = shifted.selectExpr(*aggs)
+                            f"AS c{i}" for i, c in enumerate(cols)])
+    counts = clean.selectExpr("count(*) AS n", *[f"count(c{i}) AS n{i}" for i in range(len(cols))]).first()
+    full = [counts[f"n{i}"] == counts["n"] for i in range(len(cols))]
+    moments: dict[str, str] = {}  # aggregate expression -> its name
+
+    def moment(expression: str) -> str:
+        return moments.setdefault(expression, f"m{len(moments)}")
+
+    def variance(i: int, other: int) -> str:
+        return moment(f"var_pop(c{i})" if full[other] or i == other else f"var_pop(CASE WHEN c{other} IS NOT NULL THEN c{i} END)")
+
     entries = []
-    for k, (a, b) in enumerate(pairs):
-        vx = f"(sxx{k} - sx{k} * sx{k} / n{k})"
-        vy = f"(syy{k} - sy{k} * sy{k} / n{k})"
-        cxy = f"(sxy{k} - sx{k} * sy{k} / n{k})"
-        value = "1.0D" if a == b else f"least(greatest({cxy} / sqrt({vx} * {vy}), -1.0D), 1.0D)"
-        # a variance at rounding level of its sum of squares means the column is
-        # constant on the pair's rows
-        r = (f"CASE WHEN n{k} >= 2 AND {vx} > {VARIANCE_FLOOR!r} * sxx{k} AND {vy} > {VARIANCE_FLOOR!r} * syy{k} "
-             f"THEN {value} END")
-        entries.append(f"named_struct('col_a', {_text(a)}, 'col_b', {_text(b)}, 'r', {r})")
-        if a != b:
-            entries.append(f"named_struct('col_a', {_text(b)}, 'col_b', {_text(a)}, 'r', {r})")
+    for i, a in enumerate(cols):
+        for j, b in list(enumerate(cols))[i:]:
+            vx, vy = variance(i, j), variance(j, i)
+            value = "1.0D" if i == j else (
+                f"least(greatest({moment(f'covar_pop(c{i}, c{j})')} / (sqrt({vx}) * sqrt({vy})), -1.0D), 1.0D)")
+            r = f"CASE WHEN {vx} > 0 AND {vy} > 0 THEN {value} END"
+            for x, y in {(a, b): 0, (b, a): 0}:
+                entries.append(f"named_struct('col_a', {_text(x)}, 'col_b', {_text(y)}, 'r', {r})")
+    sums = clean.selectExpr(*[f"{expression} AS {name}" for expression, name in moments.items()])
     return sums.selectExpr(f"inline(array({', '.join(entries)}))")
 
 
