@@ -7,8 +7,9 @@ from pyspark.sql import functions as F
 
 from quarry.functions.common import to_col
 
-# An optional sign followed by decimal digits, nothing else.
-_INTEGER_TEXT = r"^[+-]?[0-9]+$"
+# An optional sign followed by decimal digits, nothing else (not even a line end).
+_INTEGER_TEXT = r"\A[+-]?[0-9]+\z"
+_DECIMAL_TEXT = r"\A[+-]?([0-9]+([.][0-9]*)?|[.][0-9]+)([eE][+-]?[0-9]+)?\z"
 
 
 def parse_integer(c, dtype: str = "bigint") -> Column:
@@ -27,16 +28,15 @@ def parse_integer(c, dtype: str = "bigint") -> Column:
 
 
 def is_malformed_integer(c) -> Column:
-    """True where a count text is present but not readable by ``parse_integer``."""
-    col = to_col(c)
-    t = F.trim(col)
-    return col.isNotNull() & (t != "") & ~F.coalesce(t.rlike(_INTEGER_TEXT), F.lit(False))
+    """True where a count text is present but ``parse_integer`` reads it as NULL:
+    it is no integer, or one that doesn't fit 64 bits."""
+    return to_col(c).isNotNull() & parse_integer(c).isNull()
 
 
 def parse_number(c) -> Column:
     """Read a decimal number held as text as a double; '' is 0, junk is NULL."""
     t = F.trim(to_col(c))
-    return F.when(t == "", F.lit(0.0)).otherwise(t.try_cast("double"))
+    return F.when(t == "", F.lit(0.0)).when(t.rlike(_DECIMAL_TEXT), t.try_cast("double"))
 
 
 def parse_whole_number(c, precision: int = 18) -> Column:

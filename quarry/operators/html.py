@@ -75,7 +75,7 @@ class Node:
         return "".join(out)
 
     def _render(self, out: list) -> None:
-        attrs = "".join(f' {k}="{escape(v or "", quote=True)}"' if v is not None else f" {k}"
+        attrs = "".join(f' {k}="{escape(v or "", quote=False)}"' if v is not None else f" {k}"
                         for k, v in self.attrs)
         if self.tag in VOID:
             out.append(f"<{self.tag}{attrs}/>")

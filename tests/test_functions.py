@@ -12,7 +12,8 @@ def one(spark, value, expr, dtype="string"):
 
 
 @pytest.mark.parametrize("text,expected", [("001", 1), ("", 0), ("12.0", None), (" 42 ", 42),
-                                           ("-7", -7), ("+3", 3), (None, None), ("1e3", None)])
+                                           ("-7", -7), ("+3", 3), (None, None), ("1e3", None), ("12\n", None),
+                                           ("9" * 30, None)])
 def test_parse_integer(spark, text, expected):
     assert one(spark, text, Q.parse_integer) == expected
 
@@ -133,3 +134,14 @@ def test_plan_has_no_python(spark):
                     Q.canonical_label("v"), Q.parse_integer("v"))
     plan = out._jdf.queryExecution().executedPlan().toString()
     assert "Python" not in plan and "ArrowEval" not in plan
+
+
+@pytest.mark.parametrize("text,value", [("1.5", 1.5), ("", 0.0), (" -2e3 ", -2000.0), (".5", 0.5), ("12d", None), ("nan", None), ("Infinity", None),
+                                        ("1.0\n", None), (None, None)])
+def test_parse_number(spark, text, value):
+    assert one(spark, text, Q.parse_number) == value
+
+
+@pytest.mark.parametrize("text,bad", [("12", False), ("", False), (None, False), ("12.0", True), ("12\n", True), ("9" * 30, True)])
+def test_is_malformed_integer(spark, text, bad):
+    assert one(spark, text, Q.is_malformed_integer) is bad
