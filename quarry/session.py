@@ -15,7 +15,7 @@ from pyspark.sql import SparkSession
 
 OUTPUT_CONF = "spark.quarry.output.dir"
 # Version of the streaming jobs' state layout; a change starts fresh state.
-STREAM_LAYOUT = "1"
+STREAM_LAYOUT = "2"
 
 
 def _strip(path: str) -> str:
@@ -26,7 +26,12 @@ def output_root(spark: SparkSession) -> str:
     """Folder under which jobs write the tables they publish."""
     root = spark.conf.get(OUTPUT_CONF, None)
     if not root:
-        root = _strip(spark.conf.get("spark.sql.warehouse.dir")) + "/quarry"
+        warehouse = _strip(spark.conf.get("spark.sql.warehouse.dir"))
+        if warehouse.endswith("/spark-warehouse") and warehouse.startswith(("file:", "/")) \
+                and not spark.sparkContext.master.startswith("local"):
+            raise ValueError(f"{warehouse} is a folder on one machine; name shared storage in {OUTPUT_CONF} "
+                             "or spark.sql.warehouse.dir")
+        root = warehouse + "/quarry"
     return _strip(root)
 
 

@@ -2,9 +2,11 @@
 
 A shard is on time when it lands before its run date plus a grace period
 (two days); rows of late shards are left out here and picked up by the
-batch clean-up, which reprocesses whole dates.  Deduplication covers
-everything that arrived for a run date; its state is kept per run date and
-dropped once the stream has seen data well past that date.
+batch clean-up, which reprocesses whole dates.  Every micro-batch stores its
+on-time rows under its own number, then cleans the run dates it touched
+again from all their stored rows.  So the order of landings doesn't matter,
+nothing is held in memory between batches, and a replayed batch replaces
+what it wrote before.
 """
 
 from __future__ import annotations
@@ -12,17 +14,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quarry.functions import (
-    canonical_label, format_area_br, format_price_br, remove_placeholders, strip_street_prefix,
-    strip_whitespace,
-)
-from quarry.plans.listings import TEXT_FIELDS
+from quarry.plans.listings import TEXT_FIELDS, clean_rows
 from quarry.session import stream_folder
-from quarry.sources.tables import stream_location, stream_table
+from quarry.sources.files import write_snapshot
+from quarry.sources.tables import scan_table, stream_location, stream_table
 from quarry.streaming.common import run_available
 
 ON_TIME_DAYS = 2
-STATE_DELAY = "3 days"
 
 
 def on_time(rows: DataFrame, days: int = ON_TIME_DAYS) -> DataFrame:
@@ -35,28 +33,23 @@ def on_time(rows: DataFrame, days: int = ON_TIME_DAYS) -> DataFrame:
     return rows.where(F.col("landed_at") < deadline)
 
 
-def clean_stream(rows: DataFrame, delay: str = STATE_DELAY) -> DataFrame:
-    """The clean-up rules over a stream of landed rows, deduplicating per run date."""
-    stripped = on_time(rows).withColumns(
-        {c: strip_whitespace(c) for c in ("price", "property_type", "area")})
-    labelled = (stripped.withColumn("property_type", canonical_label("property_type"))
-                .withColumn("run_ts", F.col("run_date").cast("timestamp"))
-                .withWatermark("run_ts", delay))
-    unique = labelled.dropDuplicates(["run_date", *TEXT_FIELDS, "run_ts"])
-    return unique.select(
-        "run_date", "property_type", "bedroom", "bathroom", format_area_br("area").alias("area"),
-        strip_street_prefix(remove_placeholders("address")).alias("address"),
-        "coordinates", format_price_br("price").alias("price"))
+def clean_into(landed: str, out: str):
+    """``foreachBatch`` sink: store the on-time rows in ``landed``, clean their run dates into ``out``."""
+    def sink(batch: DataFrame, batch_id: int) -> None:
+        spark = batch.sparkSession
+        rows = on_time(batch).withColumn("batch", F.lit(batch_id))
+        write_snapshot(rows, landed, ["batch", "run_date"])
+        stored = spark.read.schema(rows.schema).parquet(landed)
+        touched = stored.where(F.col("batch") == batch_id).select("run_date").distinct()
+        write_snapshot(clean_rows(stored.join(touched, "run_date", "left_semi")), out, ["run_date"])
+    return sink
 
 
 def clean_listings_stream(spark: SparkSession, base: str) -> DataFrame:
     """Clean landed listing shards as a stream into a table partitioned by run date."""
-    source = stream_location(base, "raw_listings")
-    folder = stream_folder(spark, "clean_listings", source)
-    out = f"{folder}/table"
-    writer = (clean_stream(stream_table(spark, base, "raw_listings"))
-              .writeStream.format("parquet").outputMode("append").partitionBy("run_date")
-              .option("path", out)
-              .option("checkpointLocation", f"{folder}/state"))
-    run_available(writer)
-    return spark.read.parquet(out).select("run_date", *TEXT_FIELDS)
+    folder = stream_folder(spark, "clean_listings", stream_location(base, "raw_listings"))
+    run_available(stream_table(spark, base, "raw_listings").writeStream
+                  .foreachBatch(clean_into(f"{folder}/landed", f"{folder}/table"))
+                  .option("checkpointLocation", f"{folder}/state"))
+    schema = clean_rows(scan_table(spark, base, "raw_listings")).schema
+    return spark.read.schema(schema).parquet(f"{folder}/table").select("run_date", *TEXT_FIELDS)
