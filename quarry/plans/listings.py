@@ -14,8 +14,9 @@ rows are shuffled or joined: page HTML never moves between tasks.
 from __future__ import annotations
 
 import logging
+import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from quarry.functions import (
@@ -187,11 +188,16 @@ def listing_fetch_rejects(spark: SparkSession, base: str) -> DataFrame:
     list is written only when there are any."""
     pages = _pages(spark, base)
     kept = suppressed_links(result_links(pages), ["page_no", "pos", "page_id"])
-    rejects = fetch_rejects(kept, pages)
-    write_rejects(rejects, table_path(spark, "listing_fetch_rejects", base), column="url")
+    rejects = checkpointed(fetch_rejects(kept, pages))  # written and returned from one parse
+    write_rejects(rejects, _run_folder(spark, "listing_fetch_rejects", base), column="url")
     return rejects
 
 
+def _run_folder(spark: SparkSession, name: str, base: str) -> str:
+    """A new folder for the side list of this run, so that an earlier list never passes for its own."""
+    return f"{table_path(spark, name, base)}/{uuid.uuid4()}"
+
+
 def render_list(c):
     """A list of texts in the list notation of the landed CSV files, e.g. ``['a', 'b']``."""
     quoted = F.transform(c, lambda x: F.concat(F.lit("'"), x, F.lit("'")))
@@ -213,9 +219,9 @@ def harvest(pages: DataFrame) -> tuple[DataFrame, DataFrame]:
     # The kept links feed both the records and the rejects; a checkpoint
     # keeps the parse and the fold to one run.
     kept = checkpointed(suppressed_links(links, ["page_no", "pos", "sub_pos", "page_id"]))
-    fields = listing_fields(pages)
-    first = fields.groupBy("run_date", "url").agg(F.min("page_id").alias("page_id"))
-    records = with_missing_values(fields.join(first.select("page_id"), "page_id", "left_semi"))
+    # The copy to use is chosen from the page table, so every page is parsed once.
+    first = listing_pages(pages).groupBy("run_date", "url").agg(F.min("page_id").alias("page_id"))
+    records = with_missing_values(listing_fields(pages).join(first.select("page_id"), "page_id", "left_semi"))
     wanted = kept.withColumn("url", F.concat("site", "href"))
     landed = (wanted.join(records.drop("page_id"), ["run_date", "url"])
               .withColumn("coordinates", F.coalesce(render_list(F.col("coordinates")),
@@ -236,8 +242,8 @@ def harvest_listings(spark: SparkSession, base: str) -> DataFrame:
     records, rejects = harvest(_pages(spark, base))
     path = table_path(spark, "listing_snapshot", base)
     write_snapshot(records, path, ["run_date", "shard"])
-    write_rejects(rejects, table_path(spark, "listing_snapshot_rejects", base), column="url")
-    return spark.read.parquet(path).select(*LANDED_COLUMNS)
+    write_rejects(rejects, _run_folder(spark, "listing_snapshot_rejects", base), column="url")
+    return spark.read.schema(records.schema).parquet(path).select(*LANDED_COLUMNS)
 
 
 # ---- search cards ---------------------------------------------------------
@@ -309,18 +315,21 @@ def clean_listings(spark: SparkSession, base: str) -> DataFrame:
     Dates missing a shard are refused: they are reported in the snapshot
     check written beside the output and in the log, and left out.  The
     output is partitioned by run date, and a rerun replaces only the dates
-    it writes.
+    it writes.  The result holds the dates that are complete now, whatever
+    else the output has from earlier runs.
     """
     raw = _raw(spark, base)
     check_path = table_path(spark, "listing_snapshot_check", base)
     snapshot_check(raw).write.mode("overwrite").parquet(check_path)
     check = spark.read.parquet(check_path)
-    rows = raw.join(broadcast_if_small(check.where("complete").select("run_date")), "run_date", "left_semi")
+    complete = broadcast_if_small(check.where("complete").select("run_date"))
     for r in check.where(~F.col("complete")).select("run_date", "missing_shards").toLocalIterator():
         log.warning("run date %s refused: shard(s) %s missing", r["run_date"], r["missing_shards"])
     path = table_path(spark, "listings_clean", base)
-    write_snapshot(clean_rows(rows), path, ["run_date"])
-    return spark.read.parquet(path).select("run_date", *[c for c in TEXT_FIELDS])
+    cleaned = clean_rows(raw.join(complete, "run_date", "left_semi"))
+    write_snapshot(cleaned, path, ["run_date"])
+    return (spark.read.schema(cleaned.schema).parquet(path).join(complete, "run_date", "left_semi")
+            .select("run_date", *TEXT_FIELDS))
 
 
 def publish_listings(spark: SparkSession, records: DataFrame, table: str, location: str,
@@ -349,8 +358,11 @@ def publish_listings_table(spark: SparkSession, base: str, table: str = "real_es
 
 
 def price_value(c):
-    """Number of a cleaned Brazilian price text ('1.322.000,00' is 1322000.0); NULL if unreadable."""
-    return F.replace(F.replace(c, F.lit("."), F.lit("")), F.lit(","), F.lit(".")).try_cast("double")
+    """Number of a cleaned Brazilian price text ('1.322.000,00' is 1322000.0).
+
+    NULL if unreadable, and for 0, which marks a missing price.
+    """
+    return F.nullif(F.replace(F.replace(c, F.lit("."), F.lit("")), F.lit(","), F.lit(".")).try_cast("double"), F.lit(0.0))
 
 
 def listing_price_by_city(spark: SparkSession, base: str) -> DataFrame:
@@ -358,7 +370,7 @@ def listing_price_by_city(spark: SparkSession, base: str) -> DataFrame:
 
     Built on the clean-up of complete run dates; the city is the last
     comma-separated part of the cleaned address, and prices that do not
-    read as numbers (the '0' note for a missing price reads as 0) count in
+    read as numbers, and the '0' that marks a missing one, count in
     ``listings`` but not in the price columns.
     """
     rows, _ = complete_days(_raw(spark, base))
@@ -370,24 +382,18 @@ def listing_price_by_city(spark: SparkSession, base: str) -> DataFrame:
                  F.avg(price).alias("avg_price"), F.max(price).alias("max_price")))
 
 
-# Accuracy of the median sketch: the result's rank is within n / accuracy of
-# the true middle, and it is exact for groups smaller than this.
-MEDIAN_ACCURACY = 10_000
-
-
 def listing_price_median_by_city(spark: SparkSession, base: str) -> DataFrame:
-    """Median cleaned price per run date and city, from a bounded-memory sketch.
+    """Median cleaned price per run date and city: the middle price, the lower one of two.
 
-    Same rows as ``listing_price_by_city``.  ``percentile_approx`` keeps a
-    fixed-size summary per group, merged across tasks, so a city holding a
-    large share of the listings never gathers its prices in one task.  The
-    median is a price that occurs in the group (the lower middle for an even
-    count).
+    Same rows as ``listing_price_by_city``.  Equal prices are counted
+    first, so a city holding a large share of the listings brings one row
+    for each distinct price to the running count that finds the middle.
     """
     rows, _ = complete_days(_raw(spark, base))
-    cleaned = clean_rows(rows)
     city = F.substring_index(F.col("address"), ", ", -1)
-    price = price_value(F.col("price"))
-    return (cleaned.groupBy("run_date", city.alias("city"))
-            .agg(F.count(price).alias("priced_listings"),
-                 F.percentile_approx(price, 0.5, MEDIAN_ACCURACY).alias("median_price")))
+    counts = (clean_rows(rows).groupBy("run_date", city.alias("city"), price_value(F.col("price")).alias("price"))
+              .agg(F.count("price").alias("rows")).withColumn("n", F.when(F.col("price").isNotNull(), F.col("rows")).otherwise(0)))
+    group = Window.partitionBy("run_date", "city")
+    reached = 2 * F.sum("n").over(group.orderBy("price")) >= F.sum("n").over(group)
+    return (counts.withColumn("reached", reached).groupBy("run_date", "city")
+            .agg(F.sum("n").alias("priced_listings"), F.min(F.when(F.col("reached"), F.col("price"))).alias("median_price")))

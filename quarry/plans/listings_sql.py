@@ -75,8 +75,8 @@ FROM raw_listings
 LISTING_PRICE_BY_CITY_SQL = f"""
 SELECT run_date, CASE WHEN strpos(address, ', ') > 0 THEN split_part(address, ', ', -1) ELSE address END AS city,
        count(*) AS listings,
-       min(TRY_CAST(replace(replace(price, '.', ''), ',', '.') AS DOUBLE)) AS min_price,
-       avg(TRY_CAST(replace(replace(price, '.', ''), ',', '.') AS DOUBLE)) AS avg_price,
-       max(TRY_CAST(replace(replace(price, '.', ''), ',', '.') AS DOUBLE)) AS max_price
+       min(nullif(TRY_CAST(replace(replace(price, '.', ''), ',', '.') AS DOUBLE), 0)) AS min_price,
+       avg(nullif(TRY_CAST(replace(replace(price, '.', ''), ',', '.') AS DOUBLE), 0)) AS avg_price,
+       max(nullif(TRY_CAST(replace(replace(price, '.', ''), ',', '.') AS DOUBLE), 0)) AS max_price
 FROM ({CLEAN_LISTINGS_SQL}) GROUP BY 1, 2
 """

@@ -250,7 +250,7 @@ def test_median_price_matches_sorted_lists(spark, scale):
             value = float(r.price.replace(".", "").replace(",", ".")) if r.price is not None else None
         except ValueError:
             value = None
-        prices[(r.run_date, city)].append(value)
+        prices[(r.run_date, city)].append(value or None)  # 0 marks a missing price
     expected = {}
     for key, values in prices.items():
         known = sorted(v for v in values if v is not None)
