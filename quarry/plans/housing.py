@@ -191,10 +191,11 @@ def merge_sales_batch(target: DataFrame, batch: DataFrame) -> DataFrame:
     old_raw = target.select(*raw_cols)
     parcels = (batch.select("ParcelID")
                .unionByName(old_raw.join(ids, "UniqueID", "left_semi").select("ParcelID"))
-               .distinct())
+               .distinct().withColumnRenamed("ParcelID", "__parcel"))
+    same_parcel = F.col("ParcelID").eqNullSafe(F.col("__parcel"))
     touched = (old_raw.join(ids, "UniqueID", "left_anti").unionByName(batch)
-               .join(parcels, "ParcelID", "left_semi"))
-    kept = target.join(parcels, "ParcelID", "left_anti").join(ids, "UniqueID", "left_anti")
+               .join(parcels, same_parcel, "left_semi"))
+    kept = target.join(parcels, same_parcel, "left_anti").join(ids, "UniqueID", "left_anti")
     return kept.unionByName(with_clean_columns(touched).select(*target.columns))
 
 
