@@ -6,6 +6,7 @@ import datetime as dt
 import decimal
 import math
 import os
+import re
 
 import duckdb
 
@@ -18,7 +19,20 @@ def data_dir(scale: str = "sf0.01") -> str:
     return os.path.join(os.environ["TEST_DATA_DIR"], scale)
 
 
-def duckdb_rows(base: str, sql: str) -> tuple[list[str], list[tuple]]:
+# Types that count as equal: Spark's names, then DuckDB's.
+FAMILIES = {
+    "integer": ("tinyint smallint int bigint decimal", "TINYINT SMALLINT INTEGER BIGINT HUGEINT DECIMAL NUMBER"),
+    "float": ("float double", "FLOAT DOUBLE"), "text": ("string", "VARCHAR STRING"), "flag": ("boolean", "BOOLEAN BOOL"),
+    "day": ("date", "DATE"), "time": ("timestamp timestamp_ntz", "TIMESTAMP DATETIME TIMESTAMP_NS"), "list": ("array", "LIST"),
+}
+
+
+def _family(name: str, side: int) -> str:
+    word = "LIST" if name.endswith("[]") else re.match(r"\w+", name)[0]
+    return next((family for family, names in FAMILIES.items() if word in names[side].split()), word)
+
+
+def duckdb_rows(base: str, sql: str) -> tuple[list[str], list[tuple], list[str]]:
     con = duckdb.connect()
     con.execute("SET TimeZone = 'UTC'")
     for t in TABLES:
@@ -29,7 +43,7 @@ def duckdb_rows(base: str, sql: str) -> tuple[list[str], list[tuple]]:
             con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{path}')")
     cur = con.execute(sql)
     cols = [d[0] for d in cur.description]
-    return cols, cur.fetchall()
+    return cols, cur.fetchall(), [_family(str(d[1]), 1) for d in cur.description]
 
 
 def _norm(v):
@@ -70,12 +84,20 @@ def _close(a, b) -> bool:
 
 
 def compare(spark_df, base: str, sql: str) -> None:
-    """Assert that ``spark_df`` and ``sql`` give the same columns and the same bag of rows."""
-    cols, expected = duckdb_rows(base, sql)
+    """Assert that ``spark_df`` and ``sql`` give the same columns, kinds of types and rows.
+
+    Where ``sql`` orders its result, the values ordered by come in the same order too.
+    """
+    cols, expected, families = duckdb_rows(base, sql)
     assert [c.lower() for c in spark_df.columns] == [c.lower() for c in cols], (spark_df.columns, cols)
     got = [tuple(_norm(x) for x in r) for r in spark_df.collect()]
     exp = [tuple(_norm(x) for x in r) for r in expected]
     assert len(got) == len(exp), f"row count {len(got)} != {len(exp)}"
+    assert [_family(t, 0) for _, t in spark_df.dtypes] == families, (spark_df.dtypes, families)
+    if order := re.search(r"order\s+by([^()]*)\Z", sql, re.I):
+        names = [part.split()[0].lower() for part in re.split(r"\blimit\b", order[1], flags=re.I)[0].split(",")]
+        at = [[c.lower() for c in cols].index(n) for n in names]
+        assert all(_close(g[i], e[i]) for g, e in zip(got, exp) for i in at), f"not ordered by {names}"
     got.sort(key=_key)
     exp.sort(key=_key)
     bad = [(g, e) for g, e in zip(got, exp) if not all(_close(x, y) for x, y in zip(g, e))]
