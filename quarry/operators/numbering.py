@@ -3,111 +3,50 @@
 A window ``row_number() OVER (PARTITION BY keys ORDER BY ...)`` puts every
 row of one key into one task; a hot key then stalls the job, and a window
 with no key at all runs in a single task.  Here rows are range-partitioned
-on ``keys + order`` instead, so one key may span many partitions, each
-partition is numbered locally, and the groups that cross a partition
-boundary get an offset from summaries holding one row per partition.
+on ``keys + order`` instead, so one key may span many partitions.  A row's
+number is its place among the rows of its key in its partition, plus the
+rows of that key in earlier partitions.
 """
 
 from __future__ import annotations
 
-import numpy as np
-import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from quarry.session import checkpoint_root
 
-# Inputs up to this many rows are numbered with a plain window: a whole
-# group, or the whole input, then fits comfortably in one task.
-SMALL_INPUT_ROWS = 1_000_000
 
-
-def _is_small(df: DataFrame, limit: int) -> bool:
-    return df.limit(limit + 1).count() <= limit
-
-
-def _sorted_checkpoint(df: DataFrame, sort_cols: list, partitions: int | None) -> DataFrame:
+def _placed(df: DataFrame, sort_cols: list, partitions: int | None) -> DataFrame:
+    """``df`` in ``sort_cols`` order, with the partition and position of each row."""
     spark = df.sparkSession
     checkpoint_root(spark)
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     ranged = df.repartitionByRange(n, *sort_cols).sortWithinPartitions(*sort_cols)
     # Range boundaries are sampled; a reliable checkpoint pins one outcome so
     # that every later pass (and every retried task) sees the same partitions.
-    return ranged.checkpoint(eager=True)
+    return (ranged.withColumn("__pid", F.spark_partition_id())
+            .withColumn("__pos", F.monotonically_increasing_id()).checkpoint(eager=True))
+
+
+def _runs(placed: DataFrame, keys: list[str]) -> DataFrame:
+    """First position of each key in each partition, and the key's rows in earlier partitions."""
+    before = Window.partitionBy(*keys).orderBy("__pid").rowsBetween(Window.unboundedPreceding, -1)
+    return (placed.groupBy("__pid", *keys).agg(F.count(F.lit(1)).alias("__n"), F.min("__pos").alias("__first"))
+            .withColumn("__before", F.coalesce(F.sum("__n").over(before), F.lit(0))).drop("__n"))
 
 
 def with_row_index(df: DataFrame, order_by: list, name: str = "index",
                    partitions: int | None = None) -> DataFrame:
     """Add a contiguous 0-based row number in ``order_by`` order.
 
-    Inputs of at most ``SMALL_INPUT_ROWS`` rows use a plain window.  Larger
-    ones need no shuffle beyond the range partitioning: each partition's first index is
-    the count of rows in earlier partitions, taken from a summary of one row
-    per partition, which is small enough to broadcast by construction.
+    Needs no shuffle beyond the range partitioning: the counts of earlier
+    partitions come from one row per partition, small enough to broadcast
+    by construction.
     """
-    if _is_small(df, SMALL_INPUT_ROWS):
-        w = Window.orderBy(*order_by)
-        return df.withColumn(name, (F.row_number().over(w) - 1).cast("bigint"))
-    ranged = _sorted_checkpoint(df, list(order_by), partitions)
-    tagged = (ranged.withColumn("__pid", F.spark_partition_id())
-              .withColumn("__pos", F.monotonically_increasing_id()))
-    counts = tagged.groupBy("__pid").agg(F.count(F.lit(1)).alias("__n"),
-                                         F.min("__pos").alias("__first"))
-    before = Window.orderBy("__pid").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = counts.withColumn("__offset", F.coalesce(F.sum("__n").over(before), F.lit(0)))
-    out = tagged.join(F.broadcast(offsets), "__pid")
-    index = (F.col("__offset") + F.col("__pos") - F.col("__first")).cast("bigint")
-    return out.select(*ranged.columns, index.alias(name))
-
-
-def _key_equal(a: tuple, b: tuple) -> bool:
-    for x, y in zip(a, b):
-        if pd.isna(x) and pd.isna(y):
-            continue
-        if pd.isna(x) or pd.isna(y) or x != y:
-            return False
-    return True
-
-
-def _local_numbers(keys: list[str]):
-    """Per partition (sorted on keys): number rows within runs of equal keys."""
-    from pyspark import TaskContext
-
-    def run(batches):
-        pid = TaskContext.get().partitionId()
-        prev_key = None
-        prev_n = 0
-        run_no = 0
-        seq = 0
-        for pdf in batches:
-            if pdf.empty:
-                continue
-            pdf = pdf.reset_index(drop=True)
-            n = len(pdf)
-            change = np.zeros(n, dtype=bool)
-            for k in keys:
-                s = pdf[k]
-                sh = s.shift()
-                change |= ~((s == sh) | (s.isna() & sh.isna())).to_numpy()
-            first_key = tuple(pdf[k].iloc[0] for k in keys)
-            change[0] = prev_key is None or not _key_equal(first_key, prev_key)
-            idx = np.arange(n)
-            run_id = run_no + np.cumsum(change)
-            last_start = np.maximum.accumulate(np.where(change, idx, -1))
-            local = np.where(last_start >= 0, idx - last_start, prev_n + idx)
-            out = pdf.assign(**{
-                "__local": local.astype("int64"),
-                "__pid": np.full(n, pid, dtype="int32"),
-                "__first_run": run_id == 1,
-                "__seq": (seq + idx).astype("int64"),
-            })
-            run_no = int(run_id[-1])
-            prev_key = tuple(pdf[k].iloc[-1] for k in keys)
-            prev_n = int(local[-1]) + 1
-            seq += n
-            yield out
-    return run
+    placed = _placed(df, list(order_by), partitions)
+    out = placed.join(F.broadcast(_runs(placed, [])), "__pid")
+    index = (F.col("__pos") - F.col("__first") + F.col("__before")).cast("bigint")
+    return out.select(*df.columns, index.alias(name))
 
 
 def number_within_groups(df: DataFrame, keys: list[str], order_by: list[str],
@@ -116,48 +55,20 @@ def number_within_groups(df: DataFrame, keys: list[str], order_by: list[str],
     """Number rows ``start, start+1, ...`` within each group of equal ``keys``.
 
     Same result as ``row_number() OVER (PARTITION BY keys ORDER BY order_by)``
-    (NULL keys form one group; ties in ``order_by`` get an arbitrary but fixed
-    order), but on inputs above ``SMALL_INPUT_ROWS`` rows a group larger
-    than a task is spread over several tasks.
-    Pass only the columns you need: they go through one vectorised pandas
-    pass per partition.
+    (NULL keys form one group, NaN keys another; ties in ``order_by`` get an
+    arbitrary but fixed order), but a large group is spread over several tasks.
     """
     if not keys:
         indexed = with_row_index(df, order_by, name, partitions)
         return indexed.withColumn(name, F.col(name) + F.lit(start))
-    if _is_small(df, SMALL_INPUT_ROWS):
-        w = Window.partitionBy(*keys).orderBy(*order_by)
-        return df.withColumn(name, (F.row_number().over(w) - 1 + start).cast("bigint"))
-    ranged = _sorted_checkpoint(df, [*keys, *order_by], partitions)
-    names = list(ranged.columns)
-    schema = T.StructType(list(ranged.schema.fields) + [
-        T.StructField("__local", T.LongType()),
-        T.StructField("__pid", T.IntegerType()),
-        T.StructField("__first_run", T.BooleanType()),
-        T.StructField("__seq", T.LongType()),
-    ])
-    # Read three times below; a reliable checkpoint runs the pandas pass once
-    # and survives the loss of an executor.
-    local = ranged.mapInPandas(_local_numbers(keys), schema).checkpoint(eager=True)
-    # One summary row per partition, from one pass: the key of its first
-    # run, and the key and length of its last run.  Rows of a key begun in
-    # earlier partitions are exactly the last runs of those partitions.
-    first = F.min_by(F.struct(*[F.col(k).alias(f"__f{i}") for i, k in enumerate(keys)]), F.col("__seq"))
-    last = F.max_by(F.struct(*[F.col(k).alias(f"__t{i}") for i, k in enumerate(keys)],
-                             (F.col("__local") + 1).alias("__tn")), F.col("__seq"))
-    summary = (local.groupBy("__pid").agg(first.alias("__first"), last.alias("__last"))
-               .select("__pid", "__first.*", "__last.*")).checkpoint(eager=True)
-    firsts = summary.select("__pid", *[f"__f{i}" for i in range(len(keys))])
-    tails = summary.select(F.col("__pid").alias("__tpid"), *[f"__t{i}" for i in range(len(keys))], "__tn")
-    cond = F.col("__tpid") < F.col("__pid")
-    for i, _ in enumerate(keys):
-        cond = cond & F.col(f"__f{i}").eqNullSafe(F.col(f"__t{i}"))
-    offsets = (firsts.join(F.broadcast(tails), cond, "left")
-               .groupBy("__pid").agg(F.coalesce(F.sum("__tn"), F.lit(0)).alias("__offset")))
-    out = local.join(F.broadcast(offsets), "__pid", "left")
-    number = (F.col("__local") + F.lit(start)
-              + F.when(F.col("__first_run"), F.coalesce(F.col("__offset"), F.lit(0))).otherwise(F.lit(0)))
-    return out.select(*names, number.cast("bigint").alias(name))
+    placed = _placed(df, [*keys, *order_by], partitions)
+    runs = _runs(placed, keys).select(F.col("__pid").alias("__rpid"), "__first", "__before",
+                                      *[F.col(k).alias(f"__k{i}") for i, k in enumerate(keys)])
+    same = F.col("__pid") == F.col("__rpid")
+    for i, k in enumerate(keys):
+        same = same & placed[k].eqNullSafe(F.col(f"__k{i}"))
+    number = (F.col("__pos") - F.col("__first") + F.col("__before") + F.lit(start)).cast("bigint")
+    return placed.join(runs, same).select(*[placed[c] for c in df.columns], number.alias(name))
 
 
 def mark_duplicates(df: DataFrame, keys: list[str], order_by: list[str], name: str = "row_num") -> DataFrame:

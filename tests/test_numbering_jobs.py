@@ -1,9 +1,7 @@
-"""The skew-safe numbering path (used above a million rows) on the stored tables,
-forced on at this size and compared with the reference SQL."""
+"""Jobs that number rows, on the stored tables and on odd ones, compared with the reference SQL."""
 
 import pytest
 
-from quarry.operators import numbering
 from quarry.plans import housing, housing_sql, listings, listings_sql, movies, movies_sql
 from tests.helpers import compare, data_dir
 
@@ -16,7 +14,6 @@ JOBS = [
 
 @pytest.mark.parametrize("scale", ["sf0.01", "odd"])
 @pytest.mark.parametrize("job,sql", JOBS, ids=[j.__name__ for j, _ in JOBS])
-def test_large_path_matches_sql(spark, monkeypatch, scale, job, sql):
-    monkeypatch.setattr(numbering, "SMALL_INPUT_ROWS", 0)
+def test_numbering_jobs_match_sql(spark, scale, job, sql):
     base = data_dir(scale)
     compare(job(spark, base), base, sql)

@@ -94,18 +94,12 @@ def test_profile_counts_nan_as_missing(spark):
     assert got == {"x": ("double", 0.5), "s": ("string", 0.25)}
 
 
-@pytest.fixture
-def large_path(monkeypatch):
-    """Force the skew-safe numbering path even on small inputs."""
-    monkeypatch.setattr(numbering, "SMALL_INPUT_ROWS", 0)
-
-
 def _brute_numbers(df, keys, order):
     w = Window.partitionBy(*keys).orderBy(*order)
     return {r["id"]: r["n"] for r in df.withColumn("n", F.row_number().over(w)).collect()}
 
 
-def test_number_within_groups_hot_key_spans_partitions(spark, large_path):
+def test_number_within_groups_hot_key_spans_partitions(spark):
     random.seed(7)
     rows = [(i, "hot" if i % 3 else random.choice(["a", "b", None]), random.choice([1, None]))
             for i in range(3000)]
@@ -114,14 +108,14 @@ def test_number_within_groups_hot_key_spans_partitions(spark, large_path):
     assert {r["id"]: r["n"] for r in got.collect()} == _brute_numbers(df, ["k", "j"], ["id"])
 
 
-def test_with_row_index_is_contiguous(spark, large_path):
+def test_with_row_index_is_contiguous(spark):
     df = spark.createDataFrame([(i % 7, i) for i in range(500)], "a int, b int")
     got = numbering.with_row_index(df, ["a", "b"], partitions=5).collect()
     ordered = sorted(got, key=lambda r: (r["a"], r["b"]))
     assert [r["index"] for r in ordered] == list(range(500))
 
 
-def test_small_path_matches_large_path(spark):
+def test_numbering_matches_a_window(spark):
     df = spark.createDataFrame([(i, i % 4) for i in range(200)], "id int, k int")
     small = numbering.number_within_groups(df, ["k"], ["id"], name="n")
     assert {r["id"]: r["n"] for r in small.collect()} == _brute_numbers(df, ["k"], ["id"])
@@ -237,3 +231,18 @@ def test_mark_duplicates(spark):
     df = spark.createDataFrame([(3, "p", None), (1, "p", None), (2, "q", "x"), (4, "p", None)], "id int, a string, b string")
     got = {r.id: r.row_num for r in numbering.mark_duplicates(df, ["a", "b"], ["id"]).collect()}
     assert got == {1: 1, 3: 2, 4: 3, 2: 1}
+
+
+def test_numbering_keeps_large_keys_null_and_nan_apart(spark):
+    rows = [(i, k, x) for i, (k, x) in enumerate([(2**53, 1.0), (2**53 + 1, 1.0), (None, 1.0), (2**53, float("nan")), (2**53, None)] * 40)]
+    df = spark.createDataFrame(rows, "id int, k long, x double")
+    got = numbering.number_within_groups(df, ["k", "x"], ["id"], name="n", partitions=7)
+    assert {r.id: r.n for r in got.collect()} == _brute_numbers(df, ["k", "x"], ["id"])
+    assert got.select("id", "k").exceptAll(df.select("id", "k")).isEmpty()
+
+
+def test_correlation_of_a_line_with_an_outlier_in_a_missing_pair(spark):
+    df = spark.createDataFrame([(1e9, None, 5.0)] + [(float(i), 2.0 * i, 5.0) for i in range(100)], "x double, y double, c double")
+    got = {(r.col_a, r.col_b): r.r for r in correlation_matrix(df).collect()}
+    assert got["x", "y"] == pytest.approx(1.0) and got["y", "x"] == got["x", "y"] and got["x", "x"] == 1.0
+    assert got["x", "c"] is None and got["c", "c"] is None and len(got) == 9

@@ -65,8 +65,7 @@ def test_correlation_matches_numpy_and_is_symmetric(spark, values):
 @SETTINGS
 @given(keys=st.lists(st.one_of(st.none(), st.sampled_from(["hot", "hot", "hot", "a", "b"])), min_size=1, max_size=60),
        parts=st.integers(1, 7))
-def test_numbering_does_not_depend_on_partitions(spark, monkeypatch, keys, parts):
-    monkeypatch.setattr(numbering, "SMALL_INPUT_ROWS", 0)
+def test_numbering_does_not_depend_on_partitions(spark, keys, parts):
     df = spark.createDataFrame([(i, k) for i, k in enumerate(keys)], "id int, k string")
     got = {r.id: r.n for r in numbering.number_within_groups(df, ["k"], ["id"], name="n", partitions=parts).collect()}
     seen = {}
