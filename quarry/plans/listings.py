@@ -18,6 +18,7 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from quarry.functions import (
     canonical_label, extract_coordinates, format_area_br, format_price_br, remove_placeholders,
@@ -34,7 +35,7 @@ from quarry.operators.relational import distinct_in_order
 from quarry.operators.stats import checkpointed
 from quarry.session import table_path
 from quarry.sources.catalog import create_table, insert_select
-from quarry.sources.files import write_rejects, write_snapshot
+from quarry.sources.files import read_csv, write_csv_snapshot, write_rejects, write_snapshot
 from quarry.sources.jdbc import replace_jdbc_table
 from quarry.sources.tables import scan_table
 
@@ -332,6 +333,40 @@ def clean_listings(spark: SparkSession, base: str) -> DataFrame:
             .select("run_date", *TEXT_FIELDS))
 
 
+# Headers of the daily CSV files, in the order of RECORD_FIELDS, and the cells that count as missing.
+CSV_HEADERS = ("property type", "bedroom", "bathroom", "m²", "address", "lat & long", "price")
+CSV_MISSING = ("", "NA", "NaN")
+
+
+def csv_snapshot(spark: SparkSession, rows: DataFrame, path: str, keys: dict[str, str]) -> DataFrame:
+    """Land the text fields of ``rows`` as CSV, a folder for each value of ``keys`` (name: type), and read them back."""
+    headed = rows.select(*keys, *[F.col(c).alias(h) for c, h in zip(TEXT_FIELDS, CSV_HEADERS)])
+    write_csv_snapshot(headed, path, list(keys))
+    schema = StructType()
+    for name, kind in [*((c, "string") for c in TEXT_FIELDS), *keys.items()]:
+        schema = schema.add(name, kind)
+    return read_csv(spark, path, schema, missing=CSV_MISSING)
+
+
+def daily_listing_csv(spark: SparkSession, base: str) -> DataFrame:
+    """The daily clean-up on CSV files: shards land as CSV, complete dates are merged, cleaned and written as CSV.
+
+    Cells that are empty, NA or NaN read as NULL at either reading.  Dates
+    missing a shard are refused and logged; a rerun replaces only the files
+    of the dates it writes.
+    """
+    path = table_path(spark, "daily_listing_csv", base)
+    landed = csv_snapshot(spark, _raw(spark, base), f"{path}/landed", {"run_date": "date", "shard": "integer"})
+    landed = landed.join(_raw(spark, base).select("run_date", "shard").distinct(), ["run_date", "shard"], "left_semi")
+    check = checkpointed(snapshot_check(landed))
+    for r in check.where(~F.col("complete")).select("run_date", "missing_shards").toLocalIterator():
+        log.warning("run date %s refused: shard(s) %s missing", r["run_date"], r["missing_shards"])
+    complete = broadcast_if_small(check.where("complete").select("run_date"))
+    cleaned = clean_rows(landed.join(complete, "run_date", "left_semi"))
+    daily = csv_snapshot(spark, cleaned, f"{path}/daily", {"run_date": "date"})
+    return daily.join(complete, "run_date", "left_semi").select("run_date", *TEXT_FIELDS)
+
+
 def publish_listings(spark: SparkSession, records: DataFrame, table: str, location: str,
                      jdbc_url: str | None = None) -> str:
     """Replace a database table with ``records`` plus a contiguous row index; returns a status.

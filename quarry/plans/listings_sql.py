@@ -44,14 +44,14 @@ def _price(col: str) -> str:
     return f"translate({col}, ',', '.') || ',00'"
 
 
-def clean_rows_sql(where: str) -> str:
+def clean_rows_sql(where: str, source: str = "raw_listings") -> str:
     """The clean-up rules over the landed rows that satisfy ``where``."""
     return f"""
 SELECT run_date, property_type, bedroom, bathroom, {_area("area")} AS area, {_address("address")} AS address,
        coordinates, {_price("price")} AS price
 FROM (SELECT DISTINCT run_date, {_label(_strip("property_type"))} AS property_type, bedroom, bathroom,
              {_strip("area")} AS area, address, coordinates, {_strip("price")} AS price
-      FROM raw_listings WHERE {where})
+      FROM {source} WHERE {where})
 """
 
 
@@ -59,6 +59,18 @@ CLEAN_LISTINGS_SQL = clean_rows_sql(
     "run_date IN (SELECT run_date FROM raw_listings GROUP BY run_date "
     "HAVING bool_or(shard = 1) AND bool_or(shard = 2))")
 
+
+
+def _csv_cells(source: str) -> str:
+    """The text columns of ``source`` as they read from CSV: empty, NA and NaN cells are NULL."""
+    fields = ("property_type", "bedroom", "bathroom", "area", "address", "coordinates", "price")
+    return f"SELECT run_date, {', '.join(f"CASE WHEN {c} NOT IN ('', 'NA', 'NaN') THEN {c} END AS {c}" for c in fields)} FROM {source}"
+
+
+DAILY_LISTING_CSV_SQL = _csv_cells("(" + clean_rows_sql(
+    "run_date IN (SELECT run_date FROM raw_listings GROUP BY run_date HAVING bool_or(shard = 1) AND bool_or(shard = 2))",
+    f"({_csv_cells('raw_listings')})") + ")")
+
 LISTING_SNAPSHOT_CHECK_SQL = """
 SELECT run_date, CAST(count(DISTINCT shard) AS INTEGER) AS shards, count(*) AS rows,
        [x FOR x IN [1, 2] IF NOT list_contains(list(shard), x)] AS missing_shards,

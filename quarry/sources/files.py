@@ -20,12 +20,12 @@ _CSV_OPTIONS = {
 
 
 def read_csv(spark: SparkSession, path: str, schema: T.StructType | None = None,
-             text_only: bool = False) -> DataFrame:
+             text_only: bool = False, missing: tuple[str, ...] = MISSING_MARKERS) -> DataFrame:
     """Read a header CSV; cells may hold commas, quotes and newlines.
 
     With ``schema`` the types are fixed; otherwise they are inferred (or
-    every column is text when ``text_only``).  Whole-cell missing markers
-    read as NULL.
+    every column is text when ``text_only``).  Whole cells equal to one of
+    ``missing`` read as NULL.
     """
     reader = spark.read.options(**_CSV_OPTIONS)
     if schema is not None:
@@ -33,7 +33,7 @@ def read_csv(spark: SparkSession, path: str, schema: T.StructType | None = None,
     elif not text_only:
         reader = reader.option("inferSchema", True)
     df = reader.csv(path)
-    fixes = {f.name: F.when(~F.col(f.name).isin(list(MISSING_MARKERS)), F.col(f.name))
+    fixes = {f.name: F.when(~F.col(f.name).isin(list(missing)), F.col(f.name))
              for f in df.schema.fields if isinstance(f.dataType, T.StringType)}
     return df.withColumns(fixes) if fixes else df
 
@@ -50,6 +50,12 @@ def write_snapshot(df: DataFrame, path: str, partition_cols=("run_date",)) -> No
      .partitionBy(*partition_cols).parquet(path))
 
 
+def write_csv_snapshot(df: DataFrame, path: str, partition_cols=("run_date",)) -> None:
+    """Like ``write_snapshot``, as CSV with a header; every cell is quoted, so its text survives as it is."""
+    (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(*partition_cols)
+     .options(**_CSV_OPTIONS, quoteAll=True).csv(path))
+
+
 def read_snapshot(spark: SparkSession, path: str, run_date: str, shards=(1, 2)) -> DataFrame:
     """Every shard of one run date; a missing shard is an error."""
     df = spark.read.parquet(path).where(F.col("run_date") == F.lit(run_date).cast("date"))

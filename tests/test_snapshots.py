@@ -7,6 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from quarry.plans import housing, listings
+from quarry.plans import listings_sql as reports_sql
 from quarry.session import table_path
 from quarry.streaming import listings as listings_stream
 from quarry.streaming import listings_sql
@@ -77,3 +78,16 @@ def test_merge_keeps_sales_without_parcel(spark):
     target = spark.createDataFrame([], housing.with_clean_columns(sales).schema)
     merged = housing.merge_sales_batch(target, sales)
     assert merged.count() == 5 and housing.merge_sales_batch(merged, sales).count() == 5
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_daily_csv_equals_sql_and_reruns(spark, scale):
+    for _ in range(2):
+        compare(listings.daily_listing_csv(spark, data_dir(scale)), data_dir(scale), reports_sql.DAILY_LISTING_CSV_SQL)
+
+
+def test_csv_cells_keep_their_text(spark, raw):
+    odd = ['a, "b"', "back\\slash\\", " padded ", "two\nlines", "r\r\nn", "007", "1,200", "NA", "NaN", "", None, "N/A", '"', "\\"]
+    rows = raw.limit(1).crossJoin(spark.createDataFrame([(x,) for x in odd], "cell string")).withColumn("address", F.col("cell"))
+    got = listings.csv_snapshot(spark, rows, table_path(spark, "csv-cells"), {"run_date": "date"})
+    assert sorted(str(r.address) for r in got.collect()) == sorted(str(None if x in ("NA", "NaN", "") else x) for x in odd)
