@@ -14,7 +14,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from quarry.functions import ends_with_ci, is_malformed_integer, parse_integer, parse_number, percent, sql_in
+from quarry.functions import as_date, ends_with_ci, is_malformed_integer, parse_integer, parse_number, percent, sql_in
 from quarry.functions.numbers import parse_whole_number
 from quarry.operators.relational import group_peak_rate
 from quarry.session import table_path
@@ -304,3 +304,57 @@ def country_summary(deaths: DataFrame, vaccinations: DataFrame) -> DataFrame:
 def country_epidemic_summary(spark: SparkSession, base: str) -> DataFrame:
     """One row per country: peak cases, infected share, peak deaths and vaccinations so far."""
     return country_summary(_deaths(spark, base), _vaccinations(spark, base))
+
+
+# ---- weekly trend and consistency -------------------------------------------
+
+def daily_counts(deaths: DataFrame, *keys) -> DataFrame:
+    """Largest new cases and new deaths per ``keys`` and day, so repeated and revised rows count once."""
+    return (deaths.groupBy(*keys, as_date("date").alias("day"))
+            .agg(F.max("new_cases").alias("new_cases"), F.max(parse_integer("new_deaths")).alias("new_deaths"),
+                 F.max("population").alias("population")))
+
+
+def seven_day_trend(deaths: DataFrame) -> DataFrame:
+    """Sums over the seven days that end on each reported day, per country.
+
+    The windows see one row per country and day.  Days without a report add
+    nothing, and a gap does not stretch the seven days.
+    """
+    location = Window.partitionBy("location")
+    by_day = location.orderBy(F.unix_date("day"))
+    cases = F.sum("new_cases").over(by_day.rangeBetween(-6, 0))
+    before = F.sum("new_cases").over(by_day.rangeBetween(-13, -7))
+    summed = daily_counts(deaths.where(F.col("continent").isNotNull()), "location").select(
+        "location", F.col("day").alias("date"), cases.alias("cases_7d"), before.alias("before"),
+        F.sum("new_deaths").over(by_day.rangeBetween(-6, 0)).alias("deaths_7d"),
+        F.max("population").over(location).alias("population"))
+    return summed.select(
+        "location", "date", "cases_7d", "deaths_7d",
+        (percent("cases_7d", "population") * 1000).alias("cases_7d_per_100k"),
+        F.when(F.col("before") > 0, percent(F.col("cases_7d") - F.col("before"), "before")).alias("cases_change_percent"))
+
+
+def epidemic_seven_day_trend(spark: SparkSession, base: str) -> DataFrame:
+    """Seven-day cases, deaths and incidence per country and day, with the change against the week before."""
+    return seven_day_trend(_deaths(spark, base))
+
+
+def continent_gaps(deaths: DataFrame) -> DataFrame:
+    """Monthly sums of each continent's countries beside those of its own pre-aggregated rows."""
+    continents = deaths.where(F.col("continent").isNotNull()).select("continent").distinct()
+    whole = F.col("continent").isNull()
+    days = daily_counts(deaths, F.coalesce("continent", "location").alias("area"), whole.alias("whole"), "location")
+    total = lambda column, of_whole: F.sum(F.when(F.col("whole") == of_whole, F.col(column)))
+    months = (days.groupBy(F.col("area").alias("continent"), F.trunc("day", "month").alias("month"))
+              .agg(total("new_cases", False).alias("country_cases"), total("new_cases", True).alias("aggregate_cases"),
+                   total("new_deaths", False).alias("country_deaths"), total("new_deaths", True).alias("aggregate_deaths")))
+    gap = lambda what: (F.col(f"country_{what}") - F.col(f"aggregate_{what}")).alias(f"{what}_gap")
+    return months.join(continents, "continent", "left_semi").select(
+        "continent", "month", "country_cases", "aggregate_cases", gap("cases"),
+        "country_deaths", "aggregate_deaths", gap("deaths"))
+
+
+def continent_totals_check(spark: SparkSession, base: str) -> DataFrame:
+    """Continent rows against the sum of their countries, month by month; a gap of 0 means they agree."""
+    return continent_gaps(_deaths(spark, base))

@@ -140,3 +140,32 @@ SELECT p.continent, p.location, p.population, p.highest_infection_count, p.perce
        p.totaldeathcount, v.vaccinations, {_pct("v.vaccinations", "p.population")} AS percent_vaccinated
 FROM peaks p LEFT JOIN vacc v ON p.location = v.location
 """
+
+_DAYS = f"""
+(SELECT continent, location, CAST(date AS DATE) AS day, max(new_cases) AS cases, max({_int("new_deaths")}) AS deaths,
+        max(population) AS population FROM covid_deaths GROUP BY ALL)
+"""
+
+EPIDEMIC_SEVEN_DAY_TREND_SQL = f"""
+WITH d AS (SELECT location, day, max(cases) AS cases, max(deaths) AS deaths, max(population) AS population
+           FROM {_DAYS} WHERE continent IS NOT NULL GROUP BY ALL),
+     p AS (SELECT location, max(population) AS population FROM d GROUP BY location),
+     s AS (SELECT a.location, a.day, sum(b.cases) FILTER (WHERE b.day > a.day - 7) AS cases_7d,
+                  sum(b.deaths) FILTER (WHERE b.day > a.day - 7) AS deaths_7d,
+                  sum(b.cases) FILTER (WHERE b.day <= a.day - 7) AS before
+           FROM d a JOIN d b ON a.location = b.location AND b.day BETWEEN a.day - 13 AND a.day GROUP BY ALL)
+SELECT location, day AS date, cases_7d, deaths_7d, cases_7d / nullif(population, 0) * 100000 AS cases_7d_per_100k,
+       CASE WHEN before > 0 THEN (cases_7d - before) / before * 100 END AS cases_change_percent
+FROM s JOIN p USING (location)
+"""
+
+CONTINENT_TOTALS_CHECK_SQL = f"""
+WITH c AS (SELECT continent, CAST(date_trunc('month', day) AS DATE) AS month, sum(cases) AS cases, sum(deaths) AS deaths
+           FROM {_DAYS} WHERE continent IS NOT NULL GROUP BY ALL),
+     a AS (SELECT location AS continent, CAST(date_trunc('month', day) AS DATE) AS month, sum(cases) AS cases, sum(deaths) AS deaths
+           FROM {_DAYS} WHERE continent IS NULL AND location IN (SELECT continent FROM covid_deaths WHERE continent IS NOT NULL)
+           GROUP BY ALL)
+SELECT continent, month, c.cases AS country_cases, a.cases AS aggregate_cases, c.cases - a.cases AS cases_gap,
+       c.deaths AS country_deaths, a.deaths AS aggregate_deaths, c.deaths - a.deaths AS deaths_gap
+FROM c FULL JOIN a USING (continent, month)
+"""

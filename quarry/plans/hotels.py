@@ -110,3 +110,35 @@ def enriched_bookings(spark: SparkSession, base: str) -> DataFrame:
     segments = scan_table(spark, base, "market_segments").select("market_segment", "Discount")
     meals = scan_table(spark, base, "meal_costs").select("meal", "Cost")
     return enrich(bookings, [(segments, "market_segment"), (meals, "meal")])
+
+
+MONTHS = ("January", "February", "March", "April", "May", "June", "July", "August", "September", "October",
+          "November", "December")
+
+
+def nightly_occupancy(bookings: DataFrame) -> DataFrame:
+    """Rooms, arrivals, guests and revenue per hotel and night of the bookings that were kept.
+
+    Stays of one hotel, arrival day and length are summed before they are
+    spread over their nights, so what is spread does not grow with the
+    number of bookings.  A stay of no nights or with an impossible date
+    occupies nothing.
+    """
+    month = F.array_position(F.array(*map(F.lit, MONTHS)), F.col("arrival_date_month")).cast("int")
+    zero = F.lit(0)
+    arrival = F.try_make_timestamp_ntz("arrival_date_year", month, "arrival_date_day_of_month", zero, zero, zero).cast("date")
+    guests = sum((F.coalesce(c, zero) for c in ("children", "babies")), F.coalesce("adults", zero))
+    stays = (bookings.where("is_canceled = 0")
+             .select("hotel", arrival.alias("arrival"), "adr", guests.alias("guests"),
+                     (F.col("stays_in_weekend_nights") + F.col("stays_in_week_nights")).alias("nights"))
+             .where("nights > 0 and arrival is not null").groupBy("hotel", "arrival", "nights")
+             .agg(F.count(F.lit(1)).alias("rooms"), F.sum("guests").alias("guests"), F.sum("adr").alias("revenue")))
+    return (stays.withColumn("nth", F.explode(F.sequence(zero, F.col("nights") - 1)))
+            .groupBy("hotel", F.date_add("arrival", F.col("nth")).alias("night"))
+            .agg(F.sum("rooms").alias("rooms_occupied"), F.sum(F.when(F.col("nth") == 0, F.col("rooms")).otherwise(0)).alias("arrivals"),
+                 F.sum("guests").alias("guests"), F.sum("revenue").alias("room_revenue")))
+
+
+def hotel_nightly_occupancy(spark: SparkSession, base: str) -> DataFrame:
+    """Occupied rooms, arrivals, guests and room revenue per hotel and calendar night."""
+    return nightly_occupancy(hotel_bookings_union(spark, base))

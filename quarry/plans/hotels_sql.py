@@ -40,3 +40,13 @@ FROM (SELECT *, CAST(reservation_status_date AS DATE) AS reservation_status_date
 LEFT JOIN market_segments s ON h.market_segment = s.market_segment
 LEFT JOIN meal_costs m ON h.meal = m.meal
 """
+
+HOTEL_NIGHTLY_OCCUPANCY_SQL = f"""
+WITH s AS (SELECT *, stays_in_weekend_nights + stays_in_week_nights AS nights,
+                  CAST(try_strptime(concat_ws(' ', arrival_date_year, arrival_date_month, arrival_date_day_of_month), '%Y %B %d') AS DATE) AS arrival
+           FROM {_U} WHERE is_canceled = 0),
+     n AS (SELECT *, unnest(range(nights)) AS nth FROM s WHERE arrival IS NOT NULL AND nights > 0)
+SELECT hotel, CAST(arrival + CAST(nth AS INTEGER) AS DATE) AS night, count(*) AS rooms_occupied, count(*) FILTER (WHERE nth = 0) AS arrivals,
+       sum(coalesce(adults, 0) + coalesce(children, 0) + coalesce(babies, 0)) AS guests, sum(adr) AS room_revenue
+FROM n GROUP BY 1, 2
+"""

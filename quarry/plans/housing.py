@@ -9,13 +9,16 @@ reference; they are marked, and optionally removed, by the smallest id.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quarry.functions import as_date, part_from_right, recode, split_first, sql_equals
+from quarry.functions import as_date, part_from_right, percent, recode, split_first, sql_equals
 from quarry.operators.joins import fill_from_group, semi_join
 from quarry.operators.numbering import number_within_groups
 from quarry.operators.relational import keep_first_per_key, value_counts, with_global_avg
+from quarry.operators.stats import checkpointed
 from quarry.session import table_path
 from quarry.sources.tables import scan_table
 
@@ -175,28 +178,36 @@ def with_clean_columns(raw: DataFrame) -> DataFrame:
     }).drop("__filled"))
 
 
-def merge_sales_batch(target: DataFrame, batch: DataFrame) -> DataFrame:
-    """Merge one batch of raw sales into the target by UniqueID.
+def changed_sales(target: DataFrame, batch: DataFrame) -> DataFrame:
+    """Rows of the target table that merging a batch of raw sales adds or changes.
 
     ``target`` holds raw and cleaned columns (``with_clean_columns``).  New
     ids are inserted and known ids replaced.  Because a new sale can fill the
     address of an earlier sale of its parcel, every row of a parcel the
-    batch touches (before or after the change) is cleaned again; rows of
-    other parcels are carried over unchanged.  Merging the same batch twice
-    gives the same table.
+    batch touches (before or after the change) is cleaned again; those that
+    come out as they were are left out, so a repeated batch changes nothing.
     """
     raw_cols = batch.columns
     batch = batch.dropDuplicates(["UniqueID"])
     ids = batch.select("UniqueID")
-    old_raw = target.select(*raw_cols)
     parcels = (batch.select("ParcelID")
-               .unionByName(old_raw.join(ids, "UniqueID", "left_semi").select("ParcelID"))
+               .unionByName(target.join(ids, "UniqueID", "left_semi").select("ParcelID"))
                .distinct().withColumnRenamed("ParcelID", "__parcel"))
-    same_parcel = F.col("ParcelID").eqNullSafe(F.col("__parcel"))
-    touched = (old_raw.join(ids, "UniqueID", "left_anti").unionByName(batch)
-               .join(parcels, same_parcel, "left_semi"))
-    kept = target.join(parcels, same_parcel, "left_anti").join(ids, "UniqueID", "left_anti")
-    return kept.unionByName(with_clean_columns(touched).select(*target.columns))
+    before = target.join(parcels, F.col("ParcelID").eqNullSafe(F.col("__parcel")), "left_semi")
+    raw = before.select(*raw_cols).join(ids, "UniqueID", "left_anti").unionByName(batch)
+    return with_clean_columns(raw).select(*target.columns).subtract(before)
+
+
+def merge_sales_batch(target: DataFrame, batch: DataFrame) -> DataFrame:
+    """The target table after merging a batch of raw sales by UniqueID."""
+    changed = checkpointed(changed_sales(target, batch))
+    return target.join(changed.select("UniqueID"), "UniqueID", "left_anti").select(*target.columns).unionByName(changed)
+
+
+def latest_versions(versions: DataFrame) -> DataFrame:
+    """The row of each UniqueID from the last ``merge`` that wrote it."""
+    last = versions.groupBy("UniqueID").agg(F.max("merge").alias("merge"))
+    return versions.join(last, ["UniqueID", "merge"], "left_semi").drop("merge")
 
 
 def sale_year_batches(sales: DataFrame) -> list[DataFrame]:
@@ -210,19 +221,18 @@ def sale_year_batches(sales: DataFrame) -> list[DataFrame]:
 def housing_sales_upsert(spark: SparkSession, base: str) -> DataFrame:
     """Merge yearly batches of sales into the cleaned table, then merge the last again.
 
-    Each merge writes a new version of the target (Parquet has no in-place
-    update), which also cuts the plan's lineage; the final version, read as
-    the cleaned columns, equals a full clean of all sales.
+    Each merge appends the rows that it adds or changes under its own
+    number, and readers take the latest row of each id.  The result equals a
+    full clean of all sales.
     """
     sales = _sales(spark, base)
-    root = table_path(spark, "housing_sales_upsert", base)
-    target = spark.createDataFrame([], with_clean_columns(sales).schema)
+    schema = with_clean_columns(sales).schema
+    folder = f"{table_path(spark, 'housing_sales_upsert', base)}/{uuid.uuid4()}"
+    target = spark.createDataFrame([], schema)
     batches = sale_year_batches(sales)
-    if batches:
-        batches.append(batches[-1])
-    for i, batch in enumerate(batches):
-        merge_sales_batch(target, batch).write.mode("overwrite").parquet(f"{root}/v{i}")
-        target = spark.read.parquet(f"{root}/v{i}")
+    for number, batch in enumerate([*batches, *batches[-1:]]):
+        changed_sales(target, batch).write.parquet(f"{folder}/merge={number}")
+        target = latest_versions(spark.read.parquet(folder)).select(*schema.names)
     return target.select(*CLEAN_COLUMNS)
 
 
@@ -238,3 +248,29 @@ def parcel_fill_summary(spark: SparkSession, base: str) -> DataFrame:
         F.count_if(F.col("PropertyAddress").isNull()).alias("missing_address"),
         F.countDistinct("PropertyAddress").alias("distinct_addresses"),
         F.min("PropertyAddress").alias("fill_address")))
+
+
+# ---- resales --------------------------------------------------------------
+
+def resales(clean: DataFrame) -> DataFrame:
+    """Each cleaned sale of a parcel beside the one before it, by date and then id.
+
+    Sales are numbered within their parcel and joined on parcel and number,
+    so the sales of one busy parcel spread over many tasks.  Sales without a
+    parcel have no earlier one.
+    """
+    sales = (clean.where(F.col("ParcelID").isNotNull())
+             .select("UniqueID", "ParcelID", F.col("SaleDateConverted").alias("sale_date"), "SalePrice"))
+    numbered = number_within_groups(sales, ["ParcelID"], ["sale_date", "UniqueID"], name="nth")
+    earlier = numbered.select("ParcelID", (F.col("nth") + 1).alias("nth"), F.col("UniqueID").alias("previous_UniqueID"),
+                              F.col("sale_date").alias("previous_date"), F.col("SalePrice").alias("previous_SalePrice"))
+    return numbered.join(earlier, ["ParcelID", "nth"]).drop("nth")
+
+
+def housing_resales(spark: SparkSession, base: str) -> DataFrame:
+    """Each resale of a parcel with its previous sale, the days between and the price change."""
+    pairs = resales(clean_sales(_sales(spark, base), dedupe=True))
+    return pairs.select(
+        "UniqueID", "previous_UniqueID", "ParcelID", F.datediff("sale_date", "previous_date").alias("days_between"),
+        "previous_SalePrice", "SalePrice",
+        percent(F.col("SalePrice") - F.col("previous_SalePrice"), "previous_SalePrice").alias("price_change_percent"))

@@ -83,3 +83,13 @@ SELECT ParcelID, count(*) AS sales, count(*) FILTER (WHERE PropertyAddress IS NU
        count(DISTINCT PropertyAddress) AS distinct_addresses, min(PropertyAddress) AS fill_address
 FROM housing_sales GROUP BY ParcelID
 """
+
+HOUSING_RESALES_SQL = f"""
+SELECT UniqueID, previous_UniqueID, ParcelID, CAST(SaleDateConverted - previous_date AS INTEGER) AS days_between,
+       previous_SalePrice, SalePrice,
+       (SalePrice - previous_SalePrice) / nullif(previous_SalePrice, 0) * 100 AS price_change_percent
+FROM (SELECT *, lag(UniqueID) OVER w AS previous_UniqueID, lag(SaleDateConverted) OVER w AS previous_date,
+             lag(SalePrice) OVER w AS previous_SalePrice
+      FROM ({HOUSING_SALES_DEDUPLICATED_SQL}) WINDOW w AS (PARTITION BY ParcelID ORDER BY SaleDateConverted, UniqueID))
+WHERE previous_UniqueID IS NOT NULL AND ParcelID IS NOT NULL
+"""

@@ -34,9 +34,8 @@ from quarry.operators.pages import (
 from quarry.operators.relational import distinct_in_order
 from quarry.operators.stats import checkpointed
 from quarry.session import table_path
-from quarry.sources.catalog import create_table, insert_select
 from quarry.sources.files import read_csv, write_csv_snapshot, write_rejects, write_snapshot
-from quarry.sources.jdbc import replace_jdbc_table
+from quarry.sources.jdbc import publish_table, published_table
 from quarry.sources.tables import scan_table
 
 log = logging.getLogger(__name__)
@@ -367,29 +366,47 @@ def daily_listing_csv(spark: SparkSession, base: str) -> DataFrame:
     return daily.join(complete, "run_date", "left_semi").select("run_date", *TEXT_FIELDS)
 
 
-def publish_listings(spark: SparkSession, records: DataFrame, table: str, location: str,
-                     jdbc_url: str | None = None) -> str:
-    """Replace a database table with ``records`` plus a contiguous row index; returns a status.
-
-    With ``jdbc_url`` the table goes to that database; otherwise it is a
-    catalog table stored at ``location``.  Either way the table is dropped
-    and created again, so a rerun leaves one copy.
-    """
-    indexed = with_row_index(records, ["run_date", "shard", "row_no"], name="index")
-    out = indexed.select("index", "run_date", "shard", *RECORD_FIELDS)
-    if jdbc_url:
-        return replace_jdbc_table(out, jdbc_url, table)
-    create_table(spark, table, out.schema, location)
-    insert_select(spark, table, out, overwrite=True)
-    return "OK"
-
-
 def publish_listings_table(spark: SparkSession, base: str, table: str = "real_estate_listings") -> DataFrame:
     """Publish every landed record with a contiguous index and read the table back."""
-    status = publish_listings(spark, _raw(spark, base), table, table_path(spark, table, base),
-                              spark.conf.get("spark.quarry.jdbc.url", None))
+    indexed = with_row_index(_raw(spark, base), ["run_date", "shard", "row_no"], name="index")
+    rows = indexed.select("index", "run_date", "shard", *RECORD_FIELDS)
+    status = publish_table(spark, rows, table, table_path(spark, table, base))
     log.info("publish %s: %s", table, status)
-    return spark.table(table)
+    return published_table(spark, table)
+
+
+def listing_changes(published: DataFrame, current: DataFrame) -> DataFrame:
+    """Listings that are new, gone or have another price text, by url."""
+    old = published.select("url", F.col("price").alias("old_price"), F.lit(True).alias("was"))
+    new = current.select("url", F.col("price").alias("new_price"), F.lit(True).alias("is"))
+    change = (F.when(F.col("was").isNull(), "new").when(F.col("is").isNull(), "gone")
+              .when(~F.col("old_price").eqNullSafe(F.col("new_price")), "price"))
+    return (old.join(new, "url", "full").select("url", change.alias("change"), "old_price", "new_price")
+            .where("change is not null"))
+
+
+def published_listings_sync(spark: SparkSession, base: str, table: str = "current_listings") -> DataFrame:
+    """Publish each day's listings in turn and return what changed against the table as it stood.
+
+    Each day's changes are written before its listings replace the table,
+    which at the end holds those of the last day.  Of several records of a
+    url on one day, the one with the lowest page_id counts.
+    """
+    fields = F.struct("page_id", *RECORD_FIELDS)
+    records = checkpointed(listing_records(spark, base).groupBy("run_date", "url")
+                           .agg(F.min_by(fields, "page_id").alias("r")).select("run_date", "url", "r.*"))
+    location, folder = table_path(spark, table, base), _run_folder(spark, "listing_changes", base)
+    publish_table(spark, records.drop("run_date").limit(0), table, location)
+    days = [r.run_date for r in records.select("run_date").distinct().orderBy("run_date").collect()]
+    for day in days:
+        current = records.where(F.col("run_date") == day).drop("run_date")
+        (listing_changes(published_table(spark, table), current)
+         .write.parquet(f"{folder}/run_date={day}"))
+        publish_table(spark, current, table, location)
+    schema = "url string, change string, old_price string, new_price string, run_date date"
+    if not days:
+        return spark.createDataFrame([], schema).select("run_date", "url", "change", "old_price", "new_price")
+    return spark.read.schema(schema).parquet(folder).select("run_date", "url", "change", "old_price", "new_price")
 
 
 def price_value(c):

@@ -91,3 +91,13 @@ def test_csv_cells_keep_their_text(spark, raw):
     rows = raw.limit(1).crossJoin(spark.createDataFrame([(x,) for x in odd], "cell string")).withColumn("address", F.col("cell"))
     got = listings.csv_snapshot(spark, rows, table_path(spark, "csv-cells"), {"run_date": "date"})
     assert sorted(str(r.address) for r in got.collect()) == sorted(str(None if x in ("NA", "NaN", "") else x) for x in odd)
+
+
+def test_a_merge_writes_only_what_it_changes(spark, base):
+    sales = housing._sales(spark, base)
+    early, late = housing.sale_year_batches(sales)[:2]
+    target = spark.createDataFrame([], housing.with_clean_columns(sales).schema)
+    target = housing.merge_sales_batch(target, early).checkpoint()
+    changed = housing.changed_sales(target, late).checkpoint()
+    assert late.count() <= changed.count() < late.count() + target.count() / 10
+    assert housing.changed_sales(housing.merge_sales_batch(target, late), late).count() == 0
