@@ -26,8 +26,8 @@ from quarry.sources.tables import scan_table
 SYMBOLS = "#*$%&|<>"
 SPACES = " \t\n\v\f\r"
 WINDOW = 5
-# Documents on which the rules' cost and selectivity are measured.
-SAMPLE_ROWS = 1000
+# Documents on which the rules' cost and selectivity are measured, and the longest of them.
+SAMPLE_ROWS, SAMPLE_CHARS = 1000, 20_000
 
 
 class Measured(NamedTuple):
@@ -111,25 +111,22 @@ def base_fails(m: Measured) -> bool:
     return len(m.words) < 10 or 100 * m.n_repeat_words > 20 * len(m.words)
 
 
-def _trials(batches: Iterator[pd.DataFrame], rules: tuple[Rule, ...]) -> Iterator[pd.DataFrame]:
-    cost, rejected = np.zeros(len(rules)), np.zeros(len(rules), int)
-    for batch in batches:
-        for m in map(measure, batch["text"]):
-            if not base_fails(m):
-                for i, rule in enumerate(rules):
-                    began = time.perf_counter()
-                    rejected[i] += not rule.accepts(m)
-                    cost[i] += time.perf_counter() - began
-    yield pd.DataFrame({"rule": [r.name for r in rules], "rejected": rejected, "seconds": cost})
+def cascade_order(documents: DataFrame, rules: tuple[Rule, ...] = RULES, rows: int = SAMPLE_ROWS) -> tuple[Rule, ...]:
+    """``rules`` by rejected documents per second, measured on up to ``rows`` documents.
 
+    Taking the first documents found reads a few partitions, however many
+    the table has.  Texts above ``SAMPLE_CHARS`` are not sampled, which
+    bounds what the driver holds.
+    """
+    sample = documents.where(F.length("text") <= SAMPLE_CHARS).select("text").head(rows)
+    passing = [m for m in (measure(r.text) for r in sample) if not base_fails(m)]
 
-def cascade_order(documents: DataFrame, rules: tuple[Rule, ...] = RULES, rows: int = SAMPLE_ROWS) -> tuple[Rule, ...]:
-    """``rules`` by rejected documents per second, measured on up to ``rows`` documents."""
-    trials = documents.select("text").limit(rows).mapInPandas(
-        lambda batches: _trials(batches, rules), "rule string, rejected long, seconds double")
-    found = {r.rule: r.rejected / max(r.seconds, 1e-9)
-             for r in trials.groupBy("rule").agg(F.sum("rejected").alias("rejected"), F.sum("seconds").alias("seconds")).collect()}
-    return tuple(sorted(rules, key=lambda rule: -found.get(rule.name, 0)))
+    def rejected_per_second(rule: Rule) -> float:
+        began = time.perf_counter()
+        rejected = sum(not rule.accepts(m) for m in passing)
+        return rejected / max(time.perf_counter() - began, 1e-9)
+
+    return tuple(sorted(rules, key=rejected_per_second, reverse=True))
 
 
 def _judged(batches: Iterator[pd.DataFrame], rules: tuple[Rule, ...]) -> Iterator[pd.DataFrame]:
