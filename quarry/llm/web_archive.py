@@ -128,8 +128,9 @@ def write_archives(pages: DataFrame, folder: str, date: str = "1970-01-01T00:00:
     keyed = pages.select("page_id", "url", html.alias("html"), F.sha2(html.cast("binary"), 256).alias("digest"))
     first = (keyed.where(F.octet_length("html") >= REVISIT_BYTES).groupBy("digest")
              .agg(F.count("*").alias("n"), F.min("page_id").alias("first")).where("n > 1").drop("n").checkpoint())
-    sample = [r.part.encode()[:SAMPLE_BYTES] for r in pages.where("html <> ''").limit(SAMPLE_ROWS)
-              .select(F.substring("html", 1, SAMPLE_BYTES).alias("part")).toLocalIterator()]
+    # ``head`` reads a few partitions; a limit inside a plan would shuffle so many pages of each.
+    sample = [r.part.encode()[:SAMPLE_BYTES] for r in pages.where("html <> ''")
+              .select(F.substring("html", 1, SAMPLE_BYTES).alias("part")).head(SAMPLE_ROWS)]
     dictionary = make_dictionary(sample)
 
     def frames(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
