@@ -193,7 +193,8 @@ def changed_sales(target: DataFrame, batch: DataFrame) -> DataFrame:
     parcels = (batch.select("ParcelID")
                .unionByName(target.join(ids, "UniqueID", "left_semi").select("ParcelID"))
                .distinct().withColumnRenamed("ParcelID", "__parcel"))
-    before = target.join(parcels, F.col("ParcelID").eqNullSafe(F.col("__parcel")), "left_semi")
+    # Read several times below, so the touched parcels are picked out of the target once.
+    before = checkpointed(target.join(parcels, F.col("ParcelID").eqNullSafe(F.col("__parcel")), "left_semi"))
     raw = before.select(*raw_cols).join(ids, "UniqueID", "left_anti").unionByName(batch)
     return with_clean_columns(raw).select(*target.columns).subtract(before)
 
