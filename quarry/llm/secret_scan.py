@@ -38,7 +38,8 @@ CLASSES = (
 ALLOWED = (
     re.compile(r"[0-9a-fA-F]{8}(-[0-9a-fA-F]{4}){3}-[0-9a-fA-F]{12}"),  # UUIDs
     re.compile(r"(?i).*(example|placeholder|changeme|your[-_]|dummy|sample|x{6}|0{8}|1234567)"),
-    re.compile(r"([A-Za-z]*|[0-9]{1,8})([-_/=+]+([A-Za-z]*|[0-9]{1,8}))*"),  # paths, slugs, dates, snake_case names
+    # Paths, slugs, dates, snake_case names; a run of separators is never split, which would double the time with each one.
+    re.compile(r"([A-Za-z]*|[0-9]{1,8})([-_/=+]++([A-Za-z]*|[0-9]{1,8}))*"),
 )
 _PLOGP = [0.0] + [n * math.log2(n) for n in range(1, WINDOW + 1)]
 
