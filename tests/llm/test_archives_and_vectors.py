@@ -5,6 +5,7 @@ import math
 import uuid
 
 import numpy as np
+import pandas as pd
 import pytest
 import zstandard
 
@@ -83,3 +84,14 @@ def test_recall_over_many_lists(spark):
     got = nearest_vectors.nearest_vectors(table, table.where("vec_id % 100 = 0")).toPandas().groupby("query_id").vec_id.agg(set)
     hits = sum(len(found & set(np.argsort(((points - points[q]) ** 2).sum(1))[1:11].tolist())) for q, found in got.items())
     assert len(got) == 60 and hits >= 0.9 * 600
+
+
+def test_searches_read_every_list_within_the_ratio(spark, monkeypatch):
+    monkeypatch.setattr(nearest_vectors, "LIST_VECTORS", 20)
+    rng = np.random.default_rng(2)
+    points = rng.normal(size=(6000, 64)).astype("float32")
+    points /= np.linalg.norm(points, axis=1)[:, None]
+    table = spark.createDataFrame(pd.DataFrame({"vec_id": range(len(points)), "embedding": points.tolist()}), "vec_id long, embedding array<float>")
+    got = nearest_vectors.nearest_vectors(table, table.where("vec_id % 60 = 0")).toPandas().groupby("query_id").vec_id.agg(set)
+    hits = sum(len(found & set(np.argsort(((points - points[q]) ** 2).sum(1))[1:11].tolist())) for q, found in got.items())
+    assert len(got) == 100 and hits >= 0.9 * 1000
