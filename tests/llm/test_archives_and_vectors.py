@@ -95,3 +95,12 @@ def test_searches_read_every_list_within_the_ratio(spark, monkeypatch):
     got = nearest_vectors.nearest_vectors(table, table.where("vec_id % 60 = 0")).toPandas().groupby("query_id").vec_id.agg(set)
     hits = sum(len(found & set(np.argsort(((points - points[q]) ** 2).sum(1))[1:11].tolist())) for q, found in got.items())
     assert len(got) == 100 and hits >= 0.9 * 1000
+
+
+def test_each_length_is_searched_by_itself(spark):
+    rng = np.random.default_rng(3)
+    rows = [(i, rng.normal(size=3 + i % 2).astype("float32").tolist()) for i in range(1200)] + [(5000, [1.0] * 5)]
+    table = spark.createDataFrame(rows, "vec_id long, embedding array<float>")
+    got = nearest_vectors.nearest_vectors(table, table.where("vec_id in (0, 1, 5000)")).toPandas().sort_values(["query_id", "rank"])
+    expected = {q: full_search([r for r in rows if len(r[1]) == 3 + q], [q])[q] for q in (0, 1)}
+    assert got.groupby("query_id").vec_id.agg(list).to_dict() == expected
