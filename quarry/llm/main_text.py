@@ -25,7 +25,7 @@ from quarry.operators.html import Node, parse
 from quarry.sources.tables import scan_table
 
 # Never text of a page.
-UNSEEN = {"script", "style", "head", "template", "noscript", "iframe", "svg", "select", "textarea", "object", "canvas"}
+UNSEEN = {"script", "style", "head", "title", "template", "noscript", "iframe", "svg", "select", "textarea", "object", "canvas"}
 # Part of the block around them.
 INLINE = {"a", "abbr", "b", "bdi", "bdo", "big", "cite", "code", "data", "del", "dfn", "em", "font", "i", "img", "ins", "kbd",
           "label", "mark", "q", "s", "samp", "small", "span", "strike", "strong", "sub", "sup", "time", "tt", "u", "var", "wbr"}

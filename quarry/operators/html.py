@@ -26,6 +26,8 @@ CLOSES_P = {"address", "article", "aside", "blockquote", "details", "dialog", "d
 # Elements that bound the search for an element to close implicitly.
 SCOPE = {"html", "table", "td", "th", "caption", "marquee", "object", "applet", "template", "button"}
 LIST_SCOPE = SCOPE | {"ul", "ol"}
+# Elements that can stand in a head; any other one, and text, ends a head left open.
+IN_HEAD = {"head", "base", "basefont", "bgsound", "link", "meta", "title", "noframes", "noscript", "script", "style", "template"}
 HEADINGS = {"h1", "h2", "h3", "h4", "h5", "h6"}
 
 
@@ -105,6 +107,10 @@ class _Builder(HTMLParser):
                 return
 
     def handle_starttag(self, tag, attrs):
+        if tag == "body":
+            self._close_to("head", {"template"})
+        elif tag not in IN_HEAD and self.stack[-1].tag == "head":
+            self.stack.pop()
         if tag in CLOSES_P:
             self._close_to("p", SCOPE)
         if tag == "li":
@@ -141,6 +147,8 @@ class _Builder(HTMLParser):
                 return
 
     def handle_data(self, data):
+        if self.stack[-1].tag == "head" and data.strip():
+            self.stack.pop()
         self.stack[-1].children.append(data)
 
 
