@@ -2,7 +2,7 @@
 
 A text is brought to one form whatever its layout: lower case, words alone,
 copyright lines dropped, spellings that licence guidelines treat as equal
-made one.  Its digest is then joined with those of known licence texts and
+made one.  Its digest is then looked up among those of known licence texts and
 notices.  Any run of whole lines in a document is a text of its own, so
 notices inside prose and licences below other text are found too.
 """
@@ -12,6 +12,7 @@ from __future__ import annotations
 import hashlib
 import re
 from collections.abc import Iterator
+from itertools import accumulate
 
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
@@ -51,18 +52,23 @@ def digest(words: list[str]) -> str:
 Texts = dict[str, list[str]]
 
 
-def passages(text: str, sizes: set[int]) -> Iterator[tuple[str, list[str]]]:
-    """Runs of whole lines with as many words as a known text, and whether they are the whole document."""
-    lines, most = [words for words in map(canonical, text.split("\n")) if words], max(sizes)
-    for first in range(len(lines)):
-        total = 0
-        for last in range(first, len(lines)):
-            total += len(lines[last])
-            if total > most:
+def known_texts(text: str, known: dict[str, tuple[str, str]], sizes: dict[str, list[int]]) -> Iterator[tuple[str, str, str]]:
+    """Name, form and scope of the longest known text at each line that none found before covers.
+
+    ``known`` has name and form by digest, ``sizes`` the numbers of words by
+    first word, largest first.
+    """
+    lines = [words for words in map(canonical, text.split("\n")) if words]
+    words, starts = [w for line in lines for w in line], [0, *accumulate(map(len, lines))]
+    line_at, first = {start: line for line, start in enumerate(starts)}, 0
+    while first < len(lines):
+        start, after = starts[first], first + 1
+        for size in sizes.get(words[start], ()):
+            if start + size in line_at and (found := known.get(digest(words[start:start + size]))):
+                after = line_at[start + size]
+                yield *found, "document" if first == 0 and after == len(lines) else "passage"
                 break
-            if total in sizes:
-                whole = first == 0 and last == len(lines) - 1
-                yield "document" if whole else "passage", [w for line in lines[first:last + 1] for w in line]
+        first = after
 
 
 def scan_licences(documents: DataFrame, licences: Texts = LICENCES, notices: Texts = NOTICES) -> DataFrame:
@@ -74,24 +80,22 @@ def scan_licences(documents: DataFrame, licences: Texts = LICENCES, notices: Tex
     empty texts give no row.  Repeated rows add up; other columns are
     ignored.  ``licences`` and ``notices`` hold the known texts by name.
     """
-    texts = [(canonical(text), name, form) for form, named in (("licence", licences), ("notice", notices))
-             for name, variants in named.items() for text in variants]
-    known = documents.sparkSession.createDataFrame(
-        list({digest(words): (digest(words), name, form) for words, name, form in texts}.values()),
-        "digest string, licence string, form string")
-    sizes = {len(words) for words, _, _ in texts}  # a text of another length can't be a known one
-
-    def parts(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    known, sizes = {}, {}
+    for form, named in (("licence", licences), ("notice", notices)):
+        for name, variants in named.items():
+            for words in filter(None, map(canonical, variants)):
+                known[digest(words)] = name, form
+                sizes.setdefault(words[0], set()).add(len(words))
+    sizes = {word: sorted(counts, reverse=True) for word, counts in sizes.items()}
+
+    def find(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            rows = []
-            for doc_id, text in zip(batch["doc_id"], batch["text"]):
-                if isinstance(text, str):
-                    rows += [(doc_id, scope, digest(words)) for scope, words in passages(text, sizes)]
-            yield pd.DataFrame(rows, columns=["doc_id", "scope", "digest"])
-
-    return (documents.select("doc_id", "text").mapInPandas(parts, "doc_id long, scope string, digest string")
-            .join(known, "digest").groupBy("doc_id", "licence", "form")
-            .agg(F.min("scope").alias("scope"), F.count("*").alias("n_found")))
+            rows = [(doc_id, *found) for doc_id, text in zip(batch["doc_id"], batch["text"]) if isinstance(text, str)
+                    for found in known_texts(text, known, sizes)]
+            yield pd.DataFrame(rows, columns=["doc_id", "licence", "form", "scope"])
+
+    return (documents.select("doc_id", "text").mapInPandas(find, "doc_id long, licence string, form string, scope string")
+            .groupBy("doc_id", "licence", "form").agg(F.min("scope").alias("scope"), F.count("*").alias("n_found")))
 
 
 def document_licences(spark: SparkSession, sf_dir: str) -> DataFrame:

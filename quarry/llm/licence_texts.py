@@ -1,10 +1,13 @@
 """Licence texts and notices that documents are compared with.
 
-Full texts of short public licences, without their copyright lines, and the
-one-line notices that grant or reserve rights, by SPDX identifier where the
-licence has one.
+Full texts of public licences, and the notices and file headers that grant or
+reserve rights, by SPDX identifier where the licence has one.  Long licences
+are stored in the folder ``licences``.
 """
 
+import re
+from importlib.resources import files
+
 MIT = """Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated
 documentation files (the "Software"), to deal in the Software without restriction, including without limitation the
 rights to use, copy, modify, merge, publish, distribute, sublicense, and/or sell copies of the Software, and to permit
@@ -49,7 +52,30 @@ promote products derived from this software without specific prior written permi
 
 THIS SOFTWARE IS PROVIDED"""
 
+STORED = ("Apache-2.0", "GPL-2.0", "GPL-3.0", "LGPL-2.0", "LGPL-2.1", "LGPL-3.0", "MPL-2.0", "CC0-1.0")
+
+
+def stored_text(name: str) -> str:
+    return (files("quarry.llm") / "licences" / f"{name}.txt").read_text("utf-8")
+
+
+def _variants(text: str) -> list[str]:
+    """A licence with and without the advice after its terms, with each postal address its publisher has had, or none."""
+    terms = re.split(r"(?<=END OF TERMS AND CONDITIONS)", text)[0]
+    parts = {text, terms, terms.removesuffix("END OF TERMS AND CONDITIONS")}
+    places = ("51 Franklin Street, Fifth Floor, Boston, MA 02110-1301 USA", "59 Temple Place, Suite 330, Boston, MA 02111-1307 USA", "")
+    return sorted(parts | {re.sub(r"51 Franklin St.*", place, part) for part in parts for place in places})
+
+
+def _headers(name: str, start: str, *ends: str) -> list[str]:
+    """The header that a licence proposes for files, up to each of ``ends``."""
+    header = stored_text(name)
+    header = header[header.rindex(start):]
+    return [header[:header.index(end) + len(end)] for end in ends]
+
+
 LICENCES = {
+    **{name: _variants(stored_text(name)) for name in STORED},
     "MIT": [MIT, "MIT License\n" + MIT, "The MIT License (MIT)\n" + MIT],
     "ISC": [ISC, "ISC License\n" + ISC],
     "BSD-2-Clause": [BSD_2, "BSD 2-Clause License\n" + BSD_2],
@@ -72,3 +98,14 @@ NOTICES = {
     "CC0-1.0": ["Released under CC0 1.0.", "This work is dedicated to the public domain under CC0 1.0."],
     "All rights reserved": ["All rights reserved."],
 }
+
+GNU_ENDS = ("any later version.", "for more details.")
+for _name, _header in {
+    "Apache-2.0": _headers("Apache-2.0", "Licensed under the Apache License", "with the License.", "limitations under the License."),
+    "GPL-2.0": _headers("GPL-2.0", "This program is free software", *GNU_ENDS),
+    "GPL-3.0": _headers("GPL-3.0", "This program is free software", *GNU_ENDS),
+    "LGPL-2.0": _headers("LGPL-2.0", "This library is free software", *GNU_ENDS),
+    "LGPL-2.1": _headers("LGPL-2.1", "This library is free software", *GNU_ENDS),
+    "MPL-2.0": _headers("MPL-2.0", "This Source Code Form is subject to", "MPL/2.0/."),
+}.items():
+    NOTICES[_name] = NOTICES.get(_name, []) + _header
