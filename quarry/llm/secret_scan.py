@@ -31,15 +31,19 @@ WINDOW = 20
 CLASSES = (
     (re.compile(r"[0-9]+"), math.inf),
     (re.compile(r"[0-9A-Fa-f]+"), 2.9),
-    (re.compile(r"[A-Za-z]+"), math.inf),
+    (re.compile(r"[a-z]+|[A-Z]+"), math.inf),
+    (re.compile(r"[A-Za-z]+"), 3.5),
     (re.compile(r"[A-Za-z0-9]+"), 3.6),
-    (re.compile(r"[A-Za-z0-9+/_=-]+"), 3.9),
+    (re.compile(r"[A-Za-z0-9+/_=-]+"), 3.5),
 )
+# A word or a name of several, perhaps with a number, or a number; taken whole or not at all, so no text is tried twice.
+PART = (r"(?>(?:(?:[a-z]*(?:[A-Z][a-z]{2,}|By|To|Of|In|Is|On|At|Or|As|If|Id|No)*[A-Z]{0,4}|[A-Z]+)[0-9]{0,4}|[A-Za-z]{1,6}|[0-9]{1,8})"
+        r"(?![A-Za-z0-9]))")
 ALLOWED = (
     re.compile(r"[0-9a-fA-F]{8}(-[0-9a-fA-F]{4}){3}-[0-9a-fA-F]{12}"),  # UUIDs
     re.compile(r"(?i).*(example|placeholder|changeme|your[-_]|dummy|sample|x{6}|0{8}|1234567)"),
     # Paths, slugs, dates, snake_case names; a run of separators is never split, which would double the time with each one.
-    re.compile(r"([A-Za-z]*|[0-9]{1,8})([-_/=+]++([A-Za-z]*|[0-9]{1,8}))*"),
+    re.compile(rf"{PART}([-_/=+]++{PART})*+"),
 )
 _PLOGP = [0.0] + [n * math.log2(n) for n in range(1, WINDOW + 1)]
 
