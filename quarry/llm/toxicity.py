@@ -15,7 +15,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quarry.sources.tables import scan_table
@@ -172,6 +172,13 @@ def held_out(doc_id: Column) -> Column:
     return F.coalesce(F.crc32(doc_id.cast("string").cast("binary")) % 4 == 2, F.lit(False))
 
 
+def first_of_each_class(labelled: DataFrame, rows: int) -> DataFrame:
+    """Up to ``rows`` rows of each class by hash; every task keeps only its own first ones."""
+    toxic, other = (labelled.where(is_class).select("doc_id", "toxic").orderBy(F.xxhash64("doc_id"), "doc_id").limit(rows)
+                    for is_class in ("toxic = 1", "toxic <> 1"))
+    return toxic.unionAll(other)
+
+
 def fit_toxicity(documents: DataFrame, labels: DataFrame, rows: int = TRAIN_ROWS) -> SubwordModel:
     """A model from up to ``rows`` labelled documents of each class, chosen by hash.
 
@@ -180,10 +187,8 @@ def fit_toxicity(documents: DataFrame, labels: DataFrame, rows: int = TRAIN_ROWS
     """
     known = (labels.where(F.col("toxic").isNotNull() & F.col("doc_id").isNotNull() & ~held_out(F.col("doc_id")))
              .groupBy("doc_id").agg(F.max("toxic").alias("toxic")))
-    texts = documents.where(F.length("text") <= TRAIN_CHARS).select("doc_id", F.length("text").alias("n"))
-    place = F.row_number().over(Window.partitionBy("toxic").orderBy(F.xxhash64("doc_id"), "doc_id"))
-    chosen = (known.join(texts, "doc_id").withColumn("place", place).where(F.col("place") <= rows)
-              .select("doc_id", "toxic").distinct())
+    texts = documents.where(F.length("text") <= TRAIN_CHARS).select("doc_id")
+    chosen = first_of_each_class(known.join(texts, "doc_id"), rows).distinct()
     sample = (documents.where(F.length("text") <= TRAIN_CHARS).select("doc_id", "text")
               .join(F.broadcast(chosen), "doc_id").dropDuplicates(["doc_id"]).orderBy(F.xxhash64("doc_id")).toPandas())
     return train(sample["text"].tolist(), sample["toxic"].to_numpy() == 1)
