@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 # Largest lookup table (in rows) that a join ships whole to every task.
@@ -82,3 +82,19 @@ def null_safe_condition(left: DataFrame, right: DataFrame, pairs: list[tuple[str
         c = left[a].eqNullSafe(right[b])
         cond = c if cond is None else cond & c
     return cond
+
+
+def as_of_join(left: DataFrame, right: DataFrame, key: str, on: str, name: str) -> DataFrame:
+    """Each row of ``left`` with the latest row of ``right`` of the same ``key`` at or before its ``on``.
+
+    That row becomes the struct column ``name`` (NULL if there is none).
+    Both sides are laid in one order and the last row seen is carried
+    forward, so no row is ever paired with more than one other.  ``right``
+    has one row for each ``key`` and ``on``; a NULL key matches a NULL key.
+    All rows of a key pass through one task: summarise hot keys first.
+    """
+    rows = (left.select(key, on, F.struct(*left.columns).alias("__left"))
+            .unionByName(right.select(key, on, F.struct(*right.columns).alias(name)), allowMissingColumns=True))
+    until_now = Window.partitionBy(key).orderBy(on).rangeBetween(Window.unboundedPreceding, Window.currentRow)
+    return (rows.withColumn(name, F.last(name, ignorenulls=True).over(until_now))
+            .where(F.col("__left").isNotNull()).select("__left.*", name))

@@ -76,14 +76,16 @@ def mark_duplicates(df: DataFrame, keys: list[str], order_by: list[str], name: s
     return number_within_groups(df, keys, order_by, name=name, start=1)
 
 
-def zip_by_position(frames: list[DataFrame], order_by: list[list[str]]) -> DataFrame:
+def zip_by_position(frames: list[DataFrame], order_by: list[list[str]], keys: tuple[str, ...] = (),
+                    name: str = "position") -> DataFrame:
     """Put frames side by side by row position, padding shorter ones with NULL.
 
-    Each frame is numbered in its own ``order_by`` order, then all are joined
-    on that number with full outer joins, so no frame's rows are lost.
+    Each frame is numbered from 0 in its own ``order_by`` order, within each
+    group of equal ``keys``.  All are then joined on keys and number with
+    full outer joins, so no frame's rows are lost.
     """
     out = None
-    for i, (df, order) in enumerate(zip(frames, order_by)):
-        numbered = with_row_index(df, order, name="__row")
-        out = numbered if out is None else out.join(numbered, "__row", "full")
-    return out.orderBy("__row").drop("__row")
+    for df, order in zip(frames, order_by):
+        numbered = number_within_groups(df, list(keys), order, name=name, start=0)
+        out = numbered if out is None else out.join(numbered, [*keys, name], "full")
+    return out

@@ -131,6 +131,19 @@ def extract_fields(pages: DataFrame, coordinates: bool = True, fields: bool = Tr
     return pages.mapInPandas(_records(coordinates, fields), ", ".join(cols))
 
 
+def _maps(batches):
+    for pdf in batches:
+        found = [[ns and ns.markup() for ns in (H.find(m, "noscript") for m in H.find_all(H.parse(html), **MAP_ELEMENT))]
+                 for html in pdf["html"]]
+        yield pdf.drop(columns=["html"]).assign(markups=found)
+
+
+def extract_maps(pages: DataFrame) -> DataFrame:
+    """Every map of each page in document order: ``page_id``, ``run_date``, ``nth`` and its markup (NULL if it has none)."""
+    maps = pages.select("page_id", "run_date", "html").mapInPandas(_maps, "page_id bigint, run_date date, markups array<string>")
+    return maps.select("page_id", "run_date", F.posexplode("markups").alias("nth", "map_markup"))
+
+
 def _cards():
     def run(batches):
         for pdf in batches:

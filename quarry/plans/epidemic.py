@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from quarry.functions import as_date, ends_with_ci, is_malformed_integer, parse_integer, parse_number, percent, sql_in
 from quarry.functions.numbers import parse_whole_number
+from quarry.operators.joins import as_of_join
 from quarry.operators.relational import group_peak_rate
 from quarry.session import table_path
 from quarry.sources.catalog import create_table, insert_select
@@ -340,6 +341,30 @@ def epidemic_seven_day_trend(spark: SparkSession, base: str) -> DataFrame:
     return seven_day_trend(_deaths(spark, base))
 
 
+def deaths_at_vaccination_level(deaths: DataFrame, vaccinations: DataFrame) -> DataFrame:
+    """Daily deaths of each country beside its latest report of fully vaccinated people.
+
+    Reports come irregularly, so a day takes the latest one up to then,
+    however old.  Both tables shrink to one row per location and day first.
+    """
+    name, day = F.rtrim("location").alias("location"), as_date("date").alias("date")
+    countries = (deaths.where(F.col("continent").isNotNull()).groupBy(name, day)
+                 .agg(F.max(parse_integer("new_deaths")).alias("new_deaths"), F.max("population").alias("population"))
+                 .withColumn("population", F.max("population").over(Window.partitionBy("location"))))
+    reports = (vaccinations.groupBy(name, day).agg(F.max(parse_integer("people_fully_vaccinated")).alias("people"))
+               .where(F.col("people").isNotNull()))
+    return as_of_join(countries, reports, "location", "date", "report").select(
+        "location", "date", "new_deaths", F.col("report.date").alias("report_date"),
+        F.col("report.people").alias("people_fully_vaccinated"),
+        F.datediff("date", "report.date").alias("report_age_days"),
+        percent("report.people", "population").alias("percent_fully_vaccinated"))
+
+
+def deaths_and_vaccination_level(spark: SparkSession, base: str) -> DataFrame:
+    """Each country's daily deaths beside the share of people fully vaccinated by then."""
+    return deaths_at_vaccination_level(_deaths(spark, base), _vaccinations(spark, base))
+
+
 def continent_gaps(deaths: DataFrame) -> DataFrame:
     """Monthly sums of each continent's countries beside those of its own pre-aggregated rows."""
     continents = deaths.where(F.col("continent").isNotNull()).select("continent").distinct()

@@ -169,3 +169,19 @@ SELECT continent, month, c.cases AS country_cases, a.cases AS aggregate_cases, c
        c.deaths AS country_deaths, a.deaths AS aggregate_deaths, c.deaths - a.deaths AS deaths_gap
 FROM c FULL JOIN a USING (continent, month)
 """
+
+DEATHS_AND_VACCINATION_LEVEL_SQL = r"""
+WITH days AS (
+  SELECT rtrim(location, ' ') AS location, CAST(date AS DATE) AS date, max(population) AS population,
+         max(CASE WHEN trim(new_deaths) = '' THEN 0 ELSE try_cast(nullif(regexp_extract(trim(new_deaths), '^[+-]?[0-9]+$'), '') AS BIGINT) END) AS new_deaths
+  FROM covid_deaths WHERE continent IS NOT NULL GROUP BY 1, 2),
+reports AS (
+  SELECT rtrim(location, ' ') AS location, CAST(date AS DATE) AS date,
+         max(CASE WHEN trim(people_fully_vaccinated) = '' THEN 0
+             ELSE try_cast(nullif(regexp_extract(trim(people_fully_vaccinated), '^[+-]?[0-9]+$'), '') AS BIGINT) END) AS people
+  FROM covid_vaccinations GROUP BY 1, 2)
+SELECT d.location, d.date, d.new_deaths, r.date AS report_date, r.people AS people_fully_vaccinated,
+       CAST(d.date - r.date AS INTEGER) AS report_age_days,
+       CAST(r.people AS DOUBLE) / nullif((SELECT max(population) FROM days p WHERE p.location = d.location), 0) * 100 AS percent_fully_vaccinated
+FROM days d ASOF LEFT JOIN (SELECT * FROM reports WHERE people IS NOT NULL) r ON d.location = r.location AND d.date >= r.date
+"""

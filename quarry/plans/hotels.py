@@ -7,7 +7,7 @@ column (NULL equal to NULL), before anything is summed.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from quarry.functions import as_date, sql_equals, sql_in, stay_revenue
@@ -116,6 +116,13 @@ MONTHS = ("January", "February", "March", "April", "May", "June", "July", "Augus
           "November", "December")
 
 
+def arrival_date() -> Column:
+    """Arrival date of a booking from its year, English month name and day; NULL if there is no such date."""
+    month = F.array_position(F.array(*map(F.lit, MONTHS)), F.col("arrival_date_month")).cast("int")
+    zero = F.lit(0)
+    return F.try_make_timestamp_ntz("arrival_date_year", month, "arrival_date_day_of_month", zero, zero, zero).cast("date")
+
+
 def nightly_occupancy(bookings: DataFrame) -> DataFrame:
     """Rooms, arrivals, guests and revenue per hotel and night of the bookings that were kept.
 
@@ -124,12 +131,10 @@ def nightly_occupancy(bookings: DataFrame) -> DataFrame:
     number of bookings.  A stay of no nights or with an impossible date
     occupies nothing.
     """
-    month = F.array_position(F.array(*map(F.lit, MONTHS)), F.col("arrival_date_month")).cast("int")
     zero = F.lit(0)
-    arrival = F.try_make_timestamp_ntz("arrival_date_year", month, "arrival_date_day_of_month", zero, zero, zero).cast("date")
     guests = sum((F.coalesce(c, zero) for c in ("children", "babies")), F.coalesce("adults", zero))
     stays = (bookings.where("is_canceled = 0")
-             .select("hotel", arrival.alias("arrival"), "adr", guests.alias("guests"),
+             .select("hotel", arrival_date().alias("arrival"), "adr", guests.alias("guests"),
                      (F.col("stays_in_weekend_nights") + F.col("stays_in_week_nights")).alias("nights"))
              .where("nights > 0 and arrival is not null").groupBy("hotel", "arrival", "nights")
              .agg(F.count(F.lit(1)).alias("rooms"), F.sum("guests").alias("guests"), F.sum("adr").alias("revenue")))
@@ -142,3 +147,31 @@ def nightly_occupancy(bookings: DataFrame) -> DataFrame:
 def hotel_nightly_occupancy(spark: SparkSession, base: str) -> DataFrame:
     """Occupied rooms, arrivals, guests and room revenue per hotel and calendar night."""
     return nightly_occupancy(hotel_bookings_union(spark, base))
+
+
+def booking_pace(bookings: DataFrame) -> DataFrame:
+    """Bookings made, cancelled and on hand per hotel, arrival month and day.
+
+    Each booking becomes one or two events.  They are summed per day before
+    the running totals, which therefore see one row a day.
+    """
+    dated = (bookings.withColumn("arrival", arrival_date()).where(F.col("arrival").isNotNull())
+             .withColumn("made_on", F.date_sub("arrival", F.col("lead_time"))))
+    nights = F.col("stays_in_weekend_nights") + F.col("stays_in_week_nights")
+    event = lambda day, made, cancelled: F.struct(
+        day.alias("day"), F.lit(made).alias("made"), F.lit(cancelled).alias("cancelled"), (nights * (made - cancelled)).alias("nights"))
+    made = event(F.col("made_on"), 1, 0)
+    cancelled = event(F.greatest("made_on", as_date("reservation_status_date")), 0, 1)
+    events = F.explode(F.when(F.col("is_canceled") == 1, F.array(made, cancelled)).otherwise(F.array(made)))
+    days = (dated.select("hotel", F.trunc("arrival", "month").alias("arrival_month"), events.alias("e"))
+            .groupBy("hotel", "arrival_month", "e.day")
+            .agg(*[F.sum(f"e.{c}").alias(c) for c in ("made", "cancelled", "nights")]))
+    so_far = Window.partitionBy("hotel", "arrival_month").orderBy("day")
+    return days.select("hotel", "arrival_month", "day", "made", "cancelled",
+                       F.sum(F.col("made") - F.col("cancelled")).over(so_far).alias("on_hand"),
+                       F.sum("nights").over(so_far).alias("nights_on_hand"))
+
+
+def hotel_booking_pace(spark: SparkSession, base: str) -> DataFrame:
+    """How bookings for each arrival month build up day by day."""
+    return booking_pace(hotel_bookings_union(spark, base))

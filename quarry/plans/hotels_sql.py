@@ -50,3 +50,15 @@ SELECT hotel, CAST(arrival + CAST(nth AS INTEGER) AS DATE) AS night, count(*) AS
        sum(coalesce(adults, 0) + coalesce(children, 0) + coalesce(babies, 0)) AS guests, sum(adr) AS room_revenue
 FROM n GROUP BY 1, 2
 """
+
+HOTEL_BOOKING_PACE_SQL = f"""
+WITH b AS (SELECT *, CAST(try_strptime(concat_ws(' ', arrival_date_year, arrival_date_month, arrival_date_day_of_month), '%Y %B %d') AS DATE) AS arrival,
+                  stays_in_weekend_nights + stays_in_week_nights AS nights FROM {_U}),
+     m AS (SELECT *, CAST(arrival - lead_time AS DATE) AS made_on FROM b WHERE arrival IS NOT NULL),
+     e AS (SELECT hotel, arrival, made_on AS day, 1 AS made, 0 AS cancelled, nights FROM m
+           UNION ALL SELECT hotel, arrival, greatest(made_on, CAST(reservation_status_date AS DATE)), 0, 1, -nights FROM m WHERE is_canceled = 1),
+     d AS (SELECT hotel, CAST(date_trunc('month', arrival) AS DATE) AS arrival_month, day,
+                  sum(made) AS made, sum(cancelled) AS cancelled, sum(nights) AS nights FROM e GROUP BY ALL)
+SELECT hotel, arrival_month, day, made, cancelled, sum(made - cancelled) OVER w AS on_hand, sum(nights) OVER w AS nights_on_hand
+FROM d WINDOW w AS (PARTITION BY hotel, arrival_month ORDER BY day)
+"""

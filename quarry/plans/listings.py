@@ -26,9 +26,9 @@ from quarry.functions import (
 )
 from quarry.operators.joins import broadcast_if_small
 from quarry.operators.links import suppress_link_variants as fold_links_by_group
-from quarry.operators.numbering import with_row_index
+from quarry.operators.numbering import with_row_index, zip_by_position
 from quarry.operators.pages import (
-    PROJECT_ITEM, chunk_to_records, extract_fields, extract_links, extract_repeated,
+    PROJECT_ITEM, chunk_to_records, extract_fields, extract_links, extract_maps, extract_repeated,
     extract_spec_items, listing_pages, search_pages, site_of,
 )
 from quarry.operators.relational import distinct_in_order
@@ -449,3 +449,41 @@ def listing_price_median_by_city(spark: SparkSession, base: str) -> DataFrame:
     reached = 2 * F.sum("n").over(group.orderBy("price")) >= F.sum("n").over(group)
     return (counts.withColumn("reached", reached).groupBy("run_date", "city")
             .agg(F.sum("n").alias("priced_listings"), F.min(F.when(F.col("reached"), F.col("price"))).alias("median_price")))
+
+
+def price_intervals(records: DataFrame) -> DataFrame:
+    """Longest runs of days on which a url was offered at the same price text.
+
+    Within a url and price, the day number less the row number stays the
+    same as long as no day is missing.
+    """
+    daily = records.groupBy("url", "run_date").agg(F.min_by("price", "page_id").alias("price"))
+    row = F.row_number().over(Window.partitionBy("url", "price").orderBy("run_date"))
+    return (daily.withColumn("run", F.unix_date("run_date") - row).groupBy("url", "price", "run")
+            .agg(F.min("run_date").alias("first_day"), F.max("run_date").alias("last_day"), F.count("*").cast("int").alias("days"))
+            .select("url", "first_day", "last_day", "days", "price"))
+
+
+def listing_price_history(spark: SparkSession, base: str) -> DataFrame:
+    """From which day to which day every listing was offered at which price."""
+    return price_intervals(listing_records(spark, base))
+
+
+def pages_beside_maps(pages: DataFrame) -> DataFrame:
+    """The listing pages of each run date and the maps found on them, side by side by position.
+
+    An extraction that joins its lists by position gives a page the map
+    beside it here: that of another page, as soon as a page has no map or
+    more than one.
+    """
+    opened = listing_pages(pages)
+    maps = extract_maps(opened).select("run_date", F.col("page_id").alias("map_page_id"), "nth",
+                                       extract_coordinates(F.coalesce("map_markup", F.lit(""))).alias("coordinates"))
+    sides = zip_by_position([opened.select("run_date", "page_id"), maps], [["page_id"], ["map_page_id", "nth"]], ("run_date",))
+    return sides.select("run_date", "position", "page_id", "map_page_id", "coordinates",
+                        (~F.col("page_id").eqNullSafe(F.col("map_page_id"))).alias("misplaced"))
+
+
+def misplaced_coordinates(spark: SparkSession, base: str) -> DataFrame:
+    """Which listings receive another listing's coordinates when lists are joined by position."""
+    return pages_beside_maps(_pages(spark, base))

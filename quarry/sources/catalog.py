@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -33,6 +33,16 @@ def create_table(spark: SparkSession, name: str, schema: T.StructType | str, loc
     return spark.table(name)
 
 
+def _limited(field: T.StructField) -> Column:
+    """A column of a temporary table, refusing text beyond its declared length (spaces at the end are cut)."""
+    column, length = F.col(field.name), field.metadata.get("length")
+    if length:
+        kept = F.when(F.length(column) <= length, column).otherwise(F.rpad(F.rtrim(column), length, " "))
+        column = F.when(column.isNull() | (F.length(F.rtrim(column)) <= length), kept).otherwise(
+            F.raise_error(F.lit(f"text in {field.name} exceeds varchar({length})")))
+    return column.alias(field.name, metadata=field.metadata)
+
+
 def cast_to(df: DataFrame, schema: T.StructType) -> DataFrame:
     """Cast ``df``'s columns by position to ``schema`` (names and types)."""
     return df.select(*[F.col(c).cast(f.dataType).alias(f.name) for c, f in zip(df.columns, schema.fields)])
@@ -47,7 +57,9 @@ def insert_select(spark: SparkSession, name: str, df: DataFrame, overwrite: bool
     target = spark.table(name)
     rows = cast_to(df, target.schema)
     if _is_temp(spark, name):
-        combined = rows if overwrite else target.unionByName(rows)
+        fitting = rows.select(*map(_limited, target.schema.fields))
+        combined = fitting if overwrite else target.unionByName(fitting)
+        combined = combined.select(*[F.col(f.name).alias(f.name, metadata=f.metadata) for f in target.schema.fields])
         combined.createOrReplaceTempView(name)
     else:
         rows.write.insertInto(name, overwrite=overwrite)
@@ -59,8 +71,14 @@ def _is_temp(spark: SparkSession, name: str) -> bool:
 
 
 def create_temp_table(spark: SparkSession, name: str, schema: T.StructType) -> DataFrame:
-    """An empty typed session table (a temporary view) that inserts rebind."""
-    spark.createDataFrame([], schema).createOrReplaceTempView(name)
+    """An empty typed session table (a temporary view) that inserts rebind.
+
+    Declared lengths of ``VarcharType`` fields are enforced on insert, as in
+    other tables.
+    """
+    fields = [T.StructField(f.name, T.StringType(), metadata={"length": f.dataType.length}) if isinstance(f.dataType, T.VarcharType) else f
+              for f in schema.fields]
+    spark.createDataFrame([], T.StructType(fields)).createOrReplaceTempView(name)
     return spark.table(name)
 
 

@@ -45,20 +45,29 @@ def write_csv(df: DataFrame, path: str) -> None:
 
 def write_snapshot(df: DataFrame, path: str, partition_cols=("run_date",)) -> None:
     """Write ``df`` partitioned by ``partition_cols``; a rerun replaces only the
-    partitions it writes, leaving other dates untouched."""
-    (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+    partitions it writes, leaving other dates untouched.
+
+    Rows are gathered by partition first and shared out by size, so the
+    number of files follows the amount of data, not that of tasks.
+    """
+    (df.hint("rebalance", *partition_cols).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy(*partition_cols).parquet(path))
 
 
 def write_csv_snapshot(df: DataFrame, path: str, partition_cols=("run_date",)) -> None:
     """Like ``write_snapshot``, as CSV with a header; every cell is quoted, so its text survives as it is."""
-    (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(*partition_cols)
-     .options(**_CSV_OPTIONS, quoteAll=True).csv(path))
+    (df.hint("rebalance", *partition_cols).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+     .partitionBy(*partition_cols).options(**_CSV_OPTIONS, quoteAll=True).csv(path))
 
 
-def read_snapshot(spark: SparkSession, path: str, run_date: str, shards=(1, 2)) -> DataFrame:
-    """Every shard of one run date; a missing shard is an error."""
-    df = spark.read.parquet(path).where(F.col("run_date") == F.lit(run_date).cast("date"))
+def read_snapshot(spark: SparkSession, path: str, run_date: str, shards=(1, 2), stamped: bool = False) -> DataFrame:
+    """Every shard of one run date; a missing shard is an error.
+
+    With ``stamped``, the snapshot is laid out by the date's stamp in file
+    names (``file_stamp``, such as 03.10.2023), and ``run_date`` is one.
+    """
+    rows = spark.read.parquet(path)
+    df = rows.where(F.col("file_stamp") == run_date if stamped else F.col("run_date") == F.lit(run_date).cast("date"))
     present = {r[0] for r in df.select("shard").distinct().collect()}
     missing = sorted(set(shards) - present)
     if missing:

@@ -11,7 +11,7 @@ what it wrote before.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quarry.plans.listings import TEXT_FIELDS, clean_rows
@@ -23,14 +23,18 @@ from quarry.streaming.common import run_available
 ON_TIME_DAYS = 2
 
 
+def deadline(days: int = ON_TIME_DAYS) -> Column:
+    """The moment from which a shard of a run date is late."""
+    return F.date_add(F.col("run_date"), days).cast("timestamp_ntz")
+
+
 def on_time(rows: DataFrame, days: int = ON_TIME_DAYS) -> DataFrame:
     """Rows whose shard landed before ``run_date + days``.
 
     A shard file lands at one time, so testing each row's ``landed_at``
     keeps or drops whole shards.
     """
-    deadline = F.date_add(F.col("run_date"), days).cast("timestamp_ntz")
-    return rows.where(F.col("landed_at") < deadline)
+    return rows.where(F.col("landed_at") < deadline(days))
 
 
 def clean_into(landed: str, out: str):

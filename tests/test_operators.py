@@ -156,7 +156,7 @@ def test_zip_by_position_pads(spark):
     a = spark.createDataFrame([(1,), (2,), (3,)], "x int")
     b = spark.createDataFrame([("p",), ("q",)], "y string")
     rows = [tuple(r) for r in numbering.zip_by_position([a, b], [["x"], ["y"]]).collect()]
-    assert rows == [(1, "p"), (2, "q"), (3, None)]
+    assert sorted(rows) == [(0, 1, "p"), (1, 2, "q"), (2, 3, None)]
 
 
 def test_page_urls_and_resolution(spark):
@@ -189,6 +189,15 @@ def test_catalog_tables_round_trip(spark, tmp_path):
                                                       (3, "Analyst", 50000)]
 
 
+def test_temporary_tables_refuse_long_text(spark):
+    from pyspark.sql import types as T
+    from quarry.sources.catalog import create_temp_table, insert_values
+    create_temp_table(spark, "short_t", T.StructType([T.StructField("title", T.VarcharType(5))]))
+    assert [r.title for r in insert_values(spark, "short_t", [("12345",), (None,), ("123    ",)]).collect()] == ["12345", None, "123  "]
+    with pytest.raises(Exception, match="exceeds varchar"):
+        insert_values(spark, "short_t", [("123456",)]).collect()
+
+
 def test_unstack_and_strong_pairs(spark):
     from quarry.operators.stats import strong_pairs, unstack_matrix
     wide = spark.createDataFrame([("a", 1.0, 0.6), ("b", 0.6, 1.0)], "col_a string, a double, b double")
