@@ -19,6 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quarry.llm.licence_texts import LICENCES, NOTICES
+from quarry.llm.words import map_rows
 from quarry.sources.tables import scan_table
 
 # A line that names the holder of rights; "all rights reserved" alone is a notice, not such a line.
@@ -94,7 +95,7 @@ def scan_licences(documents: DataFrame, licences: Texts = LICENCES, notices: Tex
                     for found in known_texts(text, known, sizes)]
             yield pd.DataFrame(rows, columns=["doc_id", "licence", "form", "scope"])
 
-    return (documents.select("doc_id", "text").mapInPandas(find, "doc_id long, licence string, form string, scope string")
+    return (map_rows(documents.select("doc_id", "text"), find, "doc_id long, licence string, form string, scope string")
             .groupBy("doc_id", "licence", "form").agg(F.min("scope").alias("scope"), F.count("*").alias("n_found")))
 
 

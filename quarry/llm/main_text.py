@@ -21,6 +21,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from quarry.llm.boosted_trees import fit_trees, log_odds
 from quarry.llm.sample_pages import MARK, sample_page
+from quarry.llm.words import map_rows
 from quarry.operators.html import Node, parse
 from quarry.sources.tables import scan_table
 
@@ -172,7 +173,7 @@ def extract_main_text(pages: DataFrame) -> DataFrame:
                 yield pd.DataFrame({"page_id": part["page_id"].array, "url": part["url"].array, "text": texts,
                                     "n_chars": list(map(len, texts))})
 
-    return pages.select("page_id", "url", "html").mapInPandas(extract, "page_id long, url string, text string, n_chars long")
+    return map_rows(pages.select("page_id", "url", "html"), extract, "page_id long, url string, text string, n_chars long")
 
 
 def page_texts(spark: SparkSession, sf_dir: str) -> DataFrame:

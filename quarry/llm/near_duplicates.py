@@ -26,8 +26,8 @@ import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quarry.llm.components import connected_components
-from quarry.llm.words import encoded, shingle_hashes
+from quarry.llm.words import encoded, map_rows, shingle_hashes
+from quarry.operators.components import connected_components
 from quarry.session import checkpoint_root
 from quarry.sources.tables import scan_table
 
@@ -141,8 +141,8 @@ def near_duplicate_groups(documents: DataFrame, width: int = 4, percent: int = 8
     """
     checkpoint_root(documents.sparkSession)
     texts = documents.select("doc_id", "text")
-    signed = (texts.mapInPandas(lambda rows: _signed(rows, width),
-                                "doc_id long, n_shingles long, set_id binary, bands array<long>").checkpoint())
+    signed = map_rows(texts, lambda rows: _signed(rows, width),
+                      "doc_id long, n_shingles long, set_id binary, bands array<long>").checkpoint()
     nodes = (signed.where("doc_id is not null and set_id is not null").groupBy("set_id")
              .agg(F.min("doc_id").alias("doc_id"), F.first("n_shingles").alias("n_shingles"),
                   F.first("bands").alias("bands")))

@@ -20,7 +20,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quarry.llm.words import encoded
+from quarry.llm.words import encoded, map_rows
 from quarry.sources.tables import scan_table
 
 SYMBOLS = "#*$%&|<>"
@@ -150,8 +150,8 @@ def judge_documents(documents: DataFrame, rules: tuple[Rule, ...] = RULES) -> Da
     and fails; repeated rows get equal verdicts; other columns are ignored.
     """
     ordered = cascade_order(documents, rules)
-    return documents.select("doc_id", "text").mapInPandas(
-        lambda batches: _judged(batches, ordered),
+    return map_rows(
+        documents.select("doc_id", "text"), lambda batches: _judged(batches, ordered),
         "doc_id long, n_words long, word_chars long, n_symbols long, n_dup_lines long, n_repeat_words long, "
         "base_failed boolean, kept boolean")
 
@@ -160,12 +160,11 @@ def keep_good_documents(documents: DataFrame, rules: tuple[Rule, ...] = RULES) -
     """The rows of ``documents`` that pass all rules, with all their columns."""
     ordered = cascade_order(documents, rules)
 
-    def passing(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            verdicts = [not base_fails(m) and all(r.accepts(m) for r in ordered) for m in map(measure, batch["text"])]
-            yield batch[np.array(verdicts, bool)]
+    @F.pandas_udf("boolean")
+    def passes(texts: pd.Series) -> pd.Series:
+        return pd.Series([not base_fails(m) and all(r.accepts(m) for r in ordered) for m in map(measure, texts)], dtype=bool)
 
-    return documents.mapInPandas(passing, documents.schema)
+    return documents.where(passes("text"))  # the other columns stay in Spark, as they are
 
 
 def document_quality(spark: SparkSession, sf_dir: str) -> DataFrame:

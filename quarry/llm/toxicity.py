@@ -18,6 +18,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from quarry.llm.words import map_rows
 from quarry.sources.tables import scan_table
 
 GRAMS = (3, 4, 5)
@@ -209,7 +210,7 @@ def score_toxicity(documents: DataFrame, model: SubwordModel) -> DataFrame:
                 part = batch.iloc[at:at + 1000]
                 yield pd.DataFrame({"doc_id": part["doc_id"], "score": scorer(part["text"].tolist())})
 
-    return (documents.select("doc_id", "text").mapInPandas(score, "doc_id long, score double")
+    return (map_rows(documents.select("doc_id", "text"), score, "doc_id long, score double")
             .withColumn("predicted", (F.col("score") >= TOXIC_FROM).cast("int")))
 
 

@@ -7,8 +7,13 @@ return).  Other Unicode spaces belong to words.
 
 from __future__ import annotations
 
+from collections.abc import Callable, Iterator
+
 import numpy as np
+import pandas as pd
 import xxhash
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 # The same definition for Spark's regular expressions.
 WORD_PATTERN = r"[^\x20\x09-\x0D]+"
@@ -44,3 +49,15 @@ def shingle_hashes(words: list[bytes], width: int) -> np.ndarray:
         mixed ^= mixed >> np.uint64(31)
     mixed.sort()
     return mixed[np.r_[True, mixed[1:] != mixed[:-1]]]
+
+
+def map_rows(rows: DataFrame, function: Callable[[Iterator[pd.DataFrame]], Iterator[pd.DataFrame]], schema: str) -> DataFrame:
+    """``rows.mapInPandas(function, schema)`` with exact ids, whatever else a batch holds.
+
+    The first column of ``schema`` is the id, a ``long``.  It travels as text,
+    as pandas turns whole numbers into floats beside a missing one, and
+    those keep 53 bits.
+    """
+    name, kind, rest = schema.split(maxsplit=2)
+    carried = rows.withColumn(name, F.col(name).cast("string"))
+    return carried.mapInPandas(function, f"{name} string, {rest}").withColumn(name, F.col(name).cast(kind.strip(",")))
