@@ -11,17 +11,21 @@ the documents of each length and reads every one's place off the plan.
 
 from __future__ import annotations
 
+import json
 import os
+import struct
+import unicodedata
 import zlib
 from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
+import regex
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from quarry.llm.words import encoded
+from quarry.llm.words import encoded, map_rows
 from quarry.session import checkpoint_root
 from quarry.sources.tables import scan_table
 
@@ -30,7 +34,7 @@ END_ID = 0  # follows the tokens of each document
 # A worker forgets its cached words beyond so many.
 CACHED_WORDS = 500_000
 
-PIECES = ("doc_id long, piece int, start long, length long, ids_crc32 long")
+PIECES = "doc_id long, piece int, start long, length long, ids_crc32 long"
 
 
 class OpenSequences:
@@ -104,11 +108,18 @@ def plan_sequences(counts: dict[int, int], capacity: int = CAPACITY) -> np.ndarr
     return np.array(plan, np.int64).reshape(-1, 5)
 
 
-class WordTokenizer:
-    """Token ids of texts, word by word.
+# How a byte-level vocabulary writes each byte: printable ones as themselves, the others from U+0100 on.
+_PRINTED = [*range(33, 127), *range(161, 173), *range(174, 256)]
+BYTE_LETTERS = {b: 256 + i for i, b in enumerate(b for b in range(256) if b not in _PRINTED)}
+
+
+class WordIds(dict):
+    """Token ids of words as little-endian unsigned 32-bit integers, each worked out when it is first met.
 
     The vocabulary drops white space and never joins across it, so a text's
-    ids are those of its words in a row, and repeated words are looked up.
+    ids are those of its words in a row.  A word is split by the vocabulary's
+    own pattern and its parts go straight to the model.  Words that this
+    might treat otherwise than the whole tokenizer does go through that.
     """
 
     def __init__(self, vocabulary: str):
@@ -116,51 +127,42 @@ class WordTokenizer:
 
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark runs a worker for each core
         self.tokenizer = Tokenizer.from_str(vocabulary)
-        self.known: dict[bytes, bytes] = {}
-        (self.mark,) = self._encode(b"\0")  # stands between words that are encoded together
-
-    def _encode(self, words: bytes) -> np.ndarray:
-        found = self.tokenizer.encode_batch_fast([words.decode("utf-8", "replace")], add_special_tokens=False)
-        return np.array(found[0].ids, "<u4")
-
-    def learn(self, texts: list[list[bytes]]) -> None:
-        if len(self.known) > CACHED_WORDS:
-            self.known.clear()
-        new = set().union(*texts) - self.known.keys()
-        # A full stop or comma after a letter is a token of its own.
-        ended = {w: w[:-1] for w in new if w[-1:] in (b".", b",") and w[-2:-1].isalpha() and b"<|" not in w}
-        new = new.difference(ended).union(ended.values(), (b".", b",")) - self.known.keys()
-        plain = [w for w in new if b"\0" not in w and b"<|" not in w]
-        for start in range(0, len(plain), 20_000):
-            part = plain[start:start + 20_000]
-            ids = self._encode(b" \0 ".join(part) + b" \0")
-            raw, ends = ids.tobytes(), (4 * np.flatnonzero(ids == self.mark)).tolist()
-            self.known.update((w, raw[a:b]) for w, a, b in zip(part, [0, *(e + 4 for e in ends)], ends, strict=False))
-        self.known.update((w, self._encode(w).tobytes()) for w in new.difference(plain))
-        self.known.update((w, self.known[stem] + self.known[w[-1:]]) for w, stem in ended.items())
-
-    def ids(self, words: list[bytes]) -> bytes:
-        """Ids as little-endian unsigned 32-bit integers."""
-        return b"".join(map(self.known.__getitem__, words))
+        self.model = self.tokenizer.model
+        (split,) = [step for step in json.loads(vocabulary)["pre_tokenizer"]["pretokenizers"] if step["type"] == "Split"]
+        self.pattern = regex.compile(split["pattern"]["Regex"])
+
+    def __missing__(self, word: bytes) -> bytes:
+        if len(self) > CACHED_WORDS:
+            self.clear()
+        text = word.decode("utf-8", "replace")
+        if b"<|" in word or not text.isprintable():  # may be a special token, or hold white space of another kind
+            ids = self.tokenizer.encode(text, add_special_tokens=False).ids
+        else:
+            if not text.isascii():
+                text = "".join(map(str.lower, unicodedata.normalize("NFC", text)))
+            parts = [text] if text.isalpha() else self.pattern.findall(text)
+            if not text.isascii():
+                parts = [part.encode().decode("latin-1").translate(BYTE_LETTERS) for part in parts]
+            ids = [token.id for part in parts for token in self.model.tokenize(part)]
+        self[word] = found = struct.pack(f"<{len(ids)}I", *ids)
+        return found
 
 
 def _words(text: str | None) -> list[bytes]:
     """Words in lower case, as the vocabulary has them, unless the text may hold the name of a special token."""
     data = encoded(text)
-    return (data if b"<|" in data else data.lower()).split()
+    return [w if b"<|" in w else w.lower() for w in data.split()] if b"<|" in data else data.lower().split()
 
 
 def _pieces(batches: Iterator[pd.DataFrame], vocabulary: str, capacity: int) -> Iterator[pd.DataFrame]:
-    tokenizer, part = WordTokenizer(vocabulary), TaskContext.get().partitionId()
+    known, part = WordIds(vocabulary), TaskContext.get().partitionId()
     seen = np.zeros(capacity + 1, np.int64)
     end = np.array([END_ID], "<u4").tobytes()
     for batch in batches:
         for at in range(0, len(batch), 500):
             rows = []
-            texts = [_words(text) for text in batch["text"].iloc[at:at + 500]]
-            tokenizer.learn(texts)
-            for doc_id, words in zip(batch["doc_id"].iloc[at:at + 500], texts):
-                ids = tokenizer.ids(words) + end
+            for doc_id, text in zip(batch["doc_id"].iloc[at:at + 500], batch["text"].iloc[at:at + 500]):
+                ids = b"".join(map(known.__getitem__, _words(text))) + end
                 for piece, start in enumerate(range(0, len(ids), 4 * capacity)):
                     own = ids[start:start + 4 * capacity]
                     length = len(own) // 4
@@ -190,8 +192,8 @@ def pack_documents(documents: DataFrame, vocabulary_path: str | None = None, cap
     checkpoint_root(spark)
     with open(vocabulary_path or default_vocabulary(), encoding="utf-8") as file:
         vocabulary = spark.sparkContext.broadcast(file.read())  # 2 MB; executors need no file of their own
-    pieces = documents.select("doc_id", "text").mapInPandas(
-        lambda batches: _pieces(batches, vocabulary.value, capacity), PIECES + ", part int, nth long").checkpoint()
+    pieces = map_rows(documents.select("doc_id", "text"), lambda batches: _pieces(batches, vocabulary.value, capacity),
+                      PIECES + ", part int, nth long").checkpoint()
 
     before = F.sum("n").over(Window.partitionBy("length").orderBy("part")) - F.col("n")
     ranks = (pieces.groupBy("part", "length").agg(F.count("*").alias("n"))
@@ -210,9 +212,9 @@ def pack_documents(documents: DataFrame, vocabulary_path: str | None = None, cap
             yield batch.drop(columns=["before", "nth"]).assign(
                 sequence_id=row[:, 2] + nth // row[:, 4], offset=row[:, 3] + nth % row[:, 4] * row[:, 0])
 
-    return (pieces.join(ranks.drop("n"), ["part", "length"])
-            .select("doc_id", "piece", "start", "length", "ids_crc32", "before", "nth")
-            .mapInPandas(place, PIECES + ", sequence_id long, offset long"))
+    ranked = (pieces.join(ranks.drop("n"), ["part", "length"])
+              .select("doc_id", "piece", "start", "length", "ids_crc32", "before", "nth"))
+    return map_rows(ranked, place, PIECES + ", sequence_id long, offset long")
 
 
 def packed_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
