@@ -17,7 +17,9 @@ from collections.abc import Iterator
 
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from quarry.llm.words import map_rows
 from quarry.sources.tables import scan_table
 
 ASSIGN = re.compile(r"""(?i:password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""", re.A)
@@ -31,20 +33,22 @@ WINDOW = 20
 CLASSES = (
     (re.compile(r"[0-9]+"), math.inf),
     (re.compile(r"[0-9A-Fa-f]+"), 2.9),
-    (re.compile(r"[a-z]+|[A-Z]+"), math.inf),
+    (re.compile(r"[a-z]+|[A-Z]+"), 3.6),  # long words come close: a third of such keys of 20 letters is missed, 4% of 32
+    (re.compile(r"[a-z0-9]+|[A-Z0-9]+"), 3.3),
     (re.compile(r"[A-Za-z]+"), 3.5),
     (re.compile(r"[A-Za-z0-9]+"), 3.6),
     (re.compile(r"[A-Za-z0-9+/_=-]+"), 3.5),
 )
+SEPARATED = re.compile(r"[^-_/=+]+")
+# Names around a key, as in sample_key=... or path/to/...; they say nothing about the rest.
+NAME = re.compile(r"[A-Za-z]?[a-z]{2,18}|[A-Z]{3,19}")
 # A word or a name of several, perhaps with a number, or a number; taken whole or not at all, so no text is tried twice.
 PART = (r"(?>(?:(?:[a-z]*(?:[A-Z][a-z]{2,}|By|To|Of|In|Is|On|At|Or|As|If|Id|No)*[A-Z]{0,4}|[A-Z]+)[0-9]{0,4}|[A-Za-z]{1,6}|[0-9]{1,8})"
         r"(?![A-Za-z0-9]))")
-ALLOWED = (
-    re.compile(r"[0-9a-fA-F]{8}(-[0-9a-fA-F]{4}){3}-[0-9a-fA-F]{12}"),  # UUIDs
-    re.compile(r"(?i).*(example|placeholder|changeme|your[-_]|dummy|sample|x{6}|0{8}|1234567)"),
-    # Paths, slugs, dates, snake_case names; a run of separators is never split, which would double the time with each one.
-    re.compile(rf"{PART}([-_/=+]++{PART})*+"),
-)
+UUID = re.compile(r"[0-9a-fA-F]{8}(-[0-9a-fA-F]{4}){3}-[0-9a-fA-F]{12}")
+PLACEHOLDER = re.compile(r"(?i).*(example|placeholder|changeme|your[-_]|dummy|sample|x{6}|0{8}|1234567)")
+# Paths, slugs, dates, snake_case names; a run of separators is never split, which would double the time with each one.
+NAMES = re.compile(rf"{PART}([-_/=+]++{PART})*+")
 _PLOGP = [0.0] + [n * math.log2(n) for n in range(1, WINDOW + 1)]
 
 MASK = "[SECRET]"
@@ -52,10 +56,28 @@ MASK = "[SECRET]"
 Span = tuple[int, int, int]  # start, number of the kind, end
 
 
+def without_names(string: str) -> tuple[int, int]:
+    """Start and end of ``string`` without the names before and after it."""
+    parts = [m.span() for m in SEPARATED.finditer(string)]
+    first, last = 0, len(parts)
+    while first < last and NAME.fullmatch(string, *parts[first]):
+        first += 1
+    while first < last and NAME.fullmatch(string, *parts[last - 1]):
+        last -= 1
+    return (parts[first][0], len(string) if last == len(parts) else parts[last - 1][1]) if first < last else (0, 0)
+
+
 def random_part(string: str) -> tuple[int, int] | None:
     """From the first to the end of the last window of ``string`` that looks random."""
+    if UUID.fullmatch(string):
+        return None
+    skipped, end = without_names(string)
+    if end - skipped < WINDOW:  # too short by itself, so what looks like a name may be part of a key
+        skipped, end = 0, len(string)
+    string = string[skipped:end]
     limit = next(limit for cls, limit in CLASSES if cls.fullmatch(string))
-    if limit == math.inf or any(p.fullmatch(string) or (i == 1 and p.match(string)) for i, p in enumerate(ALLOWED)):
+    one_case = string.isalpha() and (string.islower() or string.isupper())
+    if limit == math.inf or PLACEHOLDER.match(string) or (not one_case and NAMES.fullmatch(string)):
         return None
     counts = Counter(string[:WINDOW])
     total = sum(_PLOGP[n] for n in counts.values())
@@ -69,7 +91,7 @@ def random_part(string: str) -> tuple[int, int] | None:
                 total -= _PLOGP[counts[char]]
                 counts[char] += step
                 total += _PLOGP[counts[char]]
-    return None if first is None else (first, last)
+    return None if first is None else (skipped + first, skipped + last)
 
 
 def find_secrets(text: str | None) -> list[Span]:
@@ -122,19 +144,20 @@ def scan_secrets(documents: DataFrame) -> DataFrame:
                 "base_sha256": [hashlib.sha256(b.encode()).hexdigest() for b in base],
                 "spans": [listed(spans) for spans in found]})
 
-    return documents.select("doc_id", "text").mapInPandas(
-        scan, "doc_id long, n_assign long, n_access long, n_hex long, base_sha256 string, spans string")
+    return map_rows(
+        documents.select("doc_id", "text"), scan, "doc_id long, n_assign long, n_access long, n_hex long, base_sha256 string, spans string")
 
 
 def mask_secrets(documents: DataFrame) -> DataFrame:
     """``documents`` with secrets masked in ``text`` and ``n_chars`` brought up to date where that changed it."""
-    def mask(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            texts = [masked(text) for text in batch["text"]]
-            lengths = [n if new == old else len(new) for n, new, old in zip(batch["n_chars"], texts, batch["text"])]
-            yield batch.assign(text=texts, n_chars=pd.array([None if pd.isna(n) else int(n) for n in lengths], "Int64"))
-
-    return documents.mapInPandas(mask, documents.schema)
+    @F.pandas_udf("string")
+    def hidden(texts: pd.Series) -> pd.Series:
+        return pd.Series([masked(text) for text in texts], dtype=object)
+
+    changed = documents.withColumn("__masked", hidden("text"))
+    length = F.when(F.col("__masked") == F.col("text"), F.col("n_chars")).otherwise(
+        F.coalesce(F.length("__masked"), "n_chars").cast(documents.schema["n_chars"].dataType))
+    return changed.withColumns({"n_chars": length, "text": F.col("__masked")}).select(*documents.columns)
 
 
 def document_secrets(spark: SparkSession, sf_dir: str) -> DataFrame:
