@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from quarry.llm.words import WORD_PATTERN
+from quarry.operators.joins import broadcast_if_small
 from quarry.session import checkpoint_root
 from quarry.sources.tables import scan_table
 
@@ -123,9 +124,12 @@ def mix_sizes(documents: DataFrame, **mix) -> DataFrame:
 
 
 def mix_documents(documents: DataFrame, **mix) -> DataFrame:
-    """The mix itself: rows of ``documents``, each as often as the mix takes it."""
+    """The mix itself: rows of ``documents``, each as often as the mix takes it.
+
+    The plan goes to the documents, so no text is moved.
+    """
     _, plan = mix_plan(documents, **mix)
-    plan = plan.select(F.struct("*").alias("_plan"))
+    plan = broadcast_if_small(plan.select(F.struct("*").alias("_plan")))
     times = F.col("_plan.copies") + (_place() < F.col("_plan.threshold")).cast("int")
     return (documents.join(plan, F.col("source").eqNullSafe(F.col("_plan.name")))
             .withColumn("_copy", F.explode(F.array_repeat(F.lit(0), times))).select(documents.columns))

@@ -31,6 +31,8 @@ EMPTY_FRAME = struct.pack("<II", SKIPPABLE[0], 0).decode("ascii")
 SAMPLE_ROWS, SAMPLE_BYTES, DICTIONARY_BYTES = 500, 32_000, 64_000
 # Shorter payloads are stored in full each time.
 REVISIT_BYTES = 100
+# An archive is closed when it has grown to so many bytes.
+ARCHIVE_BYTES = 64_000_000
 PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 
 RECORD_COLUMNS = "page_id long, payload_bytes long, payload_digest string, record_type string, refers_to long"
@@ -98,6 +100,8 @@ def read_archive(data: bytes) -> Iterator[bytes]:
             raise ArchiveError("the archive ends inside a frame")
         magic, size = struct.unpack_from("<II", view, at)
         if magic in SKIPPABLE:
+            if at + 8 + size > len(view):
+                raise ArchiveError("the archive ends inside a frame")
             if magic == DICTIONARY_FRAME and not started:
                 words = bytes(view[at + 8:at + 8 + size])
                 if words.startswith(zstandard.FRAME_HEADER):  # the dictionary may be compressed itself
@@ -121,7 +125,9 @@ def write_archives(pages: DataFrame, folder: str, date: str = "1970-01-01T00:00:
     Of records with equal payloads of at least 100 bytes, the one with the
     smallest page_id holds the payload and the others refer to it.  A
     missing html is an empty payload.  Rows that repeat the smallest
-    page_id hold the payload too.  ``date`` is the capture time.
+    page_id hold the payload too.  ``date`` is the capture time.  An archive
+    is closed at ``ARCHIVE_BYTES``, and the next one starts with the
+    dictionary again, so readers hold little at a time.
     """
     checkpoint_root(pages.sparkSession)
     html = F.coalesce("html", F.lit(""))
@@ -133,22 +139,26 @@ def write_archives(pages: DataFrame, folder: str, date: str = "1970-01-01T00:00:
               .select(F.substring("html", 1, SAMPLE_BYTES).alias("part")).head(SAMPLE_ROWS)]
     dictionary = make_dictionary(sample)
 
-    def frames(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def archives(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         words = zstandard.ZstdCompressionDict(dictionary) if dictionary else None
         writer = zstandard.ZstdCompressor(level=3, dict_data=words)
-        leading = [struct.pack("<II", DICTIONARY_FRAME, len(dictionary)) + dictionary] if dictionary else []
+        leading = struct.pack("<II", DICTIONARY_FRAME, len(dictionary)) + dictionary if dictionary else b""
+        out, size = [leading], 0
         for batch in batches:
-            out = leading
             for page_id, url, text, digest, of in batch.itertuples(index=False, name=None):
                 page_id, of = (None if pd.isna(x) else int(x) for x in (page_id, of))
                 out.append(writer.compress(record_bytes(page_id, url, text.encode("utf-8"), digest, None if of == page_id else of, date)))
-            yield pd.DataFrame({"frame": out})
-            leading = []
+                size += len(out[-1])
+                if size >= ARCHIVE_BYTES:
+                    yield pd.DataFrame({"archive": [b"".join(out)]})
+                    out, size = [leading], 0
+        if len(out) > 1:
+            yield pd.DataFrame({"archive": [b"".join(out)]})
 
     # Ids travel as text: pandas would turn a column with nulls into floats.
     rows = keyed.join(first, "digest", "left").select(F.col("page_id").cast("string"), "url", "html", "digest", F.col("first").cast("string"))
-    (rows.mapInPandas(frames, "frame binary").select(F.col("frame").cast("string"))
-     .write.option("lineSep", EMPTY_FRAME).text(folder))
+    (rows.mapInPandas(archives, "archive binary").select(F.col("archive").cast("string"))
+     .write.option("lineSep", EMPTY_FRAME).option("maxRecordsPerFile", 1).text(folder))
 
 
 def read_archives(spark: SparkSession, folder: str) -> DataFrame:
