@@ -13,7 +13,6 @@ from __future__ import annotations
 import random
 import re
 from collections.abc import Iterator
-from functools import lru_cache
 
 import numpy as np
 import pandas as pd
@@ -35,45 +34,63 @@ TAG_KINDS = (
     {"p", "blockquote", "pre"}, {"h1", "h2", "h3", "h4", "h5", "h6"}, {"ul", "ol", "li", "dl", "dt", "dd"}, {"div", "section"},
 )
 # Words in class, id and role that name the parts of a page.
-NAMED = tuple(re.compile(p) for p in (
-    r"article|content|post|entry|story|main|body|text",
-    r"nav|menu|breadcrumb|header|masthead|footer|bottom|legal|copyright|top\b",
-    r"side|aside|widget|related|recommend|share|social|tool|tags?\b|meta|byline",
-    r"\bads?\b|advert|sponsor|promo|banner",
-    r"cookie|consent|gdpr|notice|alert|popup|modal|newsletter|subscribe|search|login",
-    r"comment|repl(y|ies)|discuss|disqus|respon",
+NAMED = tuple(re.compile(rf"\b(?:{p})\b") for p in (
+    r"article(?:body)?|contents?|posts?|entry|story|main|body|text",
+    r"nav\w*|topnav|menus?|breadcrumbs?|\w*header|masthead|\w*footer|bottom|legal|copyright|top",
+    r"side|sidebar|sidenote|aside|widgets?|related|recommend\w*|shar(?:e|ing)|social|tools?|toolbar|tags?|meta|byline",
+    r"ads?|advert\w*|sponsor\w*|promo\w*|banner",
+    r"cookies?|consent|gdpr|notice|alert|popup|modal|newsletter|subscribe|search|login",
+    r"comments?|reply|replies|discuss\w*|disqus|respon[ds]\w*",
 ))
+# Parts of a name stand between signs or start with a capital.
+NAME_PARTS = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 TRAIN_PAGES = 800
 
 
-@lru_cache(100_000)
-def _kind(tag: str, names: str) -> tuple[float, ...]:
-    return tuple(float(tag in kinds) for kinds in TAG_KINDS) + tuple(float(bool(p.search(names))) for p in NAMED)
+def _names(node: Node) -> str:
+    """Words of an element's class, id and role."""
+    return " ".join(p for k, v in node.attrs or () if k in ("class", "id", "role") and v for p in NAME_PARTS.findall(v)).lower()
+
+
+def _in_sentence(children: list, at: int) -> bool:
+    """Whether text touches an inline element, or stands on both sides of it."""
+    before, after = (children[i] if 0 <= i < len(children) and isinstance(children[i], str) else "" for i in (at - 1, at + 1))
+    return before[-1:].strip() != "" or after[:1].isalnum() or (before.strip() != "" and after.strip() != "")
 
 
 class Blocks:
     """The blocks of some pages in document order, with their parents, text and features.
 
     A page's first block stands for the page itself and is its own parent.
+    Text that stands directly in the page, html or body is a block for each
+    run of it, so that it is judged like any other.
     """
 
     def __init__(self, pages: list[str | None]):
+        self.known: dict[tuple[str, str], tuple[float, ...]] = {}
+        self.frames: list[bool] = []  # the page itself, html and body
         self.parents, self.kinds, self.main, self.depths, self.tops = [], [], [], [], []
         self.own, self.linked, self.children, self.places = [], [], [], []
         self.runs: list[list[tuple[int, str]]] = []  # each page's text with the block it stands in; "" is a break
         for page in pages:
             self.top = len(self.parents)
-            self._add(self.top, "", "", False)
+            self._add(self.top, "", "", False, True)
             self.runs.append([])
             if isinstance(page, str):
                 self._read(parse(page), self.runs[-1])
         for i in range(len(self.parents) - 1, -1, -1):  # what holds main text is main text
             self.main[self.parents[i]] |= self.main[i]
 
-    def _add(self, parent: int, tag: str, names: str, main: bool) -> int:
+    def _kind(self, tag: str, names: str) -> tuple[float, ...]:
+        if (tag, names) not in self.known:
+            self.known[tag, names] = tuple(float(tag in kinds) for kinds in TAG_KINDS) + tuple(float(bool(p.search(names))) for p in NAMED)
+        return self.known[tag, names]
+
+    def _add(self, parent: int, tag: str, names: str, main: bool, frame: bool = False) -> int:
         block = len(self.parents)
         self.parents.append(parent)
-        self.kinds.append(_kind(tag, names))
+        self.frames.append(frame)
+        self.kinds.append(self._kind(tag, names))
         self.main.append(main)
         self.tops.append(self.top)
         self.depths.append(self.depths[parent] + 1 if parent < block else 0)
@@ -84,12 +101,36 @@ class Blocks:
             self.children[parent] += 1
         return block
 
+    def _is_block(self, children: list, at: int) -> bool:
+        node = children[at]
+        return not isinstance(node, str) and node.tag != "br" and (node.tag not in INLINE or (
+            any(self._kind(node.tag, _names(node))[len(TAG_KINDS) + 1:]) and not _in_sentence(children, at)))
+
+    def _inside(self, children: list, block: int, in_link: bool) -> list[tuple]:
+        """What a node holds, for the stack; in a frame, text and inline elements between blocks are one item."""
+        items = []
+        for at, child in enumerate(children):
+            own = self._is_block(children, at)
+            if self.frames[block] and not own:
+                if not items or not isinstance(items[-1][0], list):
+                    items.append(([], block, in_link, False))
+                items[-1][0].append(child)
+            else:
+                items.append((child, block, in_link, own))
+        return items[::-1]
+
     def _read(self, root: Node, runs: list[tuple[int, str]]) -> None:
-        stack = [(child, self.top, False) for child in reversed(root.children)]
+        stack = self._inside(root.children, self.top, False)
         while stack:
-            node, block, in_link = stack.pop()
+            node, block, in_link, own = stack.pop()
             if node is None:
                 runs.append((block, ""))
+            elif isinstance(node, list):
+                if any(not isinstance(n, str) or n.strip() for n in node):
+                    block = self._add(block, "", "", any(k == MARK for n in node if not isinstance(n, str) for k, _ in n.attrs or ()))
+                    runs.append((block, ""))
+                    stack.append((None, block, False, False))
+                    stack.extend(self._inside(node, block, in_link))
             elif isinstance(node, str):
                 runs.append((block, node))
                 size = len(node.strip())
@@ -98,13 +139,12 @@ class Blocks:
             elif node.tag == "br":
                 runs.append((block, ""))
             elif node.tag not in UNSEEN:
-                names = " ".join(v.lower() for k, v in node.attrs if k in ("class", "id", "role") and v) if node.attrs else ""
-                if node.tag not in INLINE or any(_kind(node.tag, names)[len(TAG_KINDS) + 1:]):
-                    block = self._add(block, node.tag, names, any(k == MARK for k, _ in node.attrs))
+                if own:
+                    frame = self.frames[block] and node.tag in ("html", "body")
+                    block = self._add(block, node.tag, _names(node), any(k == MARK for k, _ in node.attrs or ()), frame)
                     runs.append((block, ""))
-                    stack.append((None, block, False))
-                in_link = in_link or node.tag == "a"
-                stack.extend((child, block, in_link) for child in reversed(node.children))
+                    stack.append((None, block, False, False))
+                stack.extend(self._inside(node.children, block, in_link or node.tag == "a"))
 
     def features(self) -> np.ndarray:
         size, links, tags, around = self.own[:], self.linked[:], [1] * len(self.own), self.kinds[:]
@@ -113,8 +153,12 @@ class Blocks:
                 size[p] += size[i]
                 links[p] += links[i]
                 tags[p] += tags[i]
+        both: dict[tuple, tuple[float, ...]] = {}
         for i, p in enumerate(self.parents):
-            around[i] = _both(around[p], self.kinds[i])
+            pair = around[p], self.kinds[i]
+            if pair not in both:
+                both[pair] = tuple(map(max, *pair))
+            around[i] = both[pair]
         size, links, tags, depths, places = (np.array(x, float) for x in (size, links, tags, self.depths, self.places))
         up, top = np.array(self.parents), np.array(self.tops)
         siblings = np.array(self.children, float)[up]
@@ -128,18 +172,13 @@ class Blocks:
         for i in range(len(gain) - 1, -1, -1):
             if self.parents[i] != i and gain[i] > 0:
                 gain[self.parents[i]] += gain[i]
+        marked_up = {self.tops[i] for i, kind in enumerate(self.kinds) if any(kind)}
         kept = [True] * len(gain)
-        for i, p in enumerate(self.parents):
-            frame = self.depths[i] < 3 and not any(self.kinds[i])  # the page itself, html and body
-            kept[i] = kept[p] and (frame or gain[i] > 0)
+        for i, p in enumerate(self.parents):  # a page without markup is all text
+            kept[i] = kept[p] and (self.frames[i] or gain[i] > 0 or self.tops[i] not in marked_up)
         return [" ".join("".join([text or "\n" for block, text in runs if kept[block]]).split()) for runs in self.runs]
 
 
-@lru_cache(100_000)
-def _both(a: tuple[float, ...], b: tuple[float, ...]) -> tuple[float, ...]:
-    return tuple(map(max, a, b))
-
-
 def fit_pages(pages: int = TRAIN_PAGES, seed: int = 0) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Trees that tell main text from the rest, from generated pages whose main text is known."""
     rng = random.Random(seed)

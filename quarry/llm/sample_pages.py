@@ -99,9 +99,17 @@ def sample_page(rng: random.Random) -> str:
     if rng.random() < 0.3:
         rng.shuffle(before)
     middle = _article(rng)
+    bare = rng.random() < 0.06
+    if bare:  # an article without any element around it
+        middle = "<br><br>".join(f"<span {MARK}>{_words(rng, 15, 120)}</span>" for _ in range(rng.randint(1, 5)))
+    else:  # or a word or a line that stands outside of all parts
+        for around in (before, after):
+            if rng.random() < 0.2:
+                stray = _words(rng, 1, 8)
+                around.insert(rng.randint(0, len(around)), rng.choice([stray, f'<a href="#z">{stray}</a>', f"&copy; {stray}"]))
     if rng.random() < 0.08:
         return f"<html><body>{middle}</body></html>"
-    if rng.random() < 0.3:
+    if not bare and rng.random() < 0.3:
         cut = rng.randint(0, len(before))
         middle, before = f'<div class="{rng.choice(["wrapper", "container", "row", "page"])}">' + "".join(before[cut:]) + middle + after[0] + after[1] + "</div>", before[:cut]
         after = after[2:]
