@@ -3,7 +3,6 @@
 from quarry.functions.common import ends_with_ci, sql_equals, sql_in, sql_text_key, to_col
 from quarry.functions.listing import (
     canonical_label,
-    digit_signature,
     extract_coordinates,
     format_area_br,
     format_price_br,
@@ -25,21 +24,19 @@ from quarry.functions.text import (
     as_date,
     date_stamp,
     dotted_parts,
-    first_non_null,
     part_from_right,
     recode,
     release_year,
-    replace_literal,
     split_first,
     strip_whitespace,
 )
 
 __all__ = [
-    "as_date", "canonical_label", "date_stamp", "digit_signature", "dotted_parts",
-    "ends_with_ci", "extract_coordinates", "first_non_null", "format_area_br",
+    "as_date", "canonical_label", "date_stamp", "dotted_parts",
+    "ends_with_ci", "extract_coordinates", "format_area_br",
     "format_price_br", "is_malformed_integer", "parse_integer", "parse_number",
     "parse_whole_number", "part_from_right", "percent", "recode", "release_year",
-    "remove_placeholders", "replace_literal", "split_first", "sql_equals", "sql_in",
+    "remove_placeholders", "split_first", "sql_equals", "sql_in",
     "sql_text_key", "stay_revenue", "strip_currency", "strip_street_prefix",
     "strip_units", "strip_whitespace", "to_col", "truncate_to_long",
 ]

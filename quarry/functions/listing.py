@@ -41,9 +41,20 @@ COORDINATE_PATTERN = r"(?Ud)\D\d{2}.\d{6}"
 COORDINATE_PATTERN_FIXED = r"-?\d{1,3}\.\d+"
 
 
+def cut_start(c, marker: str, through: str = "", new: str = "") -> Column:
+    """Replace the start of a text by ``new``, as far as its last ``marker``.
+
+    With ``through``, the cut goes on to the next ``through`` behind the
+    marker, and only markers that have one count.  A text without such a
+    marker stays as it is.  ``marker`` is a pattern, ``through`` plain text.
+    """
+    onward = rf".*?\Q{through}\E" if through else ""
+    return F.regexp_replace(to_col(c), rf"(?Ud)\A.*{marker}{onward}", new)
+
+
 def canonical_label(c, token: str = NEW_DEVELOPMENT_TOKEN, label: str = NEW_DEVELOPMENT_LABEL) -> Column:
     """Replace everything up to and including the last whole-word ``token`` by ``label``."""
-    return F.regexp_replace(to_col(c), rf"(?Ud)^(.*)(\b{token}\b)(.*?)", label)
+    return cut_start(c, rf"\b{token}\b", new=label)
 
 
 def remove_placeholders(c, phrases=ADDRESS_PLACEHOLDERS) -> Column:
@@ -63,11 +74,9 @@ def strip_street_prefix(c, markers=STREET_MARKERS, digits: bool = True) -> Colum
     when ``digits`` is set, uses any digit as the marker.
     """
     out = to_col(c)
-    for marker in markers:
-        out = F.regexp_replace(out, rf"(?Ud)^(.*)(\b{marker} \b)(.*?), ", "")
-    if digits:
-        out = F.regexp_replace(out, r"(?Ud)^(.*)(\d)(.*?), ", "")
-    return out
+    for word in markers:
+        out = cut_start(out, rf"\b{word} (?=\w)", through=", ")
+    return cut_start(out, r"\d", through=", ") if digits else out
 
 
 def format_price_br(c) -> Column:
@@ -99,13 +108,6 @@ def extract_coordinates(c, fixed: bool = False) -> Column:
     return F.when(to_col(c).isNotNull(), F.slice(found, 1, 2))
 
 
-def digit_signature(c) -> Column:
-    """Digits of a link, ignoring its last two characters."""
-    col = to_col(c)
-    body = F.when(F.length(col) > 2, col.substr(F.lit(1), F.length(col) - 2)).otherwise(F.lit(""))
-    return F.regexp_replace(body, r"(?U)\D", "")
-
-
 def strip_units(c, before=SPEC_UNITS_BEFORE_DOTS, after=SPEC_UNITS_AFTER_DOTS) -> Column:
     """Remove unit words (each with its leading space) and dots from a spec item."""
     out = to_col(c)

@@ -13,11 +13,6 @@ def as_date(c) -> Column:
     return F.to_date(to_col(c))
 
 
-def first_non_null(*cols) -> Column:
-    """The first argument that is not NULL."""
-    return F.coalesce(*[to_col(c) for c in cols])
-
-
 def split_first(c, sep: str = ",") -> tuple[Column, Column]:
     """Text before and after the first ``sep``, untrimmed.
 
@@ -47,11 +42,6 @@ def part_from_right(c, n: int) -> Column:
     return F.when(value != "", value)
 
 
-def replace_literal(c, old: str, new: str) -> Column:
-    """Replace every occurrence of ``old`` by ``new``."""
-    return F.replace(to_col(c), F.lit(old), F.lit(new))
-
-
 def strip_whitespace(c) -> Column:
     """Remove all Unicode whitespace, newlines included, from both ends."""
     return F.regexp_replace(to_col(c), r"(?U)\A\s+|\s+\z", "")

@@ -71,11 +71,6 @@ def number_within_groups(df: DataFrame, keys: list[str], order_by: list[str],
     return placed.join(runs, same).select(*[placed[c] for c in df.columns], number.alias(name))
 
 
-def mark_duplicates(df: DataFrame, keys: list[str], order_by: list[str], name: str = "row_num") -> DataFrame:
-    """Number rows within each group of equal ``keys`` from 1; above 1 marks a repeat."""
-    return number_within_groups(df, keys, order_by, name=name, start=1)
-
-
 def zip_by_position(frames: list[DataFrame], order_by: list[list[str]], keys: tuple[str, ...] = (),
                     name: str = "position") -> DataFrame:
     """Put frames side by side by row position, padding shorter ones with NULL.

@@ -195,36 +195,3 @@ def chunk_to_records(df: DataFrame, array_col: str, names: list[str], chunk: str
         i.alias(chunk), *[F.try_element_at(arr, i * width + (k + 1)).alias(n) for k, n in enumerate(names)]))
     keep = [c for c in df.columns if c != array_col]
     return df.select(*keep, F.explode(rows).alias("__r")).select(*keep, "__r.*")
-
-
-
-def page_urls(spark, template: str, first: int, count: int, shard_size: int = 100) -> DataFrame:
-    """Search-page URLs ``first .. first+count-1`` with their shard.
-
-    ``template`` holds ``%d`` where the page number goes; the shard is the
-    block of ``shard_size`` pages a page falls in, from 0.
-    """
-    pages = spark.range(first, first + count).withColumnRenamed("id", "page_no")
-    return pages.select(
-        (F.expr(f"(page_no - 1) div {shard_size}")).cast("int").alias("shard"),
-        F.col("page_no").cast("int").alias("page_no"),
-        F.format_string(template, F.col("page_no")).alias("url"))
-
-
-def resolve_pages(links: DataFrame, pages: DataFrame, base_url: str | None = None,
-                  site_col: str = "site") -> DataFrame:
-    """Look each link up among the stored pages of its run date.
-
-    The URL is ``base_url`` (or the link's ``site`` column) plus ``href``.
-    The stored page must have opened (status 200, html present); of several
-    copies the lowest page id wins.  Links without such a page keep NULL
-    page columns and ``error`` set to ``'not open'``.
-    """
-    site = F.lit(base_url) if base_url is not None else F.col(site_col)
-    wanted = links.withColumn("url", F.concat(site, F.col("href")))
-    opened = pages.where((F.col("status") == 200) & F.col("html").isNotNull())
-    chosen = opened.groupBy("run_date", "url").agg(F.min("page_id").alias("page_id"))
-    resolved = wanted.join(chosen, ["run_date", "url"], "left")
-    bodies = opened.select("page_id", "html")
-    return (resolved.join(bodies, "page_id", "left")
-            .withColumn("error", F.when(F.col("page_id").isNull(), F.lit("not open"))))

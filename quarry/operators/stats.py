@@ -135,10 +135,3 @@ def encode_categories(df: DataFrame, codes: DataFrame, columns: list[str],
         out = out.join(dim, out[c].cast("string") == dim[f"__v_{c}"], "left")
         coded[c] = F.coalesce(F.col(f"__c_{c}"), F.lit(-1)).alias(c)
     return out.select(*[coded.get(c, F.col(c)) for c in df.columns])
-
-
-def unstack_matrix(matrix: DataFrame, row_col: str = "col_a") -> DataFrame:
-    """Wide square matrix (one row per column, one field per column) to long pairs."""
-    value_cols = [c for c in matrix.columns if c != row_col]
-    return matrix.unpivot(row_col, value_cols, "col_b", "r")
-

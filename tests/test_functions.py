@@ -105,11 +105,6 @@ def test_extract_coordinates(spark):
     assert one(spark, None, Q.extract_coordinates) is None
 
 
-def test_digit_signature(spark):
-    assert one(spark, "/flat-12345/", Q.digit_signature) == "1234"
-    assert one(spark, "/x", Q.digit_signature) == ""
-
-
 @pytest.mark.parametrize("text,expected", [("1.200 m²", "1200"), ("3 quartos", "3"), ("1 suíte", "1"),
                                            ("2 banheiros", "2"), ("0 garagens", "0")])
 def test_strip_units(spark, text, expected):

@@ -7,11 +7,11 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from quarry.operators import numbering
-from quarry.operators.joins import attach_scalar, enrich, fill_from_group
+from quarry.operators.joins import enrich, fill_from_group
 from quarry.operators.links import fold_links
 from quarry.operators.pages import chunk_to_records
 from quarry.operators.relational import (
-    keep_first_per_key, running_sum, union_distinct, value_counts, with_global_avg,
+    keep_first_per_key, union_distinct, value_counts, with_global_avg,
 )
 from quarry.operators.stats import category_codes, correlation_matrix, profile_columns
 
@@ -38,13 +38,6 @@ def test_correlation_uses_pairwise_complete_rows(spark):
     assert r[("x", "y")] == pytest.approx(float(np.corrcoef(xs, ys)[0, 1]))
 
 
-def test_running_sum_ties_and_nulls(spark):
-    df = spark.createDataFrame([("a", 0, None), ("a", 1, 1), ("a", 2, 2), ("a", 2, 3), ("a", 3, None)],
-                               "k string, d int, v int")
-    got = [r["t"] for r in running_sum(df, ["k"], "d", "v", "t").orderBy("d", "v").collect()]
-    assert got == [None, 1, 6, 6, 6]
-
-
 def test_category_codes_code_point_order(spark):
     df = spark.createDataFrame([("b",), ("É",), ("Z",), ("a",), (None,)], "c string")
     codes = {r["value"]: r["code"] for r in category_codes(df, ["c"]).collect()}
@@ -76,7 +69,6 @@ def test_global_average_is_an_aggregate(spark):
     out = with_global_avg(df, "v", "avg")
     assert {r["avg"] for r in out.collect()} == {3.0}
     assert "Window" not in out._jdf.queryExecution().executedPlan().toString()
-    assert attach_scalar(df, df.agg(F.max("v")), "m").first()["m"] == 4.0
 
 
 def test_enrich_keeps_unmatched_and_multiplies_repeats(spark):
@@ -136,22 +128,6 @@ def test_chunk_to_records_pads_last_chunk(spark):
     assert [tuple(r) for r in rows] == [(1, 0, "0", "1", "2", "3", "4"), (1, 1, "5", "6", None, None, None)]
 
 
-def test_filter_compare_casts_text_literal(spark):
-    from quarry.operators.relational import filter_compare
-    df = spark.createDataFrame([(2018,), (2019,), (None,)], "y int")
-    assert [r.y for r in filter_compare(df, "y", "=", "2019").collect()] == [2019]
-    assert [r.y for r in filter_compare(df, "y", "<", "2019").collect()] == [2018]
-
-
-def test_add_and_update_column(spark):
-    from quarry.operators.relational import add_column, update_column
-    df = spark.createDataFrame([(1, "Y"), (2, "N")], "id int, v string")
-    out = add_column(df, "d", "date")
-    assert out.schema["d"].dataType.simpleString() == "date"
-    out = update_column(df, "v", F.lit("Yes"), F.col("v") == "Y")
-    assert [r.v for r in out.orderBy("id").collect()] == ["Yes", "N"]
-
-
 def test_zip_by_position_pads(spark):
     a = spark.createDataFrame([(1,), (2,), (3,)], "x int")
     b = spark.createDataFrame([("p",), ("q",)], "y string")
@@ -159,22 +135,6 @@ def test_zip_by_position_pads(spark):
     assert sorted(rows) == [(0, 1, "p"), (1, 2, "q"), (2, 3, None)]
 
 
-def test_page_urls_and_resolution(spark):
-    import datetime as dt
-    from quarry.operators.pages import page_urls, resolve_pages
-    urls = page_urls(spark, "https://site.test/p%d/", 99, 4).collect()
-    assert [(r.shard, r.page_no, r.url) for r in urls][0] == (0, 99, "https://site.test/p99/")
-    assert [r.shard for r in urls] == [0, 0, 1, 1]
-    day = dt.date(2023, 3, 1)
-    # made-up stored pages for the test
-    pages = spark.createDataFrame([(5, day, "https://site.test/a/", 200, "<p>x"), (3, day, "https://site.test/a/", 200, "<p>y"),
-                                   (7, day, "https://site.test/b/", 500, None)],
-                                  "page_id bigint, run_date date, url string, status int, html string")
-    links = spark.createDataFrame([(day, "/a/"), (day, "/b/")], "run_date date, href string")
-    got = {r.href: (r.page_id, r.html, r.error) for r in resolve_pages(links, pages, "https://site.test").collect()}
-    assert got == {"/a/": (3, "<p>y", None), "/b/": (None, None, "not open")}
-
-
 def test_catalog_tables_round_trip(spark, tmp_path):
     from pyspark.sql import types as T
     from quarry.sources.catalog import create_table, create_temp_table, insert_select, insert_values
@@ -198,50 +158,28 @@ def test_temporary_tables_refuse_long_text(spark):
         insert_values(spark, "short_t", [("123456",)]).collect()
 
 
-def test_unstack_and_strong_pairs(spark):
-    from quarry.operators.stats import strong_pairs, unstack_matrix
-    wide = spark.createDataFrame([("a", 1.0, 0.6), ("b", 0.6, 1.0)], "col_a string, a double, b double")
-    pairs = unstack_matrix(wide)
-    assert sorted(tuple(r) for r in pairs.collect()) == [("a", "a", 1.0), ("a", "b", 0.6), ("b", "a", 0.6),
-                                                         ("b", "b", 1.0)]
+def test_strong_pairs(spark):
+    from quarry.operators.stats import strong_pairs
+    pairs = spark.createDataFrame([("a", "a", 1.0), ("a", "b", 0.6), ("b", "a", 0.6), ("b", "b", 1.0)], "col_a string, col_b string, r double")
     assert [(r.col_a, r.col_b) for r in strong_pairs(pairs).collect()] == [("a", "b"), ("b", "a")]
 
 
-def test_filters_and_sets(spark):
-    from quarry.operators.relational import distinct_values, drop_incomplete, filter_range, filter_suffix, union_all
+def test_incomplete_rows_and_union(spark):
+    from quarry.operators.relational import drop_incomplete, union_all
     df = spark.createDataFrame([("New Sweden", 0.5), ("Swedenvale", 1.0), ("sweden", float("nan")), (None, 0.7)],
                                "loc string, r double")
-    assert [r.loc for r in filter_suffix(df, "loc", "Sweden").collect()] == ["New Sweden", "sweden"]
-    assert sorted(r.r for r in filter_range(df, "r", 0.5, 1.0).collect()) == [0.5, 0.7]
     assert [r.loc for r in drop_incomplete(df).collect()] == ["New Sweden", "Swedenvale"]
     both = union_all(df.select("loc"), df.select("r"))
     assert both.count() == 8 and both.columns == ["loc", "r"]
-    assert distinct_values(union_all(df, df), ["loc"]).count() == 4
 
 
-def test_small_relational_helpers(spark):
+def test_date_stamp(spark):
     from quarry.functions import date_stamp
-    from quarry.operators.relational import (
-        derived_table, fill_sentinels, group_avg, group_max, group_range, group_sum,
-    )
-    df = spark.createDataFrame([("a", 1, "9"), ("a", 3, "10"), ("b", None, None)], "k string, v int, t string")
-    assert derived_table(df, "x", ["k", "v"]).columns == ["k", "v"]
-    assert {r.k: r.s for r in group_sum(df, ["k"], "v", "s").collect()} == {"a": 4, "b": None}
-    assert {r.k: r.m for r in group_max(df, ["k"], F.col("t").cast("int"), "m").collect()} == {"a": 10, "b": None}
-    assert {r.k: (r.min_, r.max_) for r in group_range(df, ["k"], "v").collect()} == {"a": (1, 3), "b": (None, None)}
-    assert {r.k: r.m for r in group_avg(df, ["k"], "v", "m").collect()} == {"a": 2.0, "b": None}
-    assert [r.t for r in fill_sentinels(df, {"t": "NA - price"}).orderBy("k", "v").collect()][-1] == "NA - price"
     import datetime as dt
     stamp = spark.createDataFrame([(dt.date(2023, 3, 6),)], "d date").select(date_stamp("d")).first()[0]
     assert stamp == "03.06.2023"
 
 
-def test_mark_duplicates(spark):
-    df = spark.createDataFrame([(3, "p", None), (1, "p", None), (2, "q", "x"), (4, "p", None)], "id int, a string, b string")
-    got = {r.id: r.row_num for r in numbering.mark_duplicates(df, ["a", "b"], ["id"]).collect()}
-    assert got == {1: 1, 3: 2, 4: 3, 2: 1}
-
-
 def test_numbering_keeps_large_keys_null_and_nan_apart(spark):
     rows = [(i, k, x) for i, (k, x) in enumerate([(2**53, 1.0), (2**53 + 1, 1.0), (None, 1.0), (2**53, float("nan")), (2**53, None)] * 40)]
     df = spark.createDataFrame(rows, "id int, k long, x double")

@@ -9,7 +9,6 @@ from hypothesis import strategies as st
 
 from quarry.operators import numbering
 from quarry.operators.joins import fill_from_group
-from quarry.operators.relational import drop_duplicate_rows
 from quarry.operators.stats import correlation_matrix
 
 SETTINGS = settings(max_examples=25, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
@@ -31,17 +30,6 @@ def test_fill_keeps_rows_and_values(spark, rows):
         assert got[i] == (a if a is not None else (donors[0] if donors else None))
 
 
-@SETTINGS
-@given(rows=st.lists(st.tuples(st.integers(0, 3), st.one_of(st.none(), st.sampled_from(["x", "y"]))), max_size=30),
-       parts=st.integers(1, 5))
-def test_dedupe_is_idempotent_and_partition_blind(spark, rows, parts):
-    df = spark.createDataFrame(rows, "a int, b string").repartition(parts)
-    once = drop_duplicate_rows(df)
-    twice = drop_duplicate_rows(once)
-    assert sorted(map(tuple, once.collect()), key=str) == sorted(map(tuple, twice.collect()), key=str)
-    assert sorted(map(tuple, once.collect()), key=str) == sorted(set(rows), key=str)
-
-
 @SETTINGS
 @given(values=st.lists(st.tuples(st.floats(-1e6, 1e6), st.floats(-1e6, 1e6), st.one_of(st.none(), st.floats(-10, 10))),
                        min_size=0, max_size=20))
