@@ -3,9 +3,14 @@
 import pytest
 
 from quarry.llm.web_archive import archived_pages
-from quarry.session import OUTPUT_CONF, output_root
+from quarry.session import OUTPUT_CONF, output_root, table_path
 from tests.helpers import data_dir
 
+# Tables that jobs publish.
+PUBLISHED = [
+    "housing_sales_clean",
+]
+
 
 @pytest.fixture
 def cluster(spark, monkeypatch, tmp_path):
@@ -22,6 +27,11 @@ def test_archives_go_beside_the_checkpoints(spark, cluster, tmp_path):
     assert any((tmp_path / "quarry" / "web_archives").iterdir())
 
 
+@pytest.mark.parametrize("table", PUBLISHED)
+def test_tables_go_beside_the_checkpoints(spark, cluster, tmp_path, table):
+    assert table_path(spark, table, "/raw").startswith(f"{tmp_path}/quarry/{table}-")
+
+
 def test_no_shared_folder_is_refused(spark, cluster, monkeypatch):
     cluster["spark.checkpoint.dir"] = None
     monkeypatch.setattr(spark.sparkContext, "getCheckpointDir", lambda: None)
