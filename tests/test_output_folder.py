@@ -9,6 +9,7 @@ from tests.helpers import data_dir
 # Tables that jobs publish.
 PUBLISHED = [
     "housing_sales_clean",
+    "listings_clean",
 ]
 
 
