@@ -10,6 +10,7 @@ from tests.helpers import data_dir
 PUBLISHED = [
     "housing_sales_clean",
     "listings_clean",
+    "covid_deaths_typed",
 ]
 
 
