@@ -11,6 +11,7 @@ PUBLISHED = [
     "housing_sales_clean",
     "listings_clean",
     "covid_deaths_typed",
+    "daily_listing_csv",
 ]
 
 
