@@ -12,6 +12,7 @@ PUBLISHED = [
     "listings_clean",
     "covid_deaths_typed",
     "daily_listing_csv",
+    "listing_snapshot",
 ]
 
 
