@@ -13,6 +13,7 @@ PUBLISHED = [
     "covid_deaths_typed",
     "daily_listing_csv",
     "listing_snapshot",
+    "housing_sales_dedup",
 ]
 
 
