@@ -14,6 +14,7 @@ PUBLISHED = [
     "daily_listing_csv",
     "listing_snapshot",
     "housing_sales_dedup",
+    "housing_sales_upsert",
 ]
 
 
