@@ -15,6 +15,7 @@ PUBLISHED = [
     "listing_snapshot",
     "housing_sales_dedup",
     "housing_sales_upsert",
+    "listing_backfill",
 ]
 
 
