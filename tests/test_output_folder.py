@@ -16,6 +16,7 @@ PUBLISHED = [
     "housing_sales_dedup",
     "housing_sales_upsert",
     "listing_backfill",
+    "listing_fetch_rejects",
 ]
 
 
