@@ -17,6 +17,7 @@ PUBLISHED = [
     "housing_sales_upsert",
     "listing_backfill",
     "listing_fetch_rejects",
+    "real_estate_listings",
 ]
 
 
