@@ -18,6 +18,7 @@ PUBLISHED = [
     "listing_backfill",
     "listing_fetch_rejects",
     "real_estate_listings",
+    "sale_price_summaries",
 ]
 
 
