@@ -19,6 +19,7 @@ PUBLISHED = [
     "listing_fetch_rejects",
     "real_estate_listings",
     "sale_price_summaries",
+    "current_listings",
 ]
 
 
