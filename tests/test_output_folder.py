@@ -20,6 +20,7 @@ PUBLISHED = [
     "real_estate_listings",
     "sale_price_summaries",
     "current_listings",
+    "staff_roster",
 ]
 
 
