@@ -21,6 +21,7 @@ PUBLISHED = [
     "sale_price_summaries",
     "current_listings",
     "staff_roster",
+    "staff_permanent",
 ]
 
 
