@@ -22,6 +22,7 @@ PUBLISHED = [
     "current_listings",
     "staff_roster",
     "staff_permanent",
+    "percent_population_vaccinated_staging",
 ]
 
 
