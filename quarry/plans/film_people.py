@@ -36,10 +36,12 @@ def standings(people: DataFrame, ties: DataFrame, damping: float = DAMPING) -> D
     beforehand.  The others are found step by step.  As ties go both ways,
     each step may overshoot by a known amount (Chebyshev's method), which
     needs about a third of the steps of plain repetition.  A step joins and
-    sums the ties; its result is checkpointed to shared storage.
+    sums the ties; its result is checkpointed to shared storage.  All joins
+    merge sorted rows: Spark takes the ties for smaller than they are, as one
+    film makes many, and would gather them in its driver to broadcast them.
     """
     total = ties.groupBy("giver").agg(F.sum("films").alias("total"))
-    flows = checkpointed(ties.join(total, "giver").select("giver", "taker", (F.col("films") / F.col("total")).alias("share")))
+    flows = checkpointed(ties.join(total.hint("merge"), "giver").select("giver", "taker", (F.col("films") / F.col("total")).alias("share")))
     tied = total.select(F.col("giver").alias("person"))
     n, n_tied = people.count(), tied.count()
     if not n:
@@ -48,15 +50,15 @@ def standings(people: DataFrame, ties: DataFrame, damping: float = DAMPING) -> D
     now = checkpointed(tied.select("person", F.lit(1 / n).alias("now"), F.lit(0.0).alias("before")))
     stretch = 1.0
     for step in range(MOST_STEPS if n_tied else 0):
-        given = (flows.join(now.select(F.col("person").alias("giver"), "now"), "giver")
+        given = (flows.join(now.select(F.col("person").alias("giver"), "now").hint("merge"), "giver")
                  .groupBy(F.col("taker").alias("person")).agg(F.sum(F.col("share") * F.col("now")).alias("given")))
         following = base + damping * F.col("given")
-        now = checkpointed(now.join(given, "person").select(
+        now = checkpointed(now.join(given.hint("merge"), "person").select(
             "person", (stretch * (following - F.col("before")) + F.col("before")).alias("now"), F.col("now").alias("before")))
         if now.agg(F.max(F.abs(F.col("now") / F.col("before") - 1))).first()[0] < SETTLED:
             break
         stretch = 1 / (1 - damping ** 2 / 2) if step == 0 else 1 / (1 - damping ** 2 * stretch / 4)
-    return people.join(now, "person", "left").withColumn("standing", F.coalesce("now", F.lit(base))).drop("now", "before")
+    return people.join(now.hint("merge"), "person", "left").withColumn("standing", F.coalesce("now", F.lit(base))).drop("now", "before")
 
 
 def film_people_ranking(spark: SparkSession, base: str) -> DataFrame:

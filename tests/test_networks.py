@@ -5,6 +5,8 @@ import random
 
 import numpy as np
 
+from quarry.operators.stats import checkpointed
+from quarry.plans import film_people
 from quarry.plans.film_people import film_ties, standings
 from quarry.plans.identities import same_properties
 from quarry.plans.listings import TEXT_FIELDS
@@ -36,6 +38,16 @@ def test_no_films_and_no_ties(spark):
     assert [round(r.standing, 9) for r in alone] == [0.5, 0.5]
 
 
+def test_no_step_gathers_people_or_ties_to_broadcast_them(spark, monkeypatch, capsys, tmp_path):
+    monkeypatch.setattr(film_people, "checkpointed", lambda df: df.explain() or checkpointed(df))
+    table = spark.createDataFrame([("a", "x", "y", None), ("b", "y", "z", None)], "name string, director string, writer string, star string")
+    table.write.parquet(f"{tmp_path}/movies")  # Spark knows the size of files
+    people, ties = map(checkpointed, film_ties(spark.read.parquet(f"{tmp_path}/movies")))
+    standings(people, ties).explain()
+    plans = capsys.readouterr().out
+    assert "SortMergeJoin" in plans and "Broadcast" not in plans
+
+
 def test_same_property_equals_all_pairs(spark):
     rng = random.Random(2)
     homes = [[rng.choice([None, "", "0", f"v{rng.randrange(4)}"]) for _ in TEXT_FIELDS] for _ in range(60)]
