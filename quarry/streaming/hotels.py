@@ -26,15 +26,17 @@ def revenue_state(bookings: DataFrame, excluded_deposit: str = "No Deposit") ->
 
 
 def hotel_revenue_stream(spark: SparkSession, base: str) -> DataFrame:
-    """Read the yearly exports as one stream (one file per batch) and keep revenue current.
+    """Read the yearly exports as one stream and keep revenue current.
 
     The result has one row per group, so each micro-batch republishes the
-    whole table; the checkpoint makes restarts exact.
+    whole table; the checkpoint makes restarts exact.  All files that have
+    arrived go into one micro-batch, as each has a fixed cost: an export may
+    be a folder of many files.
     """
     source = f"{base.rstrip('/')}/{YEARLY_EXPORTS}"
     folder = stream_folder(spark, "hotel_revenue", source)
     out = f"{folder}/table"
-    stream = stream_table(spark, base, "hotels_2018", max_files=1, pattern=YEARLY_EXPORTS)
+    stream = stream_table(spark, base, "hotels_2018", pattern=YEARLY_EXPORTS)
     writer = (revenue_state(stream).writeStream.outputMode("complete")
               .foreachBatch(overwrite_with(out))
               .option("checkpointLocation", f"{folder}/state"))

@@ -1,11 +1,13 @@
 """Streaming jobs equal their batch forms and survive a restart."""
 
+import os
 import shutil
 import tempfile
 
 from pyspark.sql import functions as F
 
 from quarry.plans import hotels_sql, listings
+from quarry.session import stream_folder
 from quarry.sources.tables import scan_table
 from quarry.streaming import hotels, vaccinations, vaccinations_sql
 from quarry.streaming import listings as listings_stream
@@ -26,6 +28,17 @@ def test_hotel_revenue_stream_restart(spark):
     compare(hotels.hotel_revenue_stream(spark, folder), folder, hotels_sql.HOTEL_REVENUE_SQL)
 
 
+def test_files_of_an_export_share_a_batch(spark, tmp_path):
+    # Made-up bookings, in a folder of three files; one comes twice.
+    schema = "hotel string, arrival_date_year int, deposit_type string, stays_in_weekend_nights int, stays_in_week_nights int, adr double"
+    rows = [("City", 2018, "Refundable", 1, n, 100.0) for n in (1, 2, 2)]
+    for row in rows:
+        spark.createDataFrame([row], schema).coalesce(1).write.mode("append").parquet(f"{tmp_path}/hotels_2018.parquet")
+    assert [r.revenue for r in hotels.hotel_revenue_stream(spark, str(tmp_path)).collect()] == [500.0]
+    folder = stream_folder(spark, "hotel_revenue", f"{tmp_path}/{hotels.YEARLY_EXPORTS}").removeprefix("file:")
+    assert [f for f in os.listdir(f"{folder}/state/commits") if f.isdigit()] == ["0"]
+
+
 def test_vaccination_totals_stream(spark):
     base = copy_tables(["covid_vaccinations"], "odd")
     compare(vaccinations.vaccination_running_totals_stream(spark, base), base,
@@ -51,7 +64,6 @@ def _land_in_parts(spark, name: str, scale: str = "odd"):
     folder = tempfile.mkdtemp(prefix="stream-parts-")
     target = f"{folder}/{name}.parquet"
     first, second = rows.randomSplit([0.5, 0.5], seed=3)
-    import os
     os.makedirs(target)
     _write(first, f"{target}/part-0.parquet")
     # the second landing repeats part of the first, so repeats cross batches
@@ -77,7 +89,6 @@ def test_vaccination_totals_stream_picks_up_new_files(spark):
 
 def test_clean_listings_stream_dedupes_across_landings(spark):
     import datetime as dt
-    import os
 
     from quarry.streaming import listings_sql
     rows = spark.read.parquet(f"{data_dir('sf0.01')}/raw_listings.parquet")
