@@ -2,9 +2,10 @@
 
 Positions become points of the unit sphere and are sorted into cubes, so
 neither the date line nor the poles need care.  Each position first looks for
-the smallest cube around it that holds enough neighbours.  That bounds how far
-away the nearest ones can be, and the cubes within this bound hold every
-candidate.  Dense and empty areas thus cost about the same for a position.
+the smallest cube around it that holds enough neighbours.  Those neighbours
+bound how far away the nearest ones can be, and the cubes around the position
+hold every candidate within this reach.  Dense and empty areas thus cost about
+the same for a position.
 """
 
 from __future__ import annotations
@@ -39,7 +40,9 @@ def nearest_on_sphere(points: DataFrame, key: str, group: str, count: int) -> Da
     ``key``; equal distances go by key.  ``nearest`` lists the others' rows,
     fewer where the group has fewer.  Points at one position are searched for
     once, and no more of them than an answer can hold are candidates, so a
-    crowded position costs no more than any other.
+    crowded position costs no more than any other.  Only candidates within
+    reach are sorted.  The joins merge sorted rows, since each point stands in
+    a cube of every level, which is far more than Spark expects to broadcast.
     """
     position = [group, "latitude", "longitude"]
     up, round_ = F.radians("latitude"), F.radians("longitude")
@@ -53,19 +56,23 @@ def nearest_on_sphere(points: DataFrame, key: str, group: str, count: int) -> Da
                                        .withColumn("cube", _cube(F.col("level"))).drop("x", "y", "z"))
     enough = (in_cubes(stock, group).groupBy(group, "level", "cube").count()
               .where(F.col("count") > count).drop("count"))
-    smallest = (in_cubes(places, *position).join(enough, [group, "level", "cube"])
-                .groupBy(*position).agg(F.max("level").alias("level")))
+    smallest = (in_cubes(places, *position).join(enough.hint("merge"), [group, "level", "cube"])
+                .groupBy(*position).agg(F.max(F.struct("level", "cube")).alias("smallest")).select(*position, "smallest.*"))
+    found = in_cubes(stock.withColumn("other", F.struct(*points.columns)), group, "other")
+    distance = half_chord_squared(F.col("latitude"), F.col("longitude"), F.col("other.latitude"), F.col("other.longitude"))
+    # The slack covers rounding.
+    reach = F.get(F.sort_array(F.collect_list(distance)), F.lit(count)) * (1 + 1e-9)
+    reaches = (smallest.join(found.hint("merge"), [group, "level", "cube"])
+               .groupBy(*position, "level").agg(reach.alias("reach")))
     # The neighbours in a cube are less than two sides away: in the cubes of twice that side around the position.
     moves = F.array(*[F.array(*map(F.lit, (a, b, c))) for a in (-1, 0, 1) for b in (-1, 0, 1) for c in (-1, 0, 1)])
-    searched = (places.join(smallest, position, "left")
+    searched = (places.join(reaches.hint("merge"), position, "left")
                 .withColumn("level", F.greatest(F.coalesce("level", F.lit(0)) - 1, F.lit(0)))
                 .withColumn("move", F.explode(moves)).withColumn("cube", _cube(F.col("level"), F.col("move")))
-                .select(*position, "level", "cube"))
-    found = in_cubes(stock.withColumn("other", F.struct(*points.columns)), group, "other")
-    distance = half_chord_squared(F.col("latitude"), F.col("longitude"), F.col("other.latitude"), F.col("other.longitude"))
+                .select(*position, "reach", "level", "cube"))
     rank = F.row_number().over(Window.partitionBy(*position).orderBy("distance", f"other.{key}"))
-    nearest = (searched.join(found, [group, "level", "cube"]).withColumn("distance", distance)
-               .withColumn("rank", rank).where(F.col("rank") <= count + 1)
+    nearest = (searched.join(found.hint("merge"), [group, "level", "cube"]).withColumn("distance", distance)
+               .where("reach is null or distance <= reach").withColumn("rank", rank).where(F.col("rank") <= count + 1)
                .groupBy(*position).agg(F.array_sort(F.collect_list(F.struct("rank", "other"))).alias("nearest")))
     others = F.filter(F.transform("nearest", lambda n: n["other"]), lambda o: o[key] != F.col(key))
-    return points.join(nearest, position).withColumn("nearest", F.slice(others, 1, count)).select(*points.columns, "nearest")
+    return points.join(nearest.hint("merge"), position).withColumn("nearest", F.slice(others, 1, count)).select(*points.columns, "nearest")

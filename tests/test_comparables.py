@@ -39,6 +39,14 @@ def test_nearest_listings_equal_a_full_search(spark):
     assert got["only"] == ([], None)
 
 
+def test_points_in_cubes_are_not_gathered_to_broadcast_them(spark, capsys, tmp_path):
+    points = spark.createDataFrame([(f"u{i}", "House", i / 7, i / 9, 1.0) for i in range(30)], SCHEMA)
+    points.write.parquet(f"{tmp_path}/points")  # Spark knows the size of files
+    with_comparables(spark.read.parquet(f"{tmp_path}/points")).explain()
+    plan = capsys.readouterr().out
+    assert "SortMergeJoin" in plan and "Broadcast" not in plan
+
+
 def test_latest_record_with_position_and_price_counts(spark):
     schema = "page_id long, run_date date, url string, property_type string, area string, coordinates array<string>, price string"
     day = F.to_date(F.lit("2023-03-01"))
