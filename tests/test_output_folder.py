@@ -1,10 +1,14 @@
 """Jobs that publish tables find shared storage on a cluster whose warehouse is Spark's default folder."""
 
+import datetime as dt
+
 import pytest
 
 from quarry.llm.web_archive import archived_pages
+from quarry.plans import housing
 from quarry.session import OUTPUT_CONF, output_root, table_path
 from tests.helpers import data_dir
+from tests.test_pages import pages
 
 # Tables that jobs publish.
 PUBLISHED = [
@@ -26,13 +30,17 @@ PUBLISHED = [
 ]
 
 
-@pytest.fixture
-def cluster(spark, monkeypatch, tmp_path):
-    """The session as it looks on a cluster where only the checkpoint directory is named."""
-    named = {"spark.sql.warehouse.dir": "file:/home/someone/spark-warehouse", OUTPUT_CONF: None, "spark.checkpoint.dir": str(tmp_path)}
+@pytest.fixture(params=["spark://cluster:7077", "local-cluster[3,4,10240]"])
+def cluster(request, spark, monkeypatch, tmp_path):
+    """The session as it looks on a cluster where only the checkpoint directory is named.
+
+    Spark's default warehouse lies below a file there, so it can't be written.
+    """
+    (tmp_path / "file").touch()
+    named = {"spark.sql.warehouse.dir": f"file:{tmp_path}/file/spark-warehouse", OUTPUT_CONF: None, "spark.checkpoint.dir": str(tmp_path)}
     get = type(spark.conf).get
     monkeypatch.setattr(type(spark.conf), "get", lambda conf, key, *default: named[key] if key in named else get(conf, key, *default))
-    monkeypatch.setattr(spark.sparkContext, "master", "spark://cluster:7077")
+    monkeypatch.setattr(spark.sparkContext, "master", request.param)
     return named
 
 
@@ -51,3 +59,42 @@ def test_no_shared_folder_is_refused(spark, cluster, monkeypatch):
     monkeypatch.setattr(spark.sparkContext, "getCheckpointDir", lambda: None)
     with pytest.raises(ValueError, match="one machine"):
         output_root(spark)
+
+
+@pytest.mark.parametrize("master", ["local", "local[*]", "local[4,2]"])
+def test_one_machine_keeps_its_default_warehouse(spark, cluster, tmp_path, monkeypatch, master):
+    monkeypatch.setattr(spark.sparkContext, "master", master)
+    assert output_root(spark) == f"file:{tmp_path}/file/spark-warehouse/quarry"
+
+
+# Jobs run whole on such a cluster, with a table that each publishes.
+JOBS = [
+    (housing.clean_housing_sales, "housing_sales_clean"),
+]
+
+
+@pytest.fixture(scope="module")
+def raw(spark, tmp_path_factory):
+    """Small raw tables; all their rows are made up for the test."""
+    folder, day = str(tmp_path_factory.mktemp("raw")), dt.datetime(2023, 3, 1)
+    sale = {"UniqueID": 1, "ParcelID": "P1", "PropertyAddress": "1 OAK ST, JOETON", "SaleDate": day, "SalePrice": 1000.0, "LegalReference": "L1",
+            "SoldAsVacant": "N", "OwnerAddress": "1 OAK ST, JOETON, TN"}
+    landed = {"run_date": day.date(), "property_type": "House", "bedroom": "2", "bathroom": "1", "area": "60", "address": "Rua B, 12, Natal",
+              "coordinates": "['-5.8', '-35.2']", "price": "1,000"}
+    shards = [landed | {"shard": 1, "landed_at": day, "row_no": 0}, landed | {"shard": 2, "landed_at": day + dt.timedelta(9), "row_no": 0, "area": "70"}]
+    place = {"iso_code": "BRA", "continent": "South America", "location": "Brazil", "date": day}
+    employee = {"EmployeeID": "7", "Jobtitle": "Clerk", "Salary": "100"}
+    for name, rows in {"housing_sales": [sale], "raw_listings": shards, "covid_deaths": [place | {"population": 100.0}],
+                       "covid_vaccinations": [place | {"new_vaccinations": "5"}],
+                       "staff_rows": [employee | {"target": "temp"}, employee | {"target": "permanent"}]}.items():
+        schema = spark.read.parquet(f"{data_dir('sf0.001')}/{name}.parquet").schema
+        spark.createDataFrame([tuple(r.get(c) for c in schema.names) for r in rows], schema).write.parquet(f"{folder}/{name}.parquet")
+    pages(spark).write.parquet(f"{folder}/listing_pages.parquet")
+    return folder
+
+
+@pytest.mark.parametrize("cluster", ["local-cluster[3,4,10240]"], indirect=True)
+@pytest.mark.parametrize("job, table", JOBS, ids=[job.__name__ for job, _ in JOBS])
+def test_jobs_publish_where_the_start_folder_cannot_be_written(spark, cluster, tmp_path, raw, job, table):
+    assert job(spark, raw).collect()
+    assert list((tmp_path / "quarry").glob(f"{table}*"))
