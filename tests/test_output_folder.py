@@ -5,7 +5,7 @@ import datetime as dt
 import pytest
 
 from quarry.llm.web_archive import archived_pages
-from quarry.plans import housing, listings
+from quarry.plans import epidemic, housing, listings
 from quarry.session import OUTPUT_CONF, output_root, table_path
 from tests.helpers import data_dir
 from tests.test_pages import pages
@@ -71,6 +71,7 @@ def test_one_machine_keeps_its_default_warehouse(spark, cluster, tmp_path, monke
 JOBS = [
     (housing.clean_housing_sales, "housing_sales_clean"),
     (listings.clean_listings, "listings_clean"),
+    (epidemic.covid_deaths_typed, "covid_deaths_typed"),
 ]
 
 
