@@ -72,6 +72,7 @@ JOBS = [
     (housing.clean_housing_sales, "housing_sales_clean"),
     (listings.clean_listings, "listings_clean"),
     (epidemic.covid_deaths_typed, "covid_deaths_typed"),
+    (listings.daily_listing_csv, "daily_listing_csv"),
 ]
 
 
