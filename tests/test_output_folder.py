@@ -73,6 +73,7 @@ JOBS = [
     (listings.clean_listings, "listings_clean"),
     (epidemic.covid_deaths_typed, "covid_deaths_typed"),
     (listings.daily_listing_csv, "daily_listing_csv"),
+    (listings.harvest_listings, "listing_snapshot"),
 ]
 
 
