@@ -74,6 +74,7 @@ JOBS = [
     (epidemic.covid_deaths_typed, "covid_deaths_typed"),
     (listings.daily_listing_csv, "daily_listing_csv"),
     (listings.harvest_listings, "listing_snapshot"),
+    (housing.housing_sales_deduplicated, "housing_sales_dedup"),
 ]
 
 
