@@ -75,6 +75,7 @@ JOBS = [
     (listings.daily_listing_csv, "daily_listing_csv"),
     (listings.harvest_listings, "listing_snapshot"),
     (housing.housing_sales_deduplicated, "housing_sales_dedup"),
+    (housing.housing_sales_upsert, "housing_sales_upsert"),
 ]
 
 
