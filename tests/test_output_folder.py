@@ -7,6 +7,7 @@ import pytest
 from quarry.llm.web_archive import archived_pages
 from quarry.plans import epidemic, housing, listings
 from quarry.session import OUTPUT_CONF, output_root, table_path
+from quarry.streaming import backfill
 from tests.helpers import data_dir
 from tests.test_pages import pages
 
@@ -76,6 +77,7 @@ JOBS = [
     (listings.harvest_listings, "listing_snapshot"),
     (housing.housing_sales_deduplicated, "housing_sales_dedup"),
     (housing.housing_sales_upsert, "housing_sales_upsert"),
+    (backfill.late_shard_backfill, "listing_backfill"),
 ]
 
 
