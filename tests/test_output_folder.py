@@ -78,6 +78,7 @@ JOBS = [
     (housing.housing_sales_deduplicated, "housing_sales_dedup"),
     (housing.housing_sales_upsert, "housing_sales_upsert"),
     (backfill.late_shard_backfill, "listing_backfill"),
+    (listings.listing_fetch_rejects, "listing_fetch_rejects"),
 ]
 
 
