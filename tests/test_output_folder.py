@@ -79,6 +79,7 @@ JOBS = [
     (housing.housing_sales_upsert, "housing_sales_upsert"),
     (backfill.late_shard_backfill, "listing_backfill"),
     (listings.listing_fetch_rejects, "listing_fetch_rejects"),
+    (listings.publish_listings_table, "real_estate_listings"),
 ]
 
 
