@@ -5,7 +5,7 @@ import datetime as dt
 import pytest
 
 from quarry.llm.web_archive import archived_pages
-from quarry.plans import epidemic, housing, listings
+from quarry.plans import epidemic, housing, listings, price_quantiles
 from quarry.session import OUTPUT_CONF, output_root, table_path
 from quarry.streaming import backfill
 from tests.helpers import data_dir
@@ -80,6 +80,7 @@ JOBS = [
     (backfill.late_shard_backfill, "listing_backfill"),
     (listings.listing_fetch_rejects, "listing_fetch_rejects"),
     (listings.publish_listings_table, "real_estate_listings"),
+    (price_quantiles.sale_price_quantiles, "sale_price_summaries"),
 ]
 
 
