@@ -81,6 +81,7 @@ JOBS = [
     (listings.listing_fetch_rejects, "listing_fetch_rejects"),
     (listings.publish_listings_table, "real_estate_listings"),
     (price_quantiles.sale_price_quantiles, "sale_price_summaries"),
+    (listings.published_listings_sync, "current_listings"),
 ]
 
 
