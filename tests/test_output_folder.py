@@ -5,7 +5,7 @@ import datetime as dt
 import pytest
 
 from quarry.llm.web_archive import archived_pages
-from quarry.plans import epidemic, housing, listings, price_quantiles
+from quarry.plans import epidemic, housing, listings, price_quantiles, staff
 from quarry.session import OUTPUT_CONF, output_root, table_path
 from quarry.streaming import backfill
 from tests.helpers import data_dir
@@ -82,6 +82,7 @@ JOBS = [
     (listings.publish_listings_table, "real_estate_listings"),
     (price_quantiles.sale_price_quantiles, "sale_price_summaries"),
     (listings.published_listings_sync, "current_listings"),
+    (staff.staff_roster_corrections, "staff_roster"),
 ]
 
 
