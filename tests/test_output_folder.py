@@ -83,6 +83,7 @@ JOBS = [
     (price_quantiles.sale_price_quantiles, "sale_price_summaries"),
     (listings.published_listings_sync, "current_listings"),
     (staff.staff_roster_corrections, "staff_roster"),
+    (staff.staff_tables_load, "staff_permanent"),
 ]
 
 
