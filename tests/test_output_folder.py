@@ -84,6 +84,7 @@ JOBS = [
     (listings.published_listings_sync, "current_listings"),
     (staff.staff_roster_corrections, "staff_roster"),
     (staff.staff_tables_load, "staff_permanent"),
+    (epidemic.vaccination_progress_table, "percent_population_vaccinated_staging"),
 ]
 
 
