listing_identities: match records by short keys

Symptom: listing_identities shuffled about twenty times the size of the listings it read.
Evidence: over 405,000 records (9 MB of Parquet) it wrote 178 MB of shuffle. 84 MB of it came from the step that finds equal records, which carried eight digests of 64 characters for every record.
Fix: that step now carries the texts themselves, and only the first of equal records gets keys. Keys are 16 bytes instead of 64 characters. The last join no longer works out each record's key twice.
Effect: at 1 GB of input CPU 470 -> 338 s, shuffle 2.03 -> 0.72 GB, spill 0.00 -> 0.00 GB, read 0.18 -> 0.18 GB, longest task 13 -> 7 s, peak JVM execution memory of a task 252 -> 118 MB; at 6 GB of input CPU 1635 -> 1086 s, shuffle 12.97 -> 4.75 GB, spill 0.00 -> 0.00 GB, read 1.07 -> 1.07 GB, longest task 40 -> 18 s, peak JVM execution memory of a task 872 -> 369 MB; with hot keys, at 1 GB of input CPU 558 -> 581 s, shuffle 3.17 -> 1.45 GB, spill 0.00 -> 0.00 GB, read 0.17 -> 0.17 GB, longest task 10 -> 8 s, peak JVM execution memory of a task 252 -> 203 MB.

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quarry.functions import strip_whitespace
@@ -14,6 +14,11 @@ from quarry.sources.tables import scan_table
 RECORD = ["run_date", "shard", "row_no"]
 
 
+def text_key(*parts: Column | str) -> Column:
+    """Short key of named texts: 16 bytes of a SHA-256, enough to tell any number of records apart."""
+    return F.substring(F.unhex(F.sha2(F.to_json(F.struct(*parts)), 256)), 1, 16)
+
+
 def same_properties(raw: DataFrame) -> DataFrame:
     """The first record of the property that each record describes.
 
@@ -21,20 +26,23 @@ def same_properties(raw: DataFrame) -> DataFrame:
     chain.  Two such records agree on one of the seven ways to leave a text
     out, so each way is a key and records meet at equal keys; no pair is
     compared.  Each key links its records to the first of them alone.
-    Records with equal texts are one from the start.
+    Records with equal texts are one from the start, and only the first of
+    them gets keys.
     """
-    texts = raw.select(*RECORD, F.sha2(F.to_json(F.struct(*[strip_whitespace(c).alias(c) for c in TEXT_FIELDS])), 256).alias("texts"),
-                       F.array(*[F.sha2(F.to_json(F.struct(F.lit(left_out).alias("without"), *[
-                           strip_whitespace(c).alias(c) for c in TEXT_FIELDS if c != left_out])), 256)
-                           for left_out in TEXT_FIELDS]).alias("keys"))
-    distinct = checkpointed(texts.groupBy("texts").agg(F.min(F.struct(*RECORD)).alias("record"), F.first("keys").alias("keys")))
+    records = (raw.select(*RECORD, *[strip_whitespace(c).alias(c) for c in TEXT_FIELDS])
+               .withColumn("texts", text_key(*TEXT_FIELDS)))
+    keys = [text_key(F.lit(left_out).alias("without"), *[f"first.{c}" for c in TEXT_FIELDS if c != left_out])
+            for left_out in TEXT_FIELDS]
+    distinct = checkpointed(records.groupBy("texts").agg(F.min(F.struct(*RECORD, *TEXT_FIELDS)).alias("first"))
+                            .select("texts", F.struct(*[f"first.{c}" for c in RECORD]).alias("record"), F.array(*keys).alias("keys")))
     keyed = distinct.select("record", F.explode("keys").alias("key"))
     first = keyed.groupBy("key").agg(F.min("record").alias("first"), F.count("*").alias("n")).where("n > 1").select("key", "first")
     links = keyed.join(first, "key").select(F.col("record").alias("a"), F.col("first").alias("b"))
     parts = connected_components(links).withColumnRenamed("node", "record")
     chosen = (distinct.join(parts, "record", "left")
               .select("texts", F.coalesce("component", "record").alias("first")))
-    return texts.join(chosen, "texts").select(*RECORD, *[F.col(f"first.{c}").alias(f"first_{c}") for c in RECORD])
+    # Every record's texts are among the chosen; an inner join would work the keys out twice, once to rule out NULL.
+    return records.join(chosen, "texts", "left").select(*RECORD, *[F.col(f"first.{c}").alias(f"first_{c}") for c in RECORD])
 
 
 def listing_identities(spark: SparkSession, base: str) -> DataFrame:

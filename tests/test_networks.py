@@ -6,12 +6,13 @@ import random
 import numpy as np
 
 from quarry.operators.stats import checkpointed
-from quarry.plans import film_people
+from quarry.plans import film_people, identities
 from quarry.plans.film_people import film_ties, standings
 from quarry.plans.identities import same_properties
 from quarry.plans.listings import TEXT_FIELDS
 
 DAY = dt.date(2023, 3, 1)
+RAW = "run_date date, shard int, row_no long, " + ", ".join(f"{c} string" for c in TEXT_FIELDS)
 
 
 def test_standings_equal_the_dense_solution(spark):
@@ -58,7 +59,7 @@ def test_same_property_equals_all_pairs(spark):
             home[rng.randrange(7)] = rng.choice(["new", None, f"x{i}"])
         rows.append((DAY + dt.timedelta(i % 3), 1 + i % 2, i, *[v if v is None or rng.random() < 0.7 else f" {v}\n" for v in home]))
     rows.append(rows[5])
-    table = spark.createDataFrame(rows, "run_date date, shard int, row_no long, " + ", ".join(f"{c} string" for c in TEXT_FIELDS))
+    table = spark.createDataFrame(rows, RAW)
     texts = {r[:3]: tuple(v if v is None else v.strip() for v in r[3:]) for r in rows}
     first = {k: k for k in texts}
     changed = True
@@ -71,3 +72,21 @@ def test_same_property_equals_all_pairs(spark):
     got = same_properties(table).collect()
     assert len(got) == len(rows) and {tuple(r[:3]): tuple(r[3:]) for r in got} == first
     assert 1 < len(set(first.values())) < len(first)
+
+
+def test_records_that_share_a_number_or_have_none_stay_one_property(spark):
+    later = DAY + dt.timedelta(1)
+    rows = [(DAY, 1, 1, *"abcdefg"), (later, 1, None, *"abcdefx"), (later, 1, None, *"hijklmn"), (later, 2, None, *[None] * 7),
+            (later, 2, 5, *[None] * 6, ""), (later, 2, 6, *[""] * 7), (later, 2, 6, *[""] * 7)]
+    got = same_properties(spark.createDataFrame(rows, RAW)).collect()
+    first = {(DAY, 1, 1): (DAY, 1, 1), (later, 1, None): (DAY, 1, 1), (later, 2, None): (later, 2, None), (later, 2, 5): (later, 2, None),
+             (later, 2, 6): (later, 2, 6)}
+    assert len(got) == len(rows) and all(tuple(r[3:]) == first[tuple(r[:3])] for r in got)
+    assert same_properties(spark.createDataFrame([], RAW)).count() == 0
+
+
+def test_records_meet_at_short_keys(spark, monkeypatch):
+    kept = []
+    monkeypatch.setattr(identities, "checkpointed", lambda df: kept.append(checkpointed(df)) or kept[-1])
+    same_properties(spark.createDataFrame([(DAY, 1, 1, *"abcdefg"), (DAY, 1, 2, *"abcdefx")], RAW))
+    assert [len(k) for r in kept[0].collect() for k in [r.texts, *r["keys"]]] == [16] * 16
