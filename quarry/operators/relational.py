hotel_booking_pace: shuffle only what it needs of a booking

Symptom: hotel_booking_pace shuffled nine times the size of the bookings it read.
Evidence: over 2.4 million bookings (30 MB of Parquet) it wrote 273 MB of shuffle. 265 MB of it came from removing repeated bookings, which carried all 32 columns, though the report uses nine of them.
Fix: union_distinct and hotel_bookings_union can now return picked columns of each distinct row. Rows still compare on every column, through a 128-bit hash that travels in place of the columns not needed.
Effect: at 1 GB of input CPU 482 -> 300 s, shuffle 2.71 -> 0.93 GB, spill 0.00 -> 0.00 GB, read 0.30 -> 0.30 GB, longest task 13 -> 8 s, peak JVM execution memory of a task 470 -> 269 MB; at 6 GB of input CPU 2284 -> 950 s, shuffle 13.89 -> 5.66 GB, spill 8.24 -> 0.00 GB, read 1.82 -> 1.82 GB, longest task 54 -> 17 s, peak JVM execution memory of a task 1192 -> 503 MB; with hot keys, at 1 GB of input CPU 417 -> 340 s, shuffle 2.75 -> 0.94 GB, spill 0.00 -> 0.00 GB, read 0.30 -> 0.30 GB, longest task 10 -> 8 s, peak JVM execution memory of a task 470 -> 269 MB.

@@ -4,8 +4,9 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 
 # ---- filters -------------------------------------------------------------
@@ -42,14 +43,26 @@ def union_all(*frames: DataFrame) -> DataFrame:
     return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), frames)
 
 
-def union_distinct(*frames: DataFrame) -> DataFrame:
+def union_distinct(*frames: DataFrame, columns: list[Column | str] | None = None) -> DataFrame:
     """``UNION``: stack same-layout frames and keep each distinct row once.
 
     Rows compare on every column, NULL equal to NULL.  Duplicates collapse in
     a partial aggregate on each task before the shuffle, so a value repeated
     a great many times costs little network.
+
+    ``columns`` picks what is needed of each distinct row, which may then
+    repeat.  Rows still compare on every column, but 128 bits of hash stand
+    for the whole row in the shuffle.  Arrays, maps and structs are refused
+    there, as the hash does not see where a NULL stands inside them.
     """
-    return reduce(lambda a, b: a.unionByName(b), frames).distinct()
+    rows = reduce(lambda a, b: a.unionByName(b), frames)
+    if columns is None:
+        return rows.distinct()
+    if nested := [f.name for f in rows.schema if isinstance(f.dataType, (T.ArrayType, T.MapType, T.StructType))]:
+        raise ValueError(f"cannot pick columns of distinct rows with nested values: {nested}")
+    nulls = [F.col(c).isNull() for c in rows.columns]
+    row = [F.xxhash64(F.lit(i), *rows.columns, *nulls).alias(f"__row{i}") for i in range(2)]
+    return rows.select(*columns, *row).distinct().drop("__row0", "__row1")
 
 
 def keep_first_per_key(df: DataFrame, keys: list[str], order_by: str) -> DataFrame:

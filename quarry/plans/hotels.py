@@ -27,9 +27,9 @@ def with_status_day(df: DataFrame) -> DataFrame:
     return df.withColumn("reservation_status_date_upd", as_date("reservation_status_date"))
 
 
-def hotel_bookings_union(spark: SparkSession, base: str) -> DataFrame:
-    """Every distinct booking row of the three yearly exports."""
-    return union_distinct(*yearly_bookings(spark, base))
+def hotel_bookings_union(spark: SparkSession, base: str, columns: list[Column | str] | None = None) -> DataFrame:
+    """Every distinct booking row of the three yearly exports, or only ``columns`` of each."""
+    return union_distinct(*yearly_bookings(spark, base), columns=columns)
 
 
 def status_date_span(years: list[DataFrame]) -> DataFrame:
@@ -149,20 +149,27 @@ def hotel_nightly_occupancy(spark: SparkSession, base: str) -> DataFrame:
     return nightly_occupancy(hotel_bookings_union(spark, base))
 
 
+def pace_columns() -> list[Column]:
+    """What ``booking_pace`` needs of a booking.  Only a cancelled booking needs the day of its last status."""
+    cancelled = F.col("is_canceled") == 1
+    return [F.col("hotel"), arrival_date().alias("arrival"), F.col("lead_time"), cancelled.alias("is_cancelled"),
+            F.when(cancelled, as_date("reservation_status_date")).alias("status_day"),
+            (F.col("stays_in_weekend_nights") + F.col("stays_in_week_nights")).alias("nights")]
+
+
 def booking_pace(bookings: DataFrame) -> DataFrame:
     """Bookings made, cancelled and on hand per hotel, arrival month and day.
 
-    Each booking becomes one or two events.  They are summed per day before
-    the running totals, which therefore see one row a day.
+    ``bookings`` has the ``pace_columns`` of each booking, which becomes one
+    or two events.  They are summed per day before the running totals, which
+    therefore see one row a day.
     """
-    dated = (bookings.withColumn("arrival", arrival_date()).where(F.col("arrival").isNotNull())
-             .withColumn("made_on", F.date_sub("arrival", F.col("lead_time"))))
-    nights = F.col("stays_in_weekend_nights") + F.col("stays_in_week_nights")
+    dated = bookings.where(F.col("arrival").isNotNull()).withColumn("made_on", F.date_sub("arrival", F.col("lead_time")))
     event = lambda day, made, cancelled: F.struct(
-        day.alias("day"), F.lit(made).alias("made"), F.lit(cancelled).alias("cancelled"), (nights * (made - cancelled)).alias("nights"))
+        day.alias("day"), F.lit(made).alias("made"), F.lit(cancelled).alias("cancelled"), (F.col("nights") * (made - cancelled)).alias("nights"))
     made = event(F.col("made_on"), 1, 0)
-    cancelled = event(F.greatest("made_on", as_date("reservation_status_date")), 0, 1)
-    events = F.explode(F.when(F.col("is_canceled") == 1, F.array(made, cancelled)).otherwise(F.array(made)))
+    cancelled = event(F.greatest("made_on", "status_day"), 0, 1)
+    events = F.explode(F.when(F.col("is_cancelled"), F.array(made, cancelled)).otherwise(F.array(made)))
     days = (dated.select("hotel", F.trunc("arrival", "month").alias("arrival_month"), events.alias("e"))
             .groupBy("hotel", "arrival_month", "e.day")
             .agg(*[F.sum(f"e.{c}").alias(c) for c in ("made", "cancelled", "nights")]))
@@ -174,4 +181,4 @@ def booking_pace(bookings: DataFrame) -> DataFrame:
 
 def hotel_booking_pace(spark: SparkSession, base: str) -> DataFrame:
     """How bookings for each arrival month build up day by day."""
-    return booking_pace(hotel_bookings_union(spark, base))
+    return booking_pace(hotel_bookings_union(spark, base, pace_columns()))

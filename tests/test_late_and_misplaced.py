@@ -9,6 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from quarry.operators import html as H
+from quarry.operators.relational import union_distinct
 from quarry.plans import hotels, hotels_sql, listings, staff, staff_sql
 from quarry.session import table_path
 from quarry.sources.files import write_snapshot
@@ -57,6 +58,25 @@ def test_roster_and_pace_equal_their_sql(spark, scale):
     compare(hotels.hotel_booking_pace(spark, folder), folder, hotels_sql.HOTEL_BOOKING_PACE_SQL)
 
 
+def test_pace_counts_whole_bookings_and_odd_ones(spark):
+    schema = ("hotel string, arrival_date_year int, arrival_date_month string, arrival_date_day_of_month int, lead_time int, is_canceled int, "
+              "reservation_status_date timestamp_ntz, stays_in_weekend_nights int, stays_in_week_nights int, agent long")
+    may, june = dt.datetime(2019, 5, 20, 8), dt.datetime(2019, 6, 3)
+    rows = [("h", 2019, "June", 2, 10, 0, june, 1, 1, 1), ("h", 2019, "June", 2, 10, 0, june, 1, 1, 1), ("h", 2019, "June", 2, 10, 0, june, 1, 1, None),
+            ("h", 2019, "June", 2, 10, 1, may, 0, 3, 1), ("h", 2019, "June", 2, 10, 1, june, 0, 3, 1), ("h", 2019, "June", 2, None, 1, None, 0, 1, 1),
+            ("h", 2019, "June", 31, 1, 0, june, 1, 1, 1), (None, 2019, "June", 2, 0, None, None, None, 1, 1)]
+    bookings = union_distinct(*[spark.createDataFrame(r, schema) for r in (rows[:3], rows)], columns=hotels.pace_columns())
+    first, day = dt.date(2019, 6, 1), lambda m, d: dt.date(2019, m, d)
+    assert {tuple(r) for r in hotels.booking_pace(bookings).collect()} == {
+        ("h", first, None, 1, 1, 0, 0), ("h", first, day(5, 23), 4, 1, 3, 7), ("h", first, day(6, 3), 0, 1, 2, 4), (None, first, day(6, 2), 1, 0, 1, None)}
+
+
+def test_pace_shuffles_only_what_it_needs_of_a_booking(spark, base):
+    plan = hotels.hotel_booking_pace(spark, base)._jdf.queryExecution().executedPlan().toString()
+    dealt = [line for line in plan.splitlines() if "Exchange hashpartitioning" in line]
+    assert dealt and not any(f"{c}#" in line for line in dealt for c in ("adr", "country", "agent", "reservation_status"))
+
+
 def test_unfit_staff_are_set_aside_unchanged(spark):
     rows = [("7", "a", "1"), ("007", "b", None), ("8", "x" * 101, "1"), ("9", None, " 12.50"), ("-5", "c", "1"), ("99999999999", "d", "1"), ("10", "e", "")]
     folder = folder_with("staff_rows", spark.createDataFrame([(*r, "temp") for r in rows], "EmployeeID string, Jobtitle string, Salary string, target string"))

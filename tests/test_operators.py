@@ -1,5 +1,6 @@
 """Operators against brute-force results on small hand-made tables."""
 
+import math
 import random
 
 import pytest
@@ -64,6 +65,20 @@ def test_union_distinct_counts_repeats_once(spark):
     assert union_distinct(a, b).count() == 2
 
 
+def test_picked_columns_of_distinct_rows_compare_whole_rows(spark):
+    schema = "x int, y int, s string, t string, v double"
+    a = spark.createDataFrame([(1, None, "ab", "c", 0.0), (1, None, "ab", "c", -0.0), (None, 1, "ab", "c", 0.0), (1, None, "a", "bc", 0.0)], schema)
+    b = spark.createDataFrame([(1, None, "ab", "c", 0.0), (None, None, "", None, math.nan), (None, None, None, "", math.nan), (None, None, "", None, math.nan),
+                               (None, None, None, None, None), (None, None, None, None, None)], schema)
+    for columns in (["x"], ["x", F.length("s").alias("n")], ["v"]):
+        got = union_distinct(a, b, columns=columns)
+        assert sorted(map(str, got.collect())) == sorted(map(str, union_distinct(a, b).select(*columns).collect()))
+        assert got.count() == 6
+    assert union_distinct(a.limit(0), columns=["x"]).count() == 0
+    with pytest.raises(ValueError, match="nested"):
+        union_distinct(a.select("x", F.array("y").alias("ys")), columns=["x"])
+
+
 def test_global_average_is_an_aggregate(spark):
     df = spark.createDataFrame([(1, 2.0), (2, None), (3, 4.0)], "id int, v double")
     out = with_global_avg(df, "v", "avg")
